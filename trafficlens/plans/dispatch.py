@@ -136,3 +136,19 @@ def route_itinerary(legs: DataFrame) -> DataFrame:
                             F.concat(F.lit("Stop "), F.col("stop_no").cast("string"), F.lit(": "),
                                      F.col("display_name")).alias("label"), "cluster_id")
     return depot_rows.unionByName(stop_rows).withColumn("waypoint", F.col("waypoint").cast("int"))
+
+
+# Reference SQL (DuckDB): request checks over the requests and depots tables.
+VALIDATE_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM dispatch_requests),
+c AS (SELECT r.request_id, list_filter([
+        CASE WHEN d.depot_id IS NULL THEN 'depot' END,
+        CASE WHEN NOT coalesce(r.month BETWEEN 1 AND 12, false) THEN 'month' END,
+        CASE WHEN NOT coalesce(r.day_of_week BETWEEN 0 AND 6, false) THEN 'day_of_week' END,
+        CASE WHEN NOT coalesce(r.hour BETWEEN 0 AND 23, false) THEN 'hour' END,
+        CASE WHEN NOT coalesce(r.stops BETWEEN 2 AND 5, false) THEN 'stops' END,
+        CASE WHEN NOT coalesce(r.clearance_pct BETWEEN 0 AND 100 AND r.clearance_pct % 5 = 0, false)
+             THEN 'clearance_pct' END], lambda x: x IS NOT NULL) AS reasons
+      FROM r LEFT JOIN (SELECT DISTINCT depot_id FROM depots) d ON d.depot_id = r.depot_id)
+SELECT request_id, len(reasons) = 0 AS valid, reasons FROM c
+"""

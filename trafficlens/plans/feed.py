@@ -52,14 +52,17 @@ def write_clean_tickets(clean: DataFrame, path: str) -> None:
      .write.mode("errorifexists").partitionBy("event_month").parquet(path))
 
 
+TIE_BREAK_COLUMNS = ["violation_type", "created_datetime", "location"] + [
+    c for c in FEED_COLUMNS if c not in ("received_at", "violation_type", "created_datetime", "location")]
+
+
 def winner_order():
     """Sort key of the current record: latest receipt, then smaller offence text,
-    written time and address (nulls last), then the remaining columns for a total order."""
+    written time and address, then the remaining columns in table order, each with nulls
+    last, so that every pair of distinct rows is ordered."""
     parts = [(-F.unix_micros("received_at")).alias("k0")]
-    for i, c in enumerate(["violation_type", "created_datetime", "location"]):
-        parts += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
-    rest = [c for c in FEED_COLUMNS if c not in ("received_at", "violation_type", "created_datetime", "location")]
-    parts += [F.col(c).alias(f"r_{c}") for c in rest]
+    for c in TIE_BREAK_COLUMNS:
+        parts += [F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(f"v_{c}")]
     return F.struct(*parts)
 
 
@@ -205,3 +208,104 @@ def repeat_offenders(violations: DataFrame, k: int = 100) -> DataFrame:
     return top.select("vehicle_token", F.row_number().over(w).cast("int").alias("rank"),
                       F.col("tickets").cast("long"), F.col("parking_tickets").cast("long"),
                       F.col("stations").cast("long"), "first_seen", "last_seen")
+
+
+# ---- reference SQL (DuckDB, over the input tables registered as views) ---------------------
+
+# Written time as a naive timestamp, or NULL when the text is not a readable written time.
+_WRITTEN_TIME_SQL = (
+    "CASE WHEN regexp_matches(created_datetime, "
+    "'^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}:\\d{2})(\\.\\d+)?(Z|[+-]\\d{2}(:?\\d{2})?)?$') "
+    "THEN try_strptime(substr(created_datetime, 1, 10) || ' ' || substr(created_datetime, 12, 8), "
+    "'%Y-%m-%d %H:%M:%S') END")
+_IN_BOX_SQL = "coalesce(latitude BETWEEN 12.8 AND 13.1 AND longitude BETWEEN 77.4 AND 77.8, false)"
+_PARKING_SQL = "coalesce(contains(upper(violation_type), 'PARKING'), false)"
+_TWO_WHEELER_SQL = ("coalesce(contains(upper(vehicle_type), 'SCOOTER') OR contains(upper(vehicle_type), 'MOTOR CYCLE') "
+                    "OR contains(upper(vehicle_type), 'MOPED'), false)")
+# Microseconds from the written time, read at UTC+05:30, to receipt.
+_LAG_SQL = f"(epoch_us(received_at) - (epoch_us({_WRITTEN_TIME_SQL}) - 19800000000))"
+
+INGEST_FUNNEL_SQL = f"""
+SELECT count(*) AS rows_read, count_if({_IN_BOX_SQL}) AS rows_in_box,
+       count_if({_IN_BOX_SQL} AND {_PARKING_SQL}) AS parking_in_box
+FROM violations
+"""
+
+DATA_QUALITY_SQL = f"""
+WITH base AS (
+  SELECT count(*) AS rows, count_if(id IS NULL) AS null_id,
+         count_if(latitude IS NULL OR longitude IS NULL) AS null_coordinate,
+         count_if(latitude IS NOT NULL AND longitude IS NOT NULL AND NOT {_IN_BOX_SQL}) AS outside_box,
+         count_if(latitude = 0 AND longitude = 0) AS zero_point,
+         count_if({_WRITTEN_TIME_SQL} IS NULL) AS bad_time,
+         count_if({_LAG_SQL} > 86400000000) AS late_1d
+  FROM violations),
+ids AS (SELECT count(*) AS repeated_ids FROM (SELECT id FROM violations WHERE id IS NOT NULL
+        GROUP BY id HAVING count(*) > 1)),
+d AS (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM violations))
+SELECT rows, null_id, repeated_ids, rows - distinct_rows AS exact_repeats, null_coordinate,
+       outside_box, zero_point, bad_time, late_1d
+FROM base, ids, d
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH t AS (SELECT {_WRITTEN_TIME_SQL} AS wt, {_LAG_SQL} AS lag FROM violations),
+m AS (SELECT month(wt) AS month, lag FROM t WHERE year(wt) = 2024 AND month(wt) BETWEEN 1 AND 5)
+SELECT g.month, count(lag) AS tickets, count_if(lag < 0) AS early,
+       count_if(lag >= 0 AND lag <= 3600000000) AS on_time,
+       count_if(lag > 3600000000 AND lag <= 86400000000) AS within_1d,
+       count_if(lag > 86400000000 AND lag <= 604800000000) AS within_7d,
+       count_if(lag > 604800000000) AS later
+FROM range(1, 6) g(month) LEFT JOIN m ON m.month = g.month
+GROUP BY g.month
+"""
+
+EXACT_DUPLICATES_SQL = """
+SELECT *, count(*) AS copies FROM violations GROUP BY ALL HAVING count(*) >= 2
+"""
+
+OFFENCE_PHRASES_SQL = """
+WITH rows AS (SELECT row_number() OVER () AS r, violation_type FROM violations WHERE violation_type IS NOT NULL),
+pieces AS (SELECT r, upper(regexp_replace(trim(p, ' \t\n\r\v\f'), '\\s+', ' ', 'g')) AS phrase
+           FROM rows, unnest(string_split(violation_type, ',')) AS u(p))
+SELECT phrase, count(DISTINCT r) AS rows, count(*) AS pieces, contains(phrase, 'PARKING') AS is_parking_phrase
+FROM pieces WHERE phrase <> '' GROUP BY phrase
+"""
+
+STATION_WORKLOAD_SQL = f"""
+WITH t AS (SELECT upper(trim(police_station, ' \t\n\r\v\f')) AS station, {_WRITTEN_TIME_SQL} AS wt,
+                  {_PARKING_SQL} AS p, {_IN_BOX_SQL} AS b, {_TWO_WHEELER_SQL} AS w FROM violations)
+SELECT station, month(wt) AS month, count(*) AS tickets, count_if(p) AS parking_tickets, count_if(b) AS in_box,
+       100.0 * count_if(w) / count(*) AS two_wheeler_pct
+FROM t WHERE year(wt) = 2024 AND month(wt) BETWEEN 1 AND 5 GROUP BY ALL
+"""
+
+TWO_WHEELER_BY_HOUR_SQL = f"""
+WITH t AS (SELECT hour({_WRITTEN_TIME_SQL}) AS hour, {_TWO_WHEELER_SQL} AS w FROM violations
+           WHERE {_IN_BOX_SQL} AND {_PARKING_SQL})
+SELECT g.hour, count(t.hour) AS tickets, count_if(t.w) AS two_wheelers,
+       CASE WHEN count(t.hour) > 0 THEN count_if(t.w) * 100.0 / count(t.hour) END AS share_pct
+FROM range(0, 24) g(hour) LEFT JOIN t ON t.hour = g.hour GROUP BY g.hour
+"""
+
+REPEAT_OFFENDERS_SQL = """
+WITH per AS (
+  SELECT vehicle_token, count(DISTINCT id) AS tickets,
+         count(DISTINCT CASE WHEN coalesce(contains(upper(violation_type), 'PARKING'), false) THEN id END) AS parking_tickets,
+         count(DISTINCT upper(trim(police_station, ' \t\n\r\v\f'))) AS stations,
+         min(received_at) AS first_seen, max(received_at) AS last_seen
+  FROM violations WHERE vehicle_token IS NOT NULL GROUP BY vehicle_token)
+SELECT vehicle_token, CAST(row_number() OVER (ORDER BY tickets DESC, vehicle_token) AS INTEGER) AS rank,
+       tickets, parking_tickets, stations, first_seen, last_seen
+FROM per ORDER BY tickets DESC, vehicle_token LIMIT 100
+"""
+
+CURRENT_RECORDS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, violation_type ASC NULLS LAST,
+                               created_datetime ASC NULLS LAST, location ASC NULLS LAST, id ASC NULLS LAST,
+                               latitude ASC NULLS LAST, longitude ASC NULLS LAST, vehicle_type ASC NULLS LAST,
+                               vehicle_token ASC NULLS LAST, police_station ASC NULLS LAST,
+                               junction_name ASC NULLS LAST, device_id ASC NULLS LAST) AS rn
+  FROM violations WHERE id IS NOT NULL) WHERE rn = 1
+"""

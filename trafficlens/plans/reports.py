@@ -165,3 +165,26 @@ def tdi_speed_bands(surveys: DataFrame, bands=TDI_BANDS) -> DataFrame:
     return (all_bands.join(agg, "band_low", "left")
             .select("band_low", F.coalesce("surveys", F.lit(0)).cast("long").alias("surveys"),
                     "mean_speed_drop", "min_speed_drop", "max_speed_drop"))
+
+
+# Reference SQL (DuckDB): speed drop by TDI band from the field surveys.
+TDI_SPEED_BANDS_SQL = """
+WITH p AS (SELECT tdi, speed_drop FROM speed_surveys
+           WHERE tdi IS NOT NULL AND speed_drop IS NOT NULL AND NOT isnan(tdi) AND NOT isnan(speed_drop)),
+b AS (SELECT CASE WHEN tdi >= 20000 THEN 20000.0 WHEN tdi >= 10000 THEN 10000.0 WHEN tdi >= 5000 THEN 5000.0
+                  WHEN tdi >= 2000 THEN 2000.0 ELSE 0.0 END AS band_low, speed_drop FROM p)
+SELECT g.band_low, count(b.speed_drop) AS surveys, avg(b.speed_drop) AS mean_speed_drop,
+       min(b.speed_drop) AS min_speed_drop, max(b.speed_drop) AS max_speed_drop
+FROM (VALUES (0.0), (2000.0), (5000.0), (10000.0), (20000.0)) g(band_low)
+LEFT JOIN b ON b.band_low = g.band_low GROUP BY g.band_low
+"""
+
+# Reference SQL (DuckDB): least-squares line and correlation of speed drop on TDI
+# (the p-value needs a t distribution and is left out).
+VALIDATE_INDEX_SQL = """
+WITH p AS (SELECT tdi, speed_drop FROM speed_surveys
+           WHERE tdi IS NOT NULL AND speed_drop IS NOT NULL AND NOT isnan(tdi) AND NOT isnan(speed_drop))
+SELECT count(*) AS n, regr_slope(speed_drop, tdi) AS slope, regr_intercept(speed_drop, tdi) AS intercept,
+       regr_r2(speed_drop, tdi) AS r2, corr(tdi, speed_drop) AS pearson_r
+FROM p
+"""
