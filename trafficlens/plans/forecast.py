@@ -30,11 +30,15 @@ def is_holdout(fraction: float = config.HOLDOUT_FRACTION):
 
 def forest(depth: int, trees: int = config.FOREST_TREES, seed: int = config.FOREST_SEED,
            features=config.FEATURES) -> Pipeline:
-    """Assembler and random forest: all features at every split, 64 bins."""
+    """Assembler and random forest: all features at every split, 64 bins.
+
+    Node ids are cached between levels and up to 2 GB of split statistics are gathered per
+    pass, so a deep forest needs fewer passes over the training rows.
+    """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     rf = RandomForestRegressor(featuresCol="features", labelCol="label", predictionCol="prediction",
                                numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="all",
-                               maxBins=config.FOREST_MAX_BINS)
+                               maxBins=config.FOREST_MAX_BINS, maxMemoryInMB=2048, cacheNodeIds=True)
     return Pipeline(stages=[assembler, rf])
 
 
