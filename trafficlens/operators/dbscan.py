@@ -14,7 +14,9 @@ The plan, after Ester et al. (KDD 1996) with components found as in Kiveris et a
    tiles and joined on the tile key. A tile holds at most eps² distinct cells, so the join
    is linear in the number of cells however skewed the tickets are.
 2. Degrees by one aggregation, giving the core cells.
-3. Components of the core graph by alternating large-star and small-star contraction;
+3. Core cells are contracted into blocks of side ⌊eps/√2⌋ + 1, whose cells are all mutual
+   neighbours, so a block is one node of the component graph (up to 16 times fewer nodes
+   for eps 5). Components of the block graph come from alternating large-star and small-star contraction;
    every round is written to the shared checkpoint folder, and the job fails when the
    round limit is reached rather than return a partial labelling.
 4. Cluster numbers by a distributed index over the component roots.
@@ -26,7 +28,9 @@ it in their high bits, and no edge ever crosses settings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens import config
@@ -39,6 +43,14 @@ _LON_BITS = 22
 _SETTING_SHIFT = 43
 
 
+def block_side(eps_cells: int) -> int:
+    """Side of square blocks whose cells are all within ``eps_cells`` of each other."""
+    side = int(math.floor(eps_cells / math.sqrt(2.0))) + 1
+    while side > 1 and 2 * (side - 1) ** 2 > eps_cells * eps_cells:
+        side -= 1
+    return side
+
+
 class RoundLimitError(RuntimeError):
     """Connected components did not converge within the allowed rounds."""
 
@@ -131,18 +143,24 @@ def dbscan_settings(cells: DataFrame, settings: list[tuple[int, int]],
     pairs = materialize(neighbour_pairs(keyed.select("setting", "lat_cell", "lon_cell", "eps")),
                         "dbscan-pairs")
     min_of = F.create_map(*[x for i, (_, m) in enumerate(settings) for x in (F.lit(i), F.lit(int(m)))])
-    degree = pairs.groupBy("setting", "a").agg(F.count(F.lit(1)).alias("degree"))
-    core = (degree.where(F.col("degree") >= F.try_element_at(min_of, F.col("setting")))
-            .select("setting", F.col("a").alias("node")))
+    block_of = F.create_map(*[x for i, (e, _) in enumerate(settings) for x in (F.lit(i), F.lit(block_side(e)))])
+    degree = pairs.groupBy("setting", "a", "a_lat", "a_lon").agg(F.count(F.lit(1)).alias("degree"))
+    core = degree.where(F.col("degree") >= F.try_element_at(min_of, F.col("setting")))
+    # Core cells of one block are all neighbours of each other, so a block is connected and
+    # can stand as one node, named by its smallest core cell.
+    side = F.try_element_at(block_of, F.col("setting"))
+    block = Window.partitionBy("setting", F.floor(F.col("a_lat") / side), F.floor(F.col("a_lon") / side))
+    core = core.select("setting", F.col("a").alias("node"), F.min("a").over(block).alias("block"))
     core = materialize(core, "dbscan-core")
-    core_a = core.select(F.col("node").alias("a"))
-    core_b = core.select(F.col("node").alias("b"))
-    core_edges = (pairs.where(F.col("a") < F.col("b"))
-                  .join(core_a, "a", "left_semi").join(core_b, "b", "left_semi")
-                  .select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    linked = connected_components(core_edges, max_rounds)
-    roots = (core.join(linked, "node", "left")
-             .select("setting", "node", F.coalesce("root", "node").alias("root")))
+    core_a = core.select(F.col("node").alias("a"), F.col("block").alias("block_a"))
+    core_b = core.select(F.col("node").alias("b"), F.col("block").alias("block_b"))
+    block_edges = (pairs.where(F.col("a") < F.col("b"))
+                   .join(core_a, "a").join(core_b, "b")
+                   .where(F.col("block_a") != F.col("block_b"))
+                   .select(F.col("block_a").alias("src"), F.col("block_b").alias("dst")))
+    linked = connected_components(block_edges, max_rounds)
+    roots = (core.join(linked.withColumnRenamed("node", "block"), "block", "left")
+             .select("setting", "node", F.coalesce("root", "block").alias("root")))
     roots = materialize(roots, "dbscan-roots")
     numbered = with_global_index(roots.select("setting", "root").distinct(), ["setting", "root"],
                                  "global_index")
