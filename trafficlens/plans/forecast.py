@@ -48,6 +48,11 @@ def training_rows(hourly: DataFrame) -> DataFrame:
 
 
 def fit(rows: DataFrame, depth: int, trees: int = config.FOREST_TREES) -> PipelineModel:
+    """Fit a forest; the rows are spread over at least the cluster's default parallelism,
+    since a table read from one file would otherwise train in one task per level."""
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        rows = rows.repartition(parallelism)
     return forest(depth, trees).fit(rows)
 
 
