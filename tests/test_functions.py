@@ -134,3 +134,11 @@ def test_haversine_and_segment_distance(spark):
     seg = df.select(geo.segment_distance_m("la", "lo", F.col("la") + off, F.col("lo") - 0.01,
                                            F.col("la") + off, F.col("lo") + 0.01).alias("d")).first()["d"]
     assert abs(seg - 100.0) < 1e-6
+
+
+def test_aliases_win_over_generated_names(spark):
+    from trafficlens.plans.reports import hotspot_names
+    scored = spark.createDataFrame([(1, "A"), (2, "B")], "cluster_id long, display_name string")
+    aliases = spark.createDataFrame([(2, "Market Road")], "cluster_id long, alias string")
+    got = {r.cluster_id: r.display_name for r in hotspot_names(scored, aliases).collect()}
+    assert got == {1: "A", 2: "Market Road"}

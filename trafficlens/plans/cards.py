@@ -67,7 +67,7 @@ def build_cards(valid: DataFrame, depots: DataFrame, scored: DataFrame, forecast
 def dispatch_cards(spark: SparkSession, root: str) -> DataFrame:
     from trafficlens.plans import jobs
     from trafficlens.sources import tables
-    scored = jobs._scored(spark, root)
+    scored = jobs.scored_hotspots(spark, root)
     model = PipelineModel.load(jobs.served_model_path(spark, root))
     req, dep = tables.read_dispatch_requests(spark, root), tables.read_depots(spark, root)
     forecasts = slot_forecasts(model, scored)

@@ -230,32 +230,33 @@ def build_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return files.read_hotspots(spark, path).select(*HOTSPOT_COLUMNS)
 
 
-def _scored(spark, root):
+def scored_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Hotspots with context, road factors, multiplier, TDI and display name."""
     return P.scored_hotspots(spark, root)
 
 
 def rank_hotspots(spark: SparkSession, root: str) -> DataFrame:
-    return RP.rank_hotspots(_scored(spark, root))
+    return RP.rank_hotspots(scored_hotspots(spark, root))
 
 
 def biggest_climber(spark: SparkSession, root: str) -> DataFrame:
-    return RP.biggest_climber(RP.rank_hotspots(_scored(spark, root)))
+    return RP.biggest_climber(RP.rank_hotspots(scored_hotspots(spark, root)))
 
 
 def offence_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return RP.offence_breakdown(_scored(spark, root))
+    return RP.offence_breakdown(scored_hotspots(spark, root))
 
 
 def hotspot_names(spark: SparkSession, root: str) -> DataFrame:
-    return RP.hotspot_names(_scored(spark, root))
+    return RP.hotspot_names(scored_hotspots(spark, root))
 
 
 def hotspot_road_class_mix(spark: SparkSession, root: str) -> DataFrame:
-    return RP.road_class_mix(_scored(spark, root))
+    return RP.road_class_mix(scored_hotspots(spark, root))
 
 
 def nearest_depot(spark: SparkSession, root: str) -> DataFrame:
-    return RP.nearest_depot(_scored(spark, root), tables.read_depots(spark, root))
+    return RP.nearest_depot(scored_hotspots(spark, root), tables.read_depots(spark, root))
 
 
 def validate_index(spark: SparkSession, root: str) -> DataFrame:
@@ -269,35 +270,35 @@ def tdi_speed_bands(spark: SparkSession, root: str) -> DataFrame:
 # ---- impact ---------------------------------------------------------------------------
 
 def fallback_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return I.fallback_forecast(_scored(spark, root))
+    return I.fallback_forecast(scored_hotspots(spark, root))
 
 
 def bpr_delay(spark: SparkSession, root: str) -> DataFrame:
-    s = _scored(spark, root)
+    s = scored_hotspots(spark, root)
     return I.bpr_delay(s, I.fallback_forecast(s))
 
 
 def hotspot_map_layer(spark: SparkSession, root: str) -> DataFrame:
-    s = _scored(spark, root)
+    s = scored_hotspots(spark, root)
     return I.map_layer(s, I.bpr_delay(s, I.fallback_forecast(s)))
 
 
 def network_kpis(spark: SparkSession, root: str) -> DataFrame:
-    s = _scored(spark, root)
+    s = scored_hotspots(spark, root)
     return I.network_kpis(s, I.fallback_forecast(s))
 
 
 def clearance_savings(spark: SparkSession, root: str) -> DataFrame:
-    s = _scored(spark, root)
+    s = scored_hotspots(spark, root)
     return I.clearance_savings(s, I.fallback_forecast(s))
 
 
 def towing_workload(spark: SparkSession, root: str) -> DataFrame:
-    return I.towing_workload(_scored(spark, root))
+    return I.towing_workload(scored_hotspots(spark, root))
 
 
 def clearance_curve(spark: SparkSession, root: str) -> DataFrame:
-    s = _scored(spark, root)
+    s = scored_hotspots(spark, root)
     return I.clearance_curve(s, I.fallback_forecast(s))
 
 
@@ -322,14 +323,14 @@ def validate_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def request_clearance_savings(spark: SparkSession, root: str) -> DataFrame:
     req, dep = _requests(spark, root)
-    s = _scored(spark, root)
+    s = scored_hotspots(spark, root)
     return D.request_clearance_savings(D.valid_requests(req, dep), I.clearance_savings(s, I.fallback_forecast(s)),
                                        I.towing_workload(s))
 
 
 def _legs(spark, root):
     req, dep = _requests(spark, root)
-    return D.route_legs(D.valid_requests(req, dep), dep, _scored(spark, root))
+    return D.route_legs(D.valid_requests(req, dep), dep, scored_hotspots(spark, root))
 
 
 def plan_routes(spark: SparkSession, root: str) -> DataFrame:
@@ -386,7 +387,7 @@ def forecast_hotspots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _slot_delays(spark, root):
-    s = _scored(spark, root)
+    s = scored_hotspots(spark, root)
     f = forecast_table(spark, root)
     df = s.select("cluster_id", "display_name", "tdi", "two_wheeler_pct", "poi_details", "lanes_num",
                   "vehicles_per_lane", "speed_kmh").join(f, "cluster_id")
@@ -405,7 +406,7 @@ def recommend_dispatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patrol_schedule(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    s = _scored(spark, root)
+    s = scored_hotspots(spark, root)
     f = forecast_table(spark, root)
     totals = f.groupBy("month", "day_of_week", "hour").agg(F.sum("predicted_count").alias("slot_total"))
     top = RP.top_by_tdi(s, k).select(F.col("tdi_rank").alias("rank"), "cluster_id", "display_name", "tdi",
@@ -423,7 +424,7 @@ def enforcement_unit_team(share: str):
 
 def rank_by_forecast(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import Window
-    s = _scored(spark, root)
+    s = scored_hotspots(spark, root)
     f = forecast_table(spark, root)
     w = Window.partitionBy("month", "day_of_week", "hour").orderBy(F.desc("predicted_count"), F.desc("tdi"),
                                                                   F.asc("cluster_id"))
@@ -433,7 +434,7 @@ def rank_by_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def day_profile(spark: SparkSession, root: str) -> DataFrame:
-    s = _scored(spark, root)
+    s = scored_hotspots(spark, root)
     model = PipelineModel.load(served_model_path(spark, root))
     top = RP.top_by_tdi(s, 1).select("cluster_id", "center_lat", "center_lon")
     return M.forecast_slots(model, top).select("cluster_id", "month", "day_of_week", "hour", "predicted_count")
@@ -463,7 +464,7 @@ def forecast_accuracy_by_hotspot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_clearance_scenarios(spark: SparkSession, root: str) -> DataFrame:
-    s = _scored(spark, root)
+    s = scored_hotspots(spark, root)
     f = forecast_table(spark, root)
     out = I.clearance_savings(s, f, by=("month", "day_of_week", "hour"))
     return out.drop("saved_minutes")

@@ -42,8 +42,14 @@ def offence_breakdown(scored: DataFrame, k: int = 10) -> DataFrame:
         "as (offence, count)")).select("cluster_id", "tdi_rank", "offence", F.col("count").cast("long"))
 
 
-def hotspot_names(scored: DataFrame) -> DataFrame:
-    return scored.select("cluster_id", "display_name")
+def hotspot_names(scored: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+    """Display name per hotspot; an optional ``aliases`` table (``cluster_id, alias``) wins."""
+    names = scored.select("cluster_id", "display_name")
+    if aliases is None:
+        return names
+    alias = aliases.select("cluster_id", "alias").dropDuplicates(["cluster_id"])
+    return (names.join(alias, "cluster_id", "left")
+            .select("cluster_id", F.coalesce("alias", "display_name").alias("display_name")))
 
 
 def road_class_mix(scored: DataFrame) -> DataFrame:
