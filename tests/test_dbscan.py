@@ -102,7 +102,7 @@ def test_round_limit_fails_loudly(spark):
 def test_several_settings_in_one_job(spark):
     rnd = random.Random(3)
     cells = {(rnd.randint(0, 50), rnd.randint(0, 50)) for _ in range(400)}
-    grid = [(3, 3), (5, 10), (7, 5)]
+    grid = [(3, 3), (5, 10), (7, 5), (5, 3), (3, 6)]
     df = spark.createDataFrame([(a, b, 1) for a, b in cells], "lat_cell long, lon_cell long, count long")
     rows = dbscan_settings(df, grid).collect()
     for i, (eps, m) in enumerate(grid):

@@ -130,6 +130,12 @@ def connected_components(edges: DataFrame, max_rounds: int = config.MAX_CC_ROUND
     raise RoundLimitError(f"connected components did not converge in {max_rounds} rounds")
 
 
+def _in_setting(node, setting):
+    """Move a node id from its eps group to one of the group's settings (high bits)."""
+    low = node - F.shiftleft(F.shiftright(node, _SETTING_SHIFT), _SETTING_SHIFT)
+    return low + F.shiftleft(setting.cast("long"), _SETTING_SHIFT)
+
+
 def dbscan_settings(cells: DataFrame, settings: list[tuple[int, int]],
                     max_rounds: int = config.MAX_CC_ROUNDS) -> DataFrame:
     """Cluster distinct cells under several settings at once.
@@ -138,43 +144,54 @@ def dbscan_settings(cells: DataFrame, settings: list[tuple[int, int]],
     ``settings``: ``(eps_cells, min_cells)`` pairs; setting ``i`` is the i-th pair.
     Returns every cell once per setting with ``setting, lat_cell, lon_cell, is_core,
     cluster_id`` and the payload columns.
+
+    Neighbour pairs depend only on eps, so they are built once per distinct eps; settings
+    that share an eps fan out from the same pairs at the core stage.
     """
-    keyed = _attach_settings(cells, settings)
-    pairs = materialize(neighbour_pairs(keyed.select("setting", "lat_cell", "lon_cell", "eps")),
-                        "dbscan-pairs")
-    min_of = F.create_map(*[x for i, (_, m) in enumerate(settings) for x in (F.lit(i), F.lit(int(m)))])
+    eps_values = sorted({int(e) for e, _ in settings})
+    members = F.create_map(*[x for g, e in enumerate(eps_values) for x in (
+        F.lit(g), F.array(*[F.struct(F.lit(i).alias("s"), F.lit(int(m)).alias("m"))
+                            for i, (e2, m) in enumerate(settings) if int(e2) == e]))])
     block_of = F.create_map(*[x for i, (e, _) in enumerate(settings) for x in (F.lit(i), F.lit(block_side(e)))])
+    by_eps = _attach_settings(cells.select("lat_cell", "lon_cell"), [(e, 0) for e in eps_values])
+    pairs = materialize(neighbour_pairs(by_eps.select("setting", "lat_cell", "lon_cell", "eps")), "dbscan-pairs")
     degree = pairs.groupBy("setting", "a", "a_lat", "a_lon").agg(F.count(F.lit(1)).alias("degree"))
-    core = degree.where(F.col("degree") >= F.try_element_at(min_of, F.col("setting")))
+    roles = (degree.select("a", "a_lat", "a_lon", "degree",
+                           F.explode(F.try_element_at(members, F.col("setting"))).alias("mm"))
+             .select(F.col("mm.s").alias("setting"), "a", "a_lat", "a_lon",
+                     (F.col("degree") >= F.col("mm.m")).alias("core")))
     # Core cells of one block are all neighbours of each other, so a block is connected and
     # can stand as one node, named by its smallest core cell.
     side = F.try_element_at(block_of, F.col("setting"))
     block = Window.partitionBy("setting", F.floor(F.col("a_lat") / side), F.floor(F.col("a_lon") / side))
-    core = core.select("setting", F.col("a").alias("node"), F.min("a").over(block).alias("block"))
+    core = (roles.where("core").withColumn("node", _in_setting(F.col("a"), F.col("setting")))
+            .select("setting", "a", "node", F.min("node").over(block).alias("block")))
     core = materialize(core, "dbscan-core")
-    core_a = core.select(F.col("node").alias("a"), F.col("block").alias("block_a"))
-    core_b = core.select(F.col("node").alias("b"), F.col("block").alias("block_b"))
-    block_edges = (pairs.where(F.col("a") < F.col("b"))
-                   .join(core_a, "a").join(core_b, "b")
+    core_a = core.select("a", "setting", F.col("block").alias("block_a"))
+    core_b = core.select(F.col("a").alias("b"), "setting", F.col("block").alias("block_b"))
+    block_edges = (pairs.where(F.col("a") < F.col("b")).select("a", "b")
+                   .join(core_a, "a").join(core_b, ["b", "setting"])
                    .where(F.col("block_a") != F.col("block_b"))
                    .select(F.col("block_a").alias("src"), F.col("block_b").alias("dst")))
     linked = connected_components(block_edges, max_rounds)
     roots = (core.join(linked.withColumnRenamed("node", "block"), "block", "left")
-             .select("setting", "node", F.coalesce("root", "block").alias("root")))
+             .select("setting", "a", "node", F.coalesce("root", "block").alias("root")))
     roots = materialize(roots, "dbscan-roots")
     numbered = with_global_index(roots.select("setting", "root").distinct(), ["setting", "root"],
                                  "global_index")
     first = numbered.groupBy("setting").agg(F.min("global_index").alias("first_index"))
     cluster_of_root = (numbered.join(F.broadcast(first), "setting")
                        .select("root", (F.col("global_index") - F.col("first_index")).alias("cluster_id")))
-    core_labels = roots.join(cluster_of_root, "root").select("node", "cluster_id")
+    core_labels = roots.join(cluster_of_root, "root").select("setting", "a", "node", "cluster_id")
     core_labels = materialize(core_labels, "dbscan-core-labels")
-    border = (pairs.join(core_labels.select(F.col("node").alias("b"), "cluster_id"), "b")
-              .join(core.select(F.col("node").alias("a")), "a", "left_anti")
-              .groupBy("a").agg(F.min("cluster_id").alias("cluster_id"))
-              .select(F.col("a").alias("node"), "cluster_id"))
-    labels = core_labels.withColumn("is_core", F.lit(True)).unionByName(
+    non_core = roles.where(~F.col("core")).select("a", "setting")
+    border = (pairs.select("a", "b").join(non_core, "a")
+              .join(core_labels.select(F.col("a").alias("b"), "setting", "cluster_id"), ["b", "setting"])
+              .groupBy("setting", "a").agg(F.min("cluster_id").alias("cluster_id"))
+              .select(_in_setting(F.col("a"), F.col("setting")).alias("node"), "cluster_id"))
+    labels = core_labels.select("node", "cluster_id").withColumn("is_core", F.lit(True)).unionByName(
         border.withColumn("is_core", F.lit(False)))
+    keyed = _attach_settings(cells, settings)
     node = node_id(F.col("setting"), F.col("lat_cell"), F.col("lon_cell"))
     out = (keyed.withColumn("node", node).join(labels, "node", "left")
            .withColumn("is_core", F.coalesce("is_core", F.lit(False)))
