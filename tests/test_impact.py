@@ -60,3 +60,30 @@ def test_map_layer_bands(spark):
     assert rows[1].radius == 300.0 and math.isclose(rows[2].radius, 60 + 5 / 10 * 240)
     assert rows[1].unit == "1 Wheel-Locking Patrol Unit" and rows[3].unit == "2 Tow-Trucks"
     assert rows[1].tdi_str == "8,000.0" and rows[1].loss_str == "1,234,567"
+
+
+def test_validate_index_on_published_pairs(spark):
+    from trafficlens.plans.reports import validate_index
+    pairs = [(19450, 24.5), (16200, 18.2), (15800, 19.5), (12400, 15.0), (10800, 11.2), (9400, 10.8),
+             (8500, 9.5), (7600, 8.0), (6200, 7.2), (5400, 5.5)]
+    odd = [(None, 3.0), (100.0, float("nan")), (float("nan"), 1.0)]
+    rows = [(i, "x", 12.9, 77.5, None, float(t) if t is not None else None, d)
+            for i, (t, d) in enumerate(pairs + odd)]
+    df = spark.createDataFrame(rows, "survey_id long, location string, lat double, lon double, surveyed_at timestamp, "
+                                     "tdi double, speed_drop double")
+    r = validate_index(df).first()
+    assert r.n == 10
+    assert math.isclose(r.slope, 0.00130232323, rel_tol=1e-8)
+    assert math.isclose(r.intercept, -1.61346211, rel_tol=1e-7)
+    assert math.isclose(r.r2, 0.98533096, rel_tol=1e-7)
+    assert math.isclose(r.pearson_r, 0.99263838, rel_tol=1e-7)
+    assert math.isclose(r.p_value, 1.27e-8, rel_tol=0.02)
+
+
+def test_validate_index_too_few_pairs(spark):
+    from trafficlens.plans.reports import validate_index
+    df = spark.createDataFrame([(1, "x", 12.9, 77.5, None, 1.0, 2.0), (2, "x", 12.9, 77.5, None, 2.0, 3.0)],
+                               "survey_id long, location string, lat double, lon double, surveyed_at timestamp, "
+                               "tdi double, speed_drop double")
+    r = validate_index(df).first()
+    assert r.n == 2 and r.slope is None and r.p_value is None

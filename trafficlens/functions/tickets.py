@@ -54,6 +54,15 @@ def in_box(lat: str | Column = "latitude", lon: str | Column = "longitude",
     return F.coalesce(inside, F.lit(False))
 
 
+def box_predicate(lat: str = "latitude", lon: str = "longitude",
+                  box: tuple[float, float, float, float] = config.CITY_BOX) -> Column:
+    """The box test as plain range comparisons, for filters: the Parquet reader receives it
+    as pushed range filters and can skip row groups outside the box."""
+    lat_min, lat_max, lon_min, lon_max = box
+    return ((F.col(lat) >= lat_min) & (F.col(lat) <= lat_max)
+            & (F.col(lon) >= lon_min) & (F.col(lon) <= lon_max))
+
+
 def grid_cell(coord: str | Column, scale: int = config.CELL_SCALE) -> Column:
     """Cell index: the double product coord × scale rounded half to even."""
     return F.rint(_col(coord) * F.lit(float(scale))).cast("long")
@@ -65,9 +74,8 @@ def written_time(created: str | Column = "created_datetime") -> Column:
     Fractions of a second and zone suffixes are ignored; impossible dates give null.
     """
     c = _col(created)
-    day = F.regexp_extract(c, WRITTEN_TIME_PATTERN, 1)
-    clock = F.regexp_extract(c, WRITTEN_TIME_PATTERN, 2)
-    text = F.concat(day, F.lit(" "), clock)
+    # once the pattern matches, the date and the clock sit at fixed positions
+    text = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8))
     return F.when(c.rlike(WRITTEN_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 

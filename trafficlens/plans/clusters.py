@@ -21,7 +21,7 @@ COORD_DECIMAL = "decimal(18,10)"
 
 def parking_tickets(violations: DataFrame, box=config.CITY_BOX) -> DataFrame:
     """Parking tickets inside the box, with their grid cell. Repeated rows all count."""
-    return (violations.where(T.in_box("latitude", "longitude", box) & T.is_parking("violation_type"))
+    return (violations.where(T.box_predicate("latitude", "longitude", box) & T.is_parking("violation_type"))
             .withColumn("lat_cell", T.grid_cell("latitude"))
             .withColumn("lon_cell", T.grid_cell("longitude")))
 

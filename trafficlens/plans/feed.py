@@ -173,7 +173,7 @@ def station_monthly_workload(violations: DataFrame) -> DataFrame:
 def two_wheeler_share_by_hour(violations: DataFrame) -> DataFrame:
     """Share of two-wheelers among timed parking tickets, per hour of day (all 24)."""
     t = T.written_time("created_datetime")
-    df = (violations.where(T.in_box("latitude", "longitude") & T.is_parking("violation_type"))
+    df = (violations.where(T.box_predicate("latitude", "longitude") & T.is_parking("violation_type"))
           .select(F.hour(t).alias("hour"), T.is_two_wheeler("vehicle_type").alias("w"))
           .where(F.col("hour").isNotNull()))
     agg = df.groupBy("hour").agg(F.count(F.lit(1)).alias("tickets"), F.count_if("w").alias("two_wheelers"))

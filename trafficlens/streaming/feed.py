@@ -91,7 +91,7 @@ def run_hourly_cell_counts(spark: SparkSession, source: str, table: str, late_ta
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         t = T.written_time("created_datetime")
-        rows = (batch.where(T.in_box("latitude", "longitude") & T.is_parking("violation_type"))
+        rows = (batch.where(T.box_predicate("latitude", "longitude") & T.is_parking("violation_type"))
                 .withColumn("t", t).where(F.col("t").isNotNull())
                 .withColumn("late", T.lag_micros("received_at", "t") > F.lit(limit)))
         rows.where("late").select(*FD.FEED_COLUMNS).write.mode("overwrite").parquet(_batch_path(late_table, batch_id))
