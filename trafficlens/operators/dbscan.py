@@ -93,11 +93,17 @@ def neighbour_pairs(cells: DataFrame) -> DataFrame:
 
 
 def _stars(edges: DataFrame) -> bool:
-    """True when every node points to exactly one root and roots point nowhere."""
-    out = edges.groupBy("src").agg(F.min("dst").alias("p"), F.max("dst").alias("q"))
-    multi = out.where(F.col("p") != F.col("q")).select("src")
-    chained = out.join(out.select(F.col("src").alias("p")), "p", "left_semi").select("src")
-    return multi.union(chained).limit(1).count() == 0
+    """True when every node points to exactly one root and roots point nowhere.
+
+    One aggregation over the edges seen from both ends: a node fails when it points to two
+    different nodes, or when it both points somewhere and is pointed to.
+    """
+    ends = edges.select(F.col("src").alias("v"), F.col("dst").alias("to"), F.lit(True).alias("out")).unionByName(
+        edges.select(F.col("dst").alias("v"), F.lit(None).cast("long").alias("to"), F.lit(False).alias("out")))
+    per = ends.groupBy("v").agg(F.min("to").alias("lo"), F.max("to").alias("hi"),
+                                F.max("out").alias("has_out"), F.min("out").alias("all_out"))
+    bad = per.where((F.col("lo") != F.col("hi")) | (F.col("has_out") & ~F.col("all_out")))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = config.MAX_CC_ROUNDS) -> DataFrame:
