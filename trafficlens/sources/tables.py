@@ -131,3 +131,23 @@ def read_dispatch_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def read_speed_surveys(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "speed_surveys")
+
+
+def read_violations_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw ticket export in CSV with a header.
+
+    Every column is read as text (no type is inferred), then bound by name and converted
+    with ``try_cast``, so a column order that differs from the declared one, extra columns or
+    a malformed value cannot shift or abort the read. Missing columns become nulls.
+    """
+    from pyspark.sql import functions as F
+    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    present = set(raw.columns)
+    cols = []
+    for field in VIOLATIONS_SCHEMA.fields:
+        if field.name in present:
+            c = F.col(f"`{field.name}`")
+            cols.append((c if isinstance(field.dataType, StringType) else c.try_cast(field.dataType)).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return raw.select(*cols)
