@@ -87,3 +87,15 @@ def test_validate_index_too_few_pairs(spark):
                                "tdi double, speed_drop double")
     r = validate_index(df).first()
     assert r.n == 2 and r.slope is None and r.p_value is None
+
+
+def test_hotspot_junctions_top_k_and_share(spark):
+    from trafficlens.plans.trends import hotspot_junctions
+    tickets = ([(10, 10, "A ")] * 5 + [(10, 10, "B")] * 3 + [(10, 11, "B")] * 3 + [(10, 11, None)] * 2
+               + [(10, 11, "C")] + [(10, 11, "D")] + [(50, 50, "Z")] * 4)
+    parking = spark.createDataFrame(tickets, "lat_cell long, lon_cell long, junction_name string")
+    labels = spark.createDataFrame([(10, 10, 0), (10, 11, 0), (50, 50, 1)], "lat_cell long, lon_cell long, cluster_id long")
+    top = spark.createDataFrame([(0, 1.0, 2.0)], "cluster_id long, center_lat double, center_lon double")
+    got = [(r.cluster_id, r.rank, r.junction, r.tickets, round(r.share_pct, 4))
+           for r in hotspot_junctions(parking, labels, top).orderBy("rank").collect()]
+    assert got == [(0, 1, "B", 6, 40.0), (0, 2, "A", 5, round(500 / 15, 4)), (0, 3, "C", 1, round(100 / 15, 4))]

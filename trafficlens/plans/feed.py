@@ -186,6 +186,22 @@ def two_wheeler_share_by_hour(violations: DataFrame) -> DataFrame:
                       F.when(tk > 0, tw.cast("double") / tk * 100.0).alias("share_pct"))
 
 
+def device_daily_activity(violations: DataFrame) -> DataFrame:
+    """Tickets per handheld device and written date: parking count, stations, active hours
+    and first and last written time. A device writing for many stations or hours in one day
+    points to a shared or faulty device."""
+    t = T.written_time("created_datetime")
+    df = (violations.where(F.col("device_id").isNotNull())
+          .select("device_id", t.alias("t"), T.is_parking("violation_type").alias("p"),
+                  F.upper(strip_ws(F.col("police_station"))).alias("station"))
+          .where(F.col("t").isNotNull()))
+    return df.groupBy("device_id", F.to_date("t").alias("date")).agg(
+        F.count(F.lit(1)).cast("long").alias("tickets"), F.count_if("p").cast("long").alias("parking_tickets"),
+        F.count_distinct("station").cast("long").alias("stations"),
+        F.count_distinct(F.hour("t")).cast("long").alias("active_hours"),
+        F.min("t").alias("first_written"), F.max("t").alias("last_written"))
+
+
 def repeat_offenders(violations: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` vehicles with most distinct tickets, with parking share and station spread.
 
@@ -300,6 +316,16 @@ SELECT vehicle_token, CAST(row_number() OVER (ORDER BY tickets DESC, vehicle_tok
 FROM per ORDER BY tickets DESC, vehicle_token LIMIT 100
 """
 
+DEVICE_DAILY_SQL = f"""
+WITH t AS (SELECT device_id, {_WRITTEN_TIME_SQL} AS wt, {_PARKING_SQL} AS p,
+                  upper(trim(police_station, ' \t\n\r\v\f')) AS station
+           FROM violations WHERE device_id IS NOT NULL)
+SELECT device_id, CAST(wt AS DATE) AS date, count(*) AS tickets, count_if(p) AS parking_tickets,
+       count(DISTINCT station) AS stations, count(DISTINCT hour(wt)) AS active_hours,
+       min(wt) AS first_written, max(wt) AS last_written
+FROM t WHERE wt IS NOT NULL GROUP BY ALL
+"""
+
 CURRENT_RECORDS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, violation_type ASC NULLS LAST,

@@ -97,6 +97,14 @@ def two_wheeler_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return FD.two_wheeler_share_by_hour(P.violations(spark, root))
 
 
+def device_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return FD.device_daily_activity(P.violations(spark, root))
+
+
+def hotspot_junctions(spark: SparkSession, root: str) -> DataFrame:
+    return TR.hotspot_junctions(P.parking(spark, root), P.labelled_cells(spark, root), P.top_hotspots(spark, root))
+
+
 def repeat_offenders(spark: SparkSession, root: str) -> DataFrame:
     return FD.repeat_offenders(P.violations(spark, root))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trafficlens import config
 from trafficlens.functions import tickets as T
+from trafficlens.functions.roads import strip_ws
 from trafficlens.operators.dbscan import dbscan_settings
 
 
@@ -135,3 +136,25 @@ def cluster_sensitivity(cells: DataFrame, grid=SENSITIVITY_GRID) -> DataFrame:
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("core_cells", "border_cells", "noise_cells")],
         F.coalesce("largest_cluster_tickets", F.lit(0)).cast("long").alias("largest_cluster_tickets"),
         F.coalesce("tickets_clustered", F.lit(0)).cast("long").alias("tickets_clustered"))
+
+
+def hotspot_junctions(parking: DataFrame, labels: DataFrame, top: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` named junctions with most parking tickets at each hotspot, with their share.
+
+    Tickets are counted per cell and junction first (a hot junction costs one partial row per
+    task), joined to the hotspot cells, summed per hotspot and junction, and cut to the top
+    ``k`` per hotspot by a ranked window that Spark plans as a per-group limit.
+    """
+    named = parking.withColumn("junction", strip_ws(F.col("junction_name"))) \
+        .where(F.col("junction").isNotNull() & (F.col("junction") != ""))
+    per_cell = named.groupBy("lat_cell", "lon_cell", "junction").agg(F.count(F.lit(1)).alias("n"))
+    all_cell = parking.groupBy("lat_cell", "lon_cell").agg(F.count(F.lit(1)).alias("n"))
+    cells = hotspot_cells(labels, top)
+    per_hot = (per_cell.join(cells, ["lat_cell", "lon_cell"]).groupBy("cluster_id", "junction")
+               .agg(F.sum("n").alias("tickets")))
+    totals = all_cell.join(cells, ["lat_cell", "lon_cell"]).groupBy("cluster_id").agg(F.sum("n").alias("total"))
+    w = Window.partitionBy("cluster_id").orderBy(F.desc("tickets"), F.asc("junction"))
+    ranked = per_hot.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (ranked.join(totals, "cluster_id")
+            .select("cluster_id", F.col("rank").cast("int"), "junction", F.col("tickets").cast("long"),
+                    (F.col("tickets").cast("double") / F.col("total") * 100.0).alias("share_pct")))

@@ -17,6 +17,7 @@ def oracle_queries() -> dict[str, str]:
         "station_monthly_workload": feed.STATION_WORKLOAD_SQL,
         "two_wheeler_share_by_hour": feed.TWO_WHEELER_BY_HOUR_SQL,
         "repeat_offenders": feed.REPEAT_OFFENDERS_SQL,
+        "device_daily_activity": feed.DEVICE_DAILY_SQL,
         "dedupe_violations": feed.CURRENT_RECORDS_SQL,
         "validate_requests": dispatch.VALIDATE_REQUESTS_SQL,
         "tdi_speed_bands": reports.TDI_SPEED_BANDS_SQL,
