@@ -95,3 +95,19 @@ def test_nearest_point_ties_to_smaller_id(spark):
     cdf = spark.createDataFrame([(1, 12.9, 77.5)], "cluster_id long, center_lat double, center_lon double")
     pts = spark.createDataFrame([(5, 12.91, 77.5), (3, 12.89, 77.5), (9, 13.0, 77.5)], "depot_id long, lat double, lon double")
     assert spatial.nearest(cdf, pts, "depot_id").first().depot_id == 3
+
+
+def test_nearest_matches_all_pairs_including_far_points(spark):
+    rnd = random.Random(13)
+    centres = [(i, 12.8 + rnd.random() * 0.3, 77.4 + rnd.random() * 0.4) for i in range(30)]
+    # a few depots far outside the city as well, so some centres need wide rings
+    depots = [(d, 12.8 + rnd.random() * 0.3, 77.4 + rnd.random() * 0.4) for d in range(5)] + \
+             [(100 + d, 10.0 + d, 75.0 + d) for d in range(3)]
+    cdf = spark.createDataFrame(centres, "cluster_id long, center_lat double, center_lon double")
+    pdf = spark.createDataFrame(depots, "depot_id long, lat double, lon double")
+    got = {r.cluster_id: (r.depot_id, r.distance_m) for r in spatial.nearest(cdf, pdf, "depot_id").collect()}
+    for cid, la, lo in centres:
+        d, k = min((haversine(la, lo, a, b), k) for k, a, b in depots)
+        assert got[cid][0] == k and abs(got[cid][1] - d) < 1e-6
+    far = spark.createDataFrame([(101, 10.0, 75.0)], "depot_id long, lat double, lon double")
+    assert {r.depot_id for r in spatial.nearest(cdf, far, "depot_id").collect()} == {101}

@@ -10,11 +10,14 @@ map-data side is never shuffled.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens import config
 from trafficlens.functions import geo
+from trafficlens.session import materialize
 
 DEFAULT_TILE_DEG = 0.01
 
@@ -108,17 +111,46 @@ def pois_within(centres: DataFrame, pois: DataFrame,
         F.row_number().over(w).cast("int").alias("poi_rank"))
 
 
-def nearest(centres: DataFrame, points: DataFrame, point_key: str) -> DataFrame:
+def nearest(centres: DataFrame, points: DataFrame, point_key: str, tile_deg: float = 0.02) -> DataFrame:
     """For each centre, the point with the smallest haversine distance, ties to the smaller key.
 
-    ``points`` carry ``lat, lon`` and ``point_key``. Each centre is compared with every point
-    through a broadcast of the centres (a top-k table of bounded size); the minimum is an
-    aggregation with map-side partial results, so each task keeps one candidate per centre.
+    An exact search over tiles of doubling size. At each level an unsettled centre probes the
+    3 × 3 tiles around its own and is joined, broadcast (the centres are a bounded top-k
+    table), with the points on the tile key. A centre is settled once its best candidate is
+    nearer than any point outside the probed block can be; the rest move to tiles twice as
+    large. At the last level a tile spans the globe, so every centre is settled.
     """
+    levels = int(math.ceil(math.log2(360.0 / tile_deg))) + 1
+    todo = centres.select("cluster_id", "center_lat", "center_lon")
     dist = geo.haversine_m("center_lat", "center_lon", "lat", "lon")
-    pairs = points.join(F.broadcast(centres.select("cluster_id", "center_lat", "center_lon")),
-                        how="inner")
-    return (pairs.withColumn("distance_m", dist)
-            .groupBy("cluster_id")
-            .agg(F.min_by(F.struct(point_key, "distance_m"), F.struct("distance_m", point_key)).alias("n"))
-            .select("cluster_id", F.col(f"n.{point_key}").alias(point_key), F.col("n.distance_m").alias("distance_m")))
+    shifts = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    found = []
+    for level in range(levels):
+        size = tile_deg * (2 ** level)
+        probe = (todo.select("*", F.explode(shifts).alias("s"))
+                 .select("cluster_id", "center_lat", "center_lon",
+                         (_tile(F.col("center_lat"), size) + F.col("s.dy")).alias("tile_lat"),
+                         (_tile(F.col("center_lon"), size) + F.col("s.dx")).alias("tile_lon")))
+        keyed = points.select(point_key, "lat", "lon", _tile(F.col("lat"), size).alias("tile_lat"),
+                              _tile(F.col("lon"), size).alias("tile_lon"))
+        best = (keyed.join(F.broadcast(probe), ["tile_lat", "tile_lon"]).withColumn("distance_m", dist)
+                .groupBy("cluster_id", "center_lat")
+                .agg(F.min_by(F.struct(point_key, "distance_m"), F.struct("distance_m", point_key)).alias("n")))
+        last = level == levels - 1
+        if not last:
+            # a point outside the block is at least one tile away in latitude or longitude
+            reach = F.lit(0.9 * config.EARTH_RADIUS_M * math.radians(size)) * \
+                F.cos(F.radians(F.least(F.lit(89.0), F.abs(F.col("center_lat")) + F.lit(2 * size))))
+            best = best.where(F.col("n.distance_m") <= reach)
+        done = materialize(best.select("cluster_id", F.col(f"n.{point_key}").alias(point_key),
+                                       F.col("n.distance_m").alias("distance_m")), "nearest")
+        found.append(done)
+        if last:
+            break
+        todo = materialize(todo.join(done.select("cluster_id"), "cluster_id", "left_anti"), "nearest-todo")
+        if todo.limit(1).count() == 0:
+            break
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out
