@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from trafficlens import config
 from trafficlens.functions import geo
 from trafficlens.functions import roads as R
-from trafficlens.operators import spatial
 from trafficlens.sources.cache import ENTRY_COLUMNS, POI_PREFIX, ROAD_PREFIX
 
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens import config
-from trafficlens.operators import spatial
+from trafficlens.functions.impact import cost_inr, enforcement_unit
 from trafficlens.plans import clusters as C
 from trafficlens.plans import context as X
 from trafficlens.plans import dispatch as D
@@ -403,7 +403,6 @@ def _slot_delays(spark, root):
 
 
 def recommend_dispatch(spark: SparkSession, root: str) -> DataFrame:
-    from trafficlens.functions.impact import cost_inr, enforcement_unit
     df = _slot_delays(spark, root)
     best = df.groupBy("month", "day_of_week", "hour").agg(F.min_by(
         F.struct("cluster_id", "display_name", "predicted_count", "delay_vh", "two_wheeler_pct"),
@@ -419,19 +418,13 @@ def patrol_schedule(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     totals = f.groupBy("month", "day_of_week", "hour").agg(F.sum("predicted_count").alias("slot_total"))
     top = RP.top_by_tdi(s, k).select(F.col("tdi_rank").alias("rank"), "cluster_id", "display_name", "tdi",
                                      "two_wheeler_pct", "poi_details")
-    team = enforcement_unit_team("two_wheeler_pct")
+    team = enforcement_unit("two_wheeler_pct", wheel_lock=config.TEAM_WHEEL_LOCK, tow=config.TEAM_TOW)
     return (f.join(F.broadcast(top), "cluster_id").join(totals, ["month", "day_of_week", "hour"])
             .select("month", "day_of_week", "hour", F.col("rank").cast("int"), "cluster_id", "display_name", "tdi",
                     "two_wheeler_pct", "poi_details", team.alias("team"), "predicted_count", "slot_total"))
 
 
-def enforcement_unit_team(share: str):
-    from trafficlens.functions.impact import enforcement_unit
-    return enforcement_unit(share, wheel_lock=config.TEAM_WHEEL_LOCK, tow=config.TEAM_TOW)
-
-
 def rank_by_forecast(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import Window
     s = scored_hotspots(spark, root)
     f = forecast_table(spark, root)
     w = Window.partitionBy("month", "day_of_week", "hour").orderBy(F.desc("predicted_count"), F.desc("tdi"),

@@ -9,9 +9,7 @@ tickets once and a lost executor re-reads files instead of re-clustering.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trafficlens import config
 from trafficlens.operators import spatial
 from trafficlens.plans import clusters as C
 from trafficlens.plans import context as X

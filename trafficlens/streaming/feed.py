@@ -20,7 +20,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens import config
 from trafficlens.functions import tickets as T
 from trafficlens.functions.roads import strip_ws
 from trafficlens.plans import feed as FD
