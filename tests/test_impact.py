@@ -99,3 +99,12 @@ def test_hotspot_junctions_top_k_and_share(spark):
     got = [(r.cluster_id, r.rank, r.junction, r.tickets, round(r.share_pct, 4))
            for r in hotspot_junctions(parking, labels, top).orderBy("rank").collect()]
     assert got == [(0, 1, "B", 6, 40.0), (0, 2, "A", 5, round(500 / 15, 4)), (0, 3, "C", 1, round(100 / 15, 4))]
+
+
+def test_clearance_curve_chunks_join_up(spark):
+    df = spark.createDataFrame([(1, 2.0, 1200.0, 40.0, 23.2)], "cluster_id long, lanes_num double, "
+                               "vehicles_per_lane double, speed_kmh double, predicted_count double")
+    whole = sorted((r.cleared, r.saved_delay_vh) for r in I.clearance_curve(df, df.select("cluster_id", "predicted_count")).collect())
+    parts = sorted((r.cleared, r.saved_delay_vh) for r in
+                   I.clearance_curve(df, df.select("cluster_id", "predicted_count"), chunk=5).collect())
+    assert [c for c, _ in parts] == list(range(25)) and parts == whole

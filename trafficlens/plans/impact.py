@@ -65,12 +65,21 @@ def towing_workload(hotspots: DataFrame, rates=config.CLEARANCE_RATES,
                        (cars.cast("double") * F.lit(car_length_m)).alias("lane_metres"))
 
 
-def clearance_curve(scored: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Per hotspot, delay saved by towing 0, 1, …, max(1, ceil(n)) of its n predicted vehicles."""
+def clearance_curve(scored: DataFrame, forecast: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """Per hotspot, delay saved by towing 0, 1, …, max(1, ceil(n)) of its n predicted vehicles.
+
+    A curve's length grows with its hotspot's forecast, so it is generated in chunks of
+    ``chunk`` points: the chunk starts are exploded and spread over the cluster first, and
+    each task expands only its own chunks.
+    """
     base = (scored.select("cluster_id", "lanes_num", "vehicles_per_lane", "speed_kmh")
             .join(forecast, "cluster_id"))
-    upper = F.greatest(F.lit(1), F.ceil("predicted_count").cast("int"))
-    rows = base.withColumn("upper", upper).select("*", F.explode(F.sequence(F.lit(0), F.col("upper"))).alias("cleared"))
+    upper = F.greatest(F.lit(1), F.ceil("predicted_count").cast("long"))
+    starts = F.sequence(F.lit(0).cast("long"), F.col("upper"), F.lit(chunk).cast("long"))
+    chunks = (base.withColumn("upper", upper).select("*", F.explode(starts).alias("start"))
+              .repartition("cluster_id", "start"))
+    stop = F.least(F.col("upper"), F.col("start") + F.lit(chunk - 1))
+    rows = chunks.select("*", F.explode(F.sequence(F.col("start"), stop)).alias("cleared"))
     rows = with_delay(rows, out="full_vh")
     rows = rows.withColumn("left", F.greatest(F.lit(0.0), F.col("predicted_count") - F.col("cleared")))
     rows = with_delay(rows, count="left", out="left_vh")
