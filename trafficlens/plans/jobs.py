@@ -8,6 +8,7 @@ DataFrame. Jobs that publish tables also write them under ``output_root(spark, r
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -357,12 +358,16 @@ def _models(spark: SparkSession, root: str):
         out = output_root(spark, root)
         hourly = files.read_hourly(spark, _once(spark, root, "hourly_csv",
                                                 lambda: _write_hourly(spark, root)))
-        holdout_model, metrics, _ = M.train_and_evaluate(hourly)
+        # the two forests are independent; fitting them side by side overlaps one fit's
+        # driver-side split search with the other's distributed passes
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            served_fit = pool.submit(M.fit, M.training_rows(hourly), config.SERVED_DEPTH)
+            holdout_model, metrics, _ = M.train_and_evaluate(hourly)
+            served = served_fit.result()
         metrics = materialize(metrics, "forecast-metrics")
         m = metrics.first()
         print(f"hold-out mae {m['mae']:.4f}, rmse {m['rmse']:.4f}, r2 {m['r2']:.4f}")
         holdout_model.write().save(f"{out}/forecaster_holdout")
-        served = M.fit(M.training_rows(hourly), config.SERVED_DEPTH)
         served.write().save(f"{out}/forecaster")
         return {"metrics": metrics, "holdout": f"{out}/forecaster_holdout", "served": f"{out}/forecaster"}
     return _once(spark, root, "models", build)
