@@ -108,3 +108,12 @@ def test_clearance_curve_chunks_join_up(spark):
     parts = sorted((r.cleared, r.saved_delay_vh) for r in
                    I.clearance_curve(df, df.select("cluster_id", "predicted_count"), chunk=5).collect())
     assert [c for c, _ in parts] == list(range(25)) and parts == whole
+
+
+def test_network_kpis_by_group(spark):
+    h = spark.createDataFrame([(1, "primary", 10, 5.0), (2, "primary", 20, 9.0), (3, "service", 5, 1.0)],
+                              "cluster_id long, road_class string, violation_count long, tdi double")
+    f = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 0.5)], "cluster_id long, predicted_count double")
+    got = {r.road_class: (r.hotspots, r.total_violations, r.peak_tdi, r.total_forecast)
+           for r in I.network_kpis(h, f, by=("road_class",)).collect()}
+    assert got == {"primary": (2, 30, 9.0, 3.0), "service": (1, 5, 1.0, 0.5)}

@@ -68,7 +68,7 @@ def dispatch_cards(spark: SparkSession, root: str) -> DataFrame:
     from trafficlens.plans import jobs
     from trafficlens.sources import tables
     scored = jobs.scored_hotspots(spark, root)
-    model = PipelineModel.load(jobs.served_model_path(spark, root))
+    model = M.load_forecaster(jobs.served_model_path(spark, root))
     req, dep = tables.read_dispatch_requests(spark, root), tables.read_depots(spark, root)
     forecasts = slot_forecasts(model, scored)
     return build_cards(D.valid_requests(req, dep), dep, scored, forecasts, I.towing_workload(scored))

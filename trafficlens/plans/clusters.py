@@ -62,9 +62,14 @@ def assign_clusters(parking: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("cluster_id", F.coalesce("cluster_id", F.lit(-1)).cast("long")))
 
 
+def drop_noise(labelled: DataFrame) -> DataFrame:
+    """Rows whose cluster label is not noise."""
+    return labelled.where(F.col("cluster_id") != -1)
+
+
 def summarize_clusters(labelled_cells: DataFrame) -> DataFrame:
     """Per cluster: mean raw coordinates, ticket count (non-null ids), offence counts."""
-    agg = (labelled_cells.where(F.col("cluster_id") != -1).groupBy("cluster_id").agg(
+    agg = (drop_noise(labelled_cells).groupBy("cluster_id").agg(
         F.sum("count").alias("tickets"),
         F.sum("lat_sum").alias("lat_sum"),
         F.sum("lon_sum").alias("lon_sum"),

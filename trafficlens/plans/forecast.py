@@ -103,5 +103,14 @@ def forecast_slots(model: PipelineModel, hotspots: DataFrame, months=config.SLOT
                     F.col("hour").cast("int"), F.col("prediction").alias("predicted_count")))
 
 
+def save_forecaster(model: PipelineModel, path: str) -> None:
+    """Persist a fitted forecaster with MLlib's own format (fails if ``path`` exists)."""
+    model.write().save(path)
+
+
+def load_forecaster(path: str) -> PipelineModel:
+    return PipelineModel.load(path)
+
+
 def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).withColumnRenamed("prediction", "predicted_count")

@@ -90,10 +90,11 @@ def clearance_curve(scored: DataFrame, forecast: DataFrame, chunk: int = 100_000
                        (F.col("cleared") == default).alias("is_default"))
 
 
-def network_kpis(hotspots: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Hotspot count, total tickets, peak TDI and total forecast, as one row."""
-    df = hotspots.select("cluster_id", "violation_count", "tdi").join(forecast, "cluster_id", "left")
-    return df.agg(
+def network_kpis(hotspots: DataFrame, forecast: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Hotspot count, total tickets, peak TDI and total forecast: one row, or one per ``by``
+    group (for example a road class)."""
+    df = hotspots.select("cluster_id", *by, "violation_count", "tdi").join(forecast, "cluster_id", "left")
+    return df.groupBy(*by).agg(
         F.count(F.lit(1)).cast("long").alias("hotspots"),
         F.coalesce(F.sum("violation_count"), F.lit(0)).cast("long").alias("total_violations"),
         F.max("tdi").alias("peak_tdi"),

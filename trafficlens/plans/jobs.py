@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -367,8 +366,8 @@ def _models(spark: SparkSession, root: str):
         metrics = materialize(metrics, "forecast-metrics")
         m = metrics.first()
         print(f"hold-out mae {m['mae']:.4f}, rmse {m['rmse']:.4f}, r2 {m['r2']:.4f}")
-        holdout_model.write().save(f"{out}/forecaster_holdout")
-        served.write().save(f"{out}/forecaster")
+        M.save_forecaster(holdout_model, f"{out}/forecaster_holdout")
+        M.save_forecaster(served, f"{out}/forecaster")
         return {"metrics": metrics, "holdout": f"{out}/forecaster_holdout", "served": f"{out}/forecaster"}
     return _once(spark, root, "models", build)
 
@@ -390,7 +389,7 @@ def train_forecaster(spark: SparkSession, root: str) -> DataFrame:
 def forecast_table(spark: SparkSession, root: str) -> DataFrame:
     """Forecasts for every hotspot and slot, from the saved served model."""
     def build():
-        model = PipelineModel.load(served_model_path(spark, root))
+        model = M.load_forecaster(served_model_path(spark, root))
         return materialize(M.forecast_slots(model, P.top_hotspots(spark, root)), "forecasts")
     return _once(spark, root, "forecasts", build)
 
@@ -439,15 +438,16 @@ def rank_by_forecast(spark: SparkSession, root: str) -> DataFrame:
                     F.row_number().over(w).cast("int").alias("forecast_rank")))
 
 
-def day_profile(spark: SparkSession, root: str) -> DataFrame:
+def day_profile(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
+    """Hour-by-hour forecasts at the ``k`` most disruptive hotspots for every month and weekday."""
     s = scored_hotspots(spark, root)
-    model = PipelineModel.load(served_model_path(spark, root))
-    top = RP.top_by_tdi(s, 1).select("cluster_id", "center_lat", "center_lon")
+    model = M.load_forecaster(served_model_path(spark, root))
+    top = RP.top_by_tdi(s, k).select("cluster_id", "center_lat", "center_lon")
     return M.forecast_slots(model, top).select("cluster_id", "month", "day_of_week", "hour", "predicted_count")
 
 
 def surge_alerts(spark: SparkSession, root: str) -> DataFrame:
-    model = PipelineModel.load(served_model_path(spark, root))
+    model = M.load_forecaster(served_model_path(spark, root))
     hourly = hourly_table(spark, root)
     scored = M.score_rows(model, hourly)
     ratio = F.col("violation_count") / F.col("predicted_count")
@@ -457,7 +457,7 @@ def surge_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_accuracy_by_hotspot(spark: SparkSession, root: str) -> DataFrame:
-    model = PipelineModel.load(_models(spark, root)["holdout"])
+    model = M.load_forecaster(_models(spark, root)["holdout"])
     rows = M.training_rows(hourly_table(spark, root)).withColumn("holdout", M.is_holdout())
     test = model.transform(rows.where("holdout"))
     err = F.col("prediction") - F.col("label")

@@ -34,6 +34,13 @@ def top_by_tdi(scored: DataFrame, k: int) -> DataFrame:
             .withColumn("tdi_rank", F.row_number().over(w).cast("int")))
 
 
+def forecast_for_name(ranked: DataFrame, scored: DataFrame, name: str) -> DataFrame:
+    """Forecast rows of the first hotspot, in TDI order, whose display name is ``name``."""
+    first = (scored.where(F.col("display_name") == name).orderBy(F.desc("tdi"), F.asc("cluster_id"))
+             .limit(1).select("cluster_id"))
+    return ranked.join(F.broadcast(first), "cluster_id")
+
+
 def offence_breakdown(scored: DataFrame, k: int = 10) -> DataFrame:
     """Parking, helmet and one-way counts of the ``k`` most disruptive hotspots, long form."""
     top = top_by_tdi(scored, k)
