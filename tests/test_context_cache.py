@@ -10,6 +10,7 @@ T1 = datetime.datetime(2024, 6, 2, 10, 0, 0)
 
 
 def rows(spark):
+    # cache writes made up for the test; some payloads are deliberately broken
     data = [
         ("road_12.9000_77.5000", '{"highway": "primary", "name": null, "lanes": "2"}', T0),
         ("road_12.9000_77.5000", '{"highway": "tertiary", "name": "B", "lanes": 3, "maxspeed": "40"}', T1),
