@@ -84,7 +84,9 @@ def context(spark: SparkSession, root: str) -> DataFrame:
 def scored_hotspots(spark: SparkSession, root: str) -> DataFrame:
     """Hotspots with context, factors, multiplier, TDI and display name (one row each)."""
     def build():
-        ctx = context(spark, root)
+        # the context is written once, so the factor and multiplier tables derived from it
+        # do not re-run the cache lookups and distance joins
+        ctx = materialize(context(spark, root), "context")
         scored = H.score_hotspots(top_hotspots(spark, root), ctx, X.road_factors(ctx), X.poi_multiplier(ctx))
         return materialize(scored, "scored-hotspots")
     return memo(spark, _key(root, "scored_hotspots"), build)
