@@ -7,24 +7,21 @@ to the requests by equi-joins on the slot and rate, so the work per request is a
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens import config
 from trafficlens.functions.impact import cost_inr, enforcement_unit
 from trafficlens.plans import dispatch as D
-from trafficlens.plans import forecast as M
 from trafficlens.plans import impact as I
 from trafficlens.plans.reports import top_by_tdi
 
 SLOT = ["month", "day_of_week", "hour"]
-CALENDAR_MONTHS = tuple(range(1, 13))
 
 
-def slot_forecasts(model: PipelineModel, scored: DataFrame) -> DataFrame:
+def slot_forecasts(forecasts: DataFrame, scored: DataFrame) -> DataFrame:
     """Forecast of every hotspot in every calendar slot, with its delay at no clearance."""
-    f = M.forecast_slots(model, scored, months=CALENDAR_MONTHS)
+    f = forecasts.select("cluster_id", *SLOT, "predicted_count")
     df = scored.select("cluster_id", "display_name", "tdi", "two_wheeler_pct", "poi_details", "lanes_num",
                        "vehicles_per_lane", "speed_kmh").join(f, "cluster_id")
     return I.with_delay(df)
@@ -68,7 +65,6 @@ def dispatch_cards(spark: SparkSession, root: str) -> DataFrame:
     from trafficlens.plans import jobs
     from trafficlens.sources import tables
     scored = jobs.scored_hotspots(spark, root)
-    model = M.load_forecaster(jobs.served_model_path(spark, root))
     req, dep = tables.read_dispatch_requests(spark, root), tables.read_depots(spark, root)
-    forecasts = slot_forecasts(model, scored)
+    forecasts = slot_forecasts(jobs.calendar_forecasts(spark, root), scored)
     return build_cards(D.valid_requests(req, dep), dep, scored, forecasts, I.towing_workload(scored))

@@ -47,13 +47,19 @@ def training_rows(hourly: DataFrame) -> DataFrame:
                          F.col("violation_count").cast("double").alias("label"))
 
 
-def fit(rows: DataFrame, depth: int, trees: int = config.FOREST_TREES) -> PipelineModel:
-    """Fit a forest; the rows are spread over at least the cluster's default parallelism,
-    since a table read from one file would otherwise train in one task per level."""
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism. Tables that come from
+    one small file, or a few hotspots exploded to many slots, would otherwise be trained or
+    scored in one task."""
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < parallelism:
-        rows = rows.repartition(parallelism)
-    return forest(depth, trees).fit(rows)
+        return rows.repartition(parallelism)
+    return rows
+
+
+def fit(rows: DataFrame, depth: int, trees: int = config.FOREST_TREES) -> PipelineModel:
+    """Fit a forest on rows spread over the cluster."""
+    return forest(depth, trees).fit(spread(rows))
 
 
 def holdout_metrics(scored: DataFrame, train_mean) -> DataFrame:
@@ -98,7 +104,7 @@ def forecast_slots(model: PipelineModel, hotspots: DataFrame, months=config.SLOT
     """Predicted tickets per hotspot for every month, weekday and hour slot."""
     m, d, h = slots(months, weekdays, hours)
     grid = (hotspots.select("cluster_id", "center_lat", "center_lon").select("*", m).select("*", d).select("*", h))
-    return (model.transform(grid)
+    return (model.transform(spread(grid))
             .select("cluster_id", F.col("month").cast("int"), F.col("day_of_week").cast("int"),
                     F.col("hour").cast("int"), F.col("prediction").alias("predicted_count")))
 
@@ -113,4 +119,4 @@ def load_forecaster(path: str) -> PipelineModel:
 
 
 def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).withColumnRenamed("prediction", "predicted_count")
+    return model.transform(spread(rows)).withColumnRenamed("prediction", "predicted_count")

@@ -382,16 +382,30 @@ def served_model_path(spark: SparkSession, root: str) -> str:
     return _models(spark, root)["served"]
 
 
+def served_model(spark: SparkSession, root: str):
+    """The saved served forecaster, loaded once per application."""
+    path = served_model_path(spark, root)
+    return memo(spark, f"served_model@{path}", lambda: M.load_forecaster(path))
+
+
 def train_forecaster(spark: SparkSession, root: str) -> DataFrame:
     return _models(spark, root)["metrics"]
 
 
+def calendar_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts for every hotspot in every month, weekday and hour, scored once.
+
+    Scoring costs mostly the broadcast of the forest, whatever the row count, so the whole
+    calendar is scored in one pass and every forecast job reads this table.
+    """
+    return _once(spark, root, "calendar_forecasts", lambda: materialize(
+        M.forecast_slots(served_model(spark, root), P.top_hotspots(spark, root), months=tuple(range(1, 13))),
+        "forecasts"))
+
+
 def forecast_table(spark: SparkSession, root: str) -> DataFrame:
-    """Forecasts for every hotspot and slot, from the saved served model."""
-    def build():
-        model = M.load_forecaster(served_model_path(spark, root))
-        return materialize(M.forecast_slots(model, P.top_hotspots(spark, root)), "forecasts")
-    return _once(spark, root, "forecasts", build)
+    """Forecasts for every hotspot and planning slot (the months with ticket history)."""
+    return calendar_forecasts(spark, root).where(F.col("month").isin(*config.SLOT_MONTHS))
 
 
 def forecast_hotspots(spark: SparkSession, root: str) -> DataFrame:
@@ -440,14 +454,13 @@ def rank_by_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def day_profile(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
     """Hour-by-hour forecasts at the ``k`` most disruptive hotspots for every month and weekday."""
-    s = scored_hotspots(spark, root)
-    model = M.load_forecaster(served_model_path(spark, root))
-    top = RP.top_by_tdi(s, k).select("cluster_id", "center_lat", "center_lon")
-    return M.forecast_slots(model, top).select("cluster_id", "month", "day_of_week", "hour", "predicted_count")
+    top = RP.top_by_tdi(scored_hotspots(spark, root), k).select("cluster_id")
+    return (forecast_table(spark, root).join(F.broadcast(top), "cluster_id")
+            .select("cluster_id", "month", "day_of_week", "hour", "predicted_count"))
 
 
 def surge_alerts(spark: SparkSession, root: str) -> DataFrame:
-    model = M.load_forecaster(served_model_path(spark, root))
+    model = served_model(spark, root)
     hourly = hourly_table(spark, root)
     scored = M.score_rows(model, hourly)
     ratio = F.col("violation_count") / F.col("predicted_count")
@@ -459,7 +472,7 @@ def surge_alerts(spark: SparkSession, root: str) -> DataFrame:
 def forecast_accuracy_by_hotspot(spark: SparkSession, root: str) -> DataFrame:
     model = M.load_forecaster(_models(spark, root)["holdout"])
     rows = M.training_rows(hourly_table(spark, root)).withColumn("holdout", M.is_holdout())
-    test = model.transform(rows.where("holdout"))
+    test = model.transform(M.spread(rows.where("holdout")))
     err = F.col("prediction") - F.col("label")
     agg = test.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("test_rows"), F.avg(F.abs(err)).alias("mae"),
                                          F.avg(err).alias("bias"), F.avg("label").alias("mean_label"))
