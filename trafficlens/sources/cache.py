@@ -62,3 +62,31 @@ def road_payload() -> F.Column:
 
 def poi_payload() -> F.Column:
     return F.to_json(F.col("pois"))
+
+
+# Reference SQL (DuckDB): current typed entry per cache key over the context_cache table.
+LOAD_CONTEXT_CACHE_SQL = """
+WITH v AS (
+  SELECT key, payload, cached_at,
+         CASE WHEN starts_with(key, 'road_') THEN 'road' WHEN starts_with(key, 'poi_') THEN 'poi' END AS kind
+  FROM context_cache),
+ok AS (
+  SELECT * FROM v
+  WHERE json_valid(payload) AND (
+        (kind = 'road' AND json_type(payload) = 'OBJECT') OR
+        (kind = 'poi' AND json_type(payload) = 'ARRAY' AND coalesce(list_bool_and(
+            list_transform(json_extract(payload, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true)))),
+w AS (
+  SELECT key, arg_min(kind, (-epoch_us(cached_at), payload)) AS kind,
+         arg_min(payload, (-epoch_us(cached_at), payload)) AS payload,
+         arg_min(cached_at, (-epoch_us(cached_at), payload)) AS cached_at
+  FROM ok GROUP BY key)
+SELECT key, kind,
+       CASE WHEN kind = 'road' THEN json_extract_string(payload, '$.highway') END AS highway,
+       CASE WHEN kind = 'road' THEN json_extract_string(payload, '$.name') END AS name,
+       CASE WHEN kind = 'road' THEN json_extract_string(payload, '$.lanes') END AS lanes,
+       CASE WHEN kind = 'road' THEN json_extract_string(payload, '$.maxspeed') END AS maxspeed,
+       CASE WHEN kind = 'poi' THEN from_json(payload, '[{"type": "VARCHAR", "name": "VARCHAR"}]') END AS pois,
+       cached_at
+FROM w
+"""

@@ -5,6 +5,7 @@ name. They state what a job returns in a second engine and serve as its test.
 """
 
 from trafficlens.plans import dispatch, feed, reports
+from trafficlens.sources import cache
 
 
 def oracle_queries() -> dict[str, str]:
@@ -21,4 +22,5 @@ def oracle_queries() -> dict[str, str]:
         "dedupe_violations": feed.CURRENT_RECORDS_SQL,
         "validate_requests": dispatch.VALIDATE_REQUESTS_SQL,
         "tdi_speed_bands": reports.TDI_SPEED_BANDS_SQL,
+        "load_context_cache": cache.LOAD_CONTEXT_CACHE_SQL,
     }
