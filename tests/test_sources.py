@@ -47,3 +47,12 @@ def test_raw_csv_binds_by_name(spark):
     rows = read_violations_csv(spark, folder).orderBy("latitude").collect()
     assert (rows[0].id, rows[0].violation_type, rows[0].vehicle_type, rows[0].latitude) == (1, "NO PARKING, HELMET", "SCOOTER", 12.9)
     assert rows[1].id is None and rows[1].received_at is None and rows[1].created_datetime == "NA"
+
+
+def test_command_line_lists_jobs(capsys):
+    from trafficlens.__main__ import available_jobs, main
+    jobs = available_jobs()
+    assert {"build_hotspots", "plan_routes", "dispatch_cards", "stream_ingest_violations"} <= set(jobs)
+    assert "output_root" not in jobs
+    main(["--list"])
+    assert "build_hotspots" in capsys.readouterr().out.split()
