@@ -142,3 +142,9 @@ def test_aliases_win_over_generated_names(spark):
     aliases = spark.createDataFrame([(2, "Market Road")], "cluster_id long, alias string")
     got = {r.cluster_id: r.display_name for r in hotspot_names(scored, aliases).collect()}
     assert got == {1: "A", 2: "Market Road"}
+
+
+def test_display_strings_keep_nulls(spark):
+    df = spark.createDataFrame([(None,), (1234.56,)], "x double")
+    rows = df.select(text.one_decimal("x").alias("a"), text.grouped("x", 1).alias("b")).collect()
+    assert (rows[0].a, rows[0].b) == (None, None) and (rows[1].a, rows[1].b) == ("1234.6", "1,234.6")

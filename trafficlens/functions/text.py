@@ -13,8 +13,9 @@ def _col(c) -> Column:
 
 
 def one_decimal(x) -> Column:
-    """A number with one decimal, as a report shows it."""
-    return F.format_string("%.1f", _col(x))
+    """A number with one decimal, as a report shows it; null stays null."""
+    c = _col(x)
+    return F.when(c.isNotNull(), F.format_string("%.1f", c))
 
 
 def grouped(x, decimals: int) -> Column:
