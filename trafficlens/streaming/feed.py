@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +51,12 @@ def _batch_path(base: str, batch_id: int) -> str:
 
 
 def _read_batches(spark: SparkSession, base: str, schema) -> DataFrame:
+    """All applied batches; before the first batch the table is empty."""
     try:
         return spark.read.schema(schema).parquet(base)
-    except Exception:
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
         return spark.createDataFrame([], schema)
 
 
