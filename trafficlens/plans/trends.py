@@ -191,3 +191,18 @@ def hotspot_junctions(parking: DataFrame, labels: DataFrame, top: DataFrame, k:
     return (ranked.join(totals, "cluster_id")
             .select("cluster_id", F.col("rank").cast("int"), "junction", F.col("tickets").cast("long"),
                     (F.col("tickets").cast("double") / F.col("total") * 100.0).alias("share_pct")))
+
+
+# Reference SQL (DuckDB): the 100 grid cells with most parking tickets, exact counts.
+TOP_CELLS_SQL = """
+WITH p AS (
+  SELECT CAST(round_even(latitude * 10000, 0) AS BIGINT) AS lat_cell,
+         CAST(round_even(longitude * 10000, 0) AS BIGINT) AS lon_cell
+  FROM violations
+  WHERE latitude BETWEEN 12.8 AND 13.1 AND longitude BETWEEN 77.4 AND 77.8
+    AND coalesce(contains(upper(violation_type), 'PARKING'), false)),
+c AS (SELECT lat_cell, lon_cell, count(*) AS est_count FROM p GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY est_count DESC, lat_cell, lon_cell) AS INTEGER) AS rank,
+       lat_cell, lon_cell, est_count
+FROM c ORDER BY est_count DESC, lat_cell, lon_cell LIMIT 100
+"""

@@ -4,7 +4,7 @@ The statements live beside the jobs they describe; this module only gathers them
 name. They state what a job returns in a second engine and serve as its test.
 """
 
-from trafficlens.plans import dispatch, feed, reports
+from trafficlens.plans import dispatch, feed, reports, trends
 from trafficlens.sources import cache
 
 
@@ -23,4 +23,5 @@ def oracle_queries() -> dict[str, str]:
         "validate_requests": dispatch.VALIDATE_REQUESTS_SQL,
         "tdi_speed_bands": reports.TDI_SPEED_BANDS_SQL,
         "load_context_cache": cache.LOAD_CONTEXT_CACHE_SQL,
+        "approx_top_cells": trends.TOP_CELLS_SQL,
     }
