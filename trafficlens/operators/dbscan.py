@@ -62,9 +62,17 @@ def node_id(setting, lat_cell, lon_cell):
             + (lon_cell + F.lit(_LON_BIAS)))
 
 
+def cell_of(node):
+    """``(lat_cell, lon_cell)`` of a node id."""
+    lat = F.shiftright(node, _LON_BITS).bitwiseAND(F.lit((1 << (_SETTING_SHIFT - _LON_BITS)) - 1)) - F.lit(_LAT_BIAS)
+    lon = node.bitwiseAND(F.lit((1 << _LON_BITS) - 1)) - F.lit(_LON_BIAS)
+    return lat, lon
+
+
 def neighbour_pairs(cells: DataFrame) -> DataFrame:
     """Ordered neighbour pairs (self pairs included) of cells with columns
-    ``setting, lat_cell, lon_cell, eps``. Returns ``setting, a, b, a_lat, a_lon, b_lat, b_lon``."""
+    ``setting, lat_cell, lon_cell, eps``. Returns node ids ``setting, a, b``; the cells are
+    recovered from the ids with ``cell_of``."""
     tiled = cells.select(
         "setting", "lat_cell", "lon_cell", "eps",
         F.floor(F.col("lat_cell") / F.col("eps")).alias("tile_lat"),
@@ -88,7 +96,6 @@ def neighbour_pairs(cells: DataFrame) -> DataFrame:
         "setting",
         node_id(F.col("setting"), F.col("a_lat"), F.col("a_lon")).alias("a"),
         node_id(F.col("setting"), F.col("b_lat"), F.col("b_lon")).alias("b"),
-        "a_lat", "a_lon", "b_lat", "b_lon",
     )
 
 
@@ -161,8 +168,9 @@ def dbscan_settings(cells: DataFrame, settings: list[tuple[int, int]],
     block_of = F.create_map(*[x for i, (e, _) in enumerate(settings) for x in (F.lit(i), F.lit(block_side(e)))])
     by_eps = _attach_settings(cells.select("lat_cell", "lon_cell"), [(e, 0) for e in eps_values])
     pairs = materialize(neighbour_pairs(by_eps.select("setting", "lat_cell", "lon_cell", "eps")), "dbscan-pairs")
-    degree = pairs.groupBy("setting", "a", "a_lat", "a_lon").agg(F.count(F.lit(1)).alias("degree"))
-    roles = (degree.select("a", "a_lat", "a_lon", "degree",
+    degree = pairs.groupBy("setting", "a").agg(F.count(F.lit(1)).alias("degree"))
+    a_lat, a_lon = cell_of(F.col("a"))
+    roles = (degree.select("a", a_lat.alias("a_lat"), a_lon.alias("a_lon"), "degree",
                            F.explode(F.try_element_at(members, F.col("setting"))).alias("mm"))
              .select(F.col("mm.s").alias("setting"), "a", "a_lat", "a_lon",
                      (F.col("degree") >= F.col("mm.m")).alias("core")))
