@@ -56,3 +56,31 @@ def test_command_line_lists_jobs(capsys):
     assert "output_root" not in jobs
     main(["--list"])
     assert "build_hotspots" in capsys.readouterr().out.split()
+
+
+def test_ingest_splits_clean_and_quarantine(spark):
+    import os
+
+    from trafficlens.plans import feed as FD
+    from trafficlens.sources.tables import VIOLATIONS_SCHEMA
+    # made-up ticket rows for the test: in the box, on its edge, outside, and without coordinates
+    received = datetime.datetime(2024, 1, 2, 0, 0)
+    base = [None, None, None, None, "x", "WRONG PARKING", "SCOOTER", "t", "PS", "J", "D", received]
+    rows = []
+    for i, (lat, lon, written) in enumerate([(12.9, 77.5, "2024-01-01T10:00:00"), (13.1, 77.8, "2024-02-01 10:00:00"),
+                                             (13.2, 77.5, "2024-01-01T10:00:00"), (None, 77.5, "NA"),
+                                             (12.9, 77.5, "bad")]):
+        r = list(base)
+        r[0], r[1], r[2], r[3] = i, written, lat, lon
+        rows.append(tuple(r))
+    v = spark.createDataFrame(rows, VIOLATIONS_SCHEMA)
+    classified = FD.classify(v)
+    clean = FD.clean_tickets(classified)
+    quarantine = {r.id: r.reason for r in FD.quarantined_tickets(classified).collect()}
+    assert sorted(r.id for r in clean.collect()) == [0, 1, 4]
+    assert quarantine == {2: "outside_box", 3: "null_coordinate"}
+    assert clean.where("id = 0").first().is_parking and clean.where("id = 0").first().is_two_wheeler
+    path = tempfile.mkdtemp(prefix="clean-") + "/t"
+    FD.write_clean_tickets(clean, path)
+    parts = sorted(p for p in os.listdir(path) if p.startswith("event_month="))
+    assert parts == ["event_month=2024-01", "event_month=2024-02", "event_month=__HIVE_DEFAULT_PARTITION__"]
