@@ -58,7 +58,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _spans(values: np.ndarray, start: np.ndarray, end: np.ndarray, lane: int) -> np.ndarray:
+def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, lane: int = 0) -> np.ndarray:
+    """Hash of ``values[start:end]`` for every pair of bounds."""
     power, inverse = _powers(max(12, int(len(values)).bit_length()), lane)
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * power[:len(values)], dtype=np.uint64, out=total[1:])
@@ -67,14 +68,14 @@ def _spans(values: np.ndarray, start: np.ndarray, end: np.ndarray, lane: int) ->
 
 
 def word_hashes(words: Words, lane: int = 0) -> np.ndarray:
-    return _spans(words.data, words.start, words.end, lane)
+    return span_hashes(words.data, words.start, words.end, lane)
 
 
 def window_hashes(hashes: np.ndarray, size: int, lane: int = 0) -> np.ndarray:
     """Hash of every ``size`` consecutive entries; windows may cross texts (see
     :func:`inside`)."""
     start = np.arange(max(0, len(hashes) - size + 1))
-    return _spans(hashes, start, start + size, lane)
+    return span_hashes(hashes, start, start + size, lane)
 
 
 def inside(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,4 +127,4 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     end = np.concatenate((at + size, words.first[short + 1]))
     text = np.concatenate((text, short))
     order = np.argsort(text, kind="stable")
-    return _spans(hashes, start[order], end[order], 0), text[order]
+    return span_hashes(hashes, start[order], end[order], 0), text[order]
