@@ -50,7 +50,8 @@ class Model(NamedTuple):
 
 def features(words: W.Words) -> np.ndarray:
     """Hashes of each word and its beginnings, one row per kind; a shorter word repeats itself."""
-    return np.stack([W.span_hashes(words.data, words.start, np.minimum(words.start + k, words.end))
+    prefixes = W.Prefixes(words.data)
+    return np.stack([prefixes.hashes(words.start, np.minimum(words.start + k, words.end))
                      for k in (*BEGINNINGS, len(words.data) + 1)])
 
 
@@ -224,6 +225,29 @@ def _batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
 
 
+def judge_texts(texts: pa.Array, model: Model) -> tuple[list, np.ndarray, np.ndarray]:
+    """Toxic passages, evidence and score of each text."""
+    passages = []
+    for _, words, found in _each_chunk(texts):
+        scores = text_scores(words, found, model)
+        toxic = np.concatenate(([0], np.cumsum(scores > 0)))[words.first]
+        passages += [significant(scores[a:b], model.decay) if y > x else []
+                     for a, b, x, y in zip(words.first[:-1], words.first[1:], toxic[:-1], toxic[1:])]
+    evidence = np.array([sum(e for _, _, e in p) for p in passages], dtype=float)
+    return passages, evidence, 1 / (1 + np.exp(-(model.slope * np.log1p(evidence) + model.offset)))
+
+
+def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
+    """Keep the documents that score below ``threshold``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(judge_texts(batch["text"], shared.value)[2] < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """Judge every document.
 
@@ -235,16 +259,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64()), ("evidence", pa.float64())]))
 
     def judge(batches):
-        model = shared.value
         for batch in batches:
-            passages = []
-            for _, words, found in _each_chunk(batch["text"]):
-                scores = text_scores(words, found, model)
-                toxic = np.concatenate(([0], np.cumsum(scores > 0)))[words.first]
-                passages += [significant(scores[a:b], model.decay) if y > x else []
-                             for a, b, x, y in zip(words.first[:-1], words.first[1:], toxic[:-1], toxic[1:])]
-            evidence = np.array([sum(e for _, _, e in p) for p in passages], dtype=float)
-            chance = 1 / (1 + np.exp(-(model.slope * np.log1p(evidence) + model.offset)))
+            passages, evidence, chance = judge_texts(batch["text"], shared.value)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(chance), pa.array(evidence),
                  pa.array([[dict(begin=b, end=e, evidence=s) for b, e, s in p] for p in passages], kind)],

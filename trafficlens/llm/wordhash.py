@@ -58,13 +58,22 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+class Prefixes:
+    """Prefix sums of a polynomial over ``values``, from which the hash of any span follows."""
+
+    def __init__(self, values: np.ndarray, lane: int = 0):
+        power, self.inverse = _powers(max(12, int(len(values)).bit_length()), lane)
+        self.total = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * power[:len(values)], dtype=np.uint64, out=self.total[1:])
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        h = (self.total[end] - self.total[start]) * self.inverse[start]
+        return mix(h + (end - start).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+
+
 def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, lane: int = 0) -> np.ndarray:
     """Hash of ``values[start:end]`` for every pair of bounds."""
-    power, inverse = _powers(max(12, int(len(values)).bit_length()), lane)
-    total = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * power[:len(values)], dtype=np.uint64, out=total[1:])
-    h = (total[end] - total[start]) * inverse[start]
-    return mix(h + (end - start).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    return Prefixes(values, lane).hashes(start, end)
 
 
 def word_hashes(words: Words, lane: int = 0) -> np.ndarray:
@@ -99,13 +108,18 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         yield begin, len(sizes)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of each text of a string array; a null text has none. ``lower`` folds A-Z."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts and where each begins and the last ends; null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, dtype=np.uint8)[at[0]:at[-1]] if data and len(texts) else np.zeros(0, np.uint8)
-    at = at - at[0] if len(at) else np.zeros(1, np.int64)
+    return raw, at - at[0] if len(at) else np.zeros(1, np.int64)
+
+
+def split_words(texts: pa.Array, lower: bool = False) -> Words:
+    """Words of each text of a string array; a null text has none. ``lower`` folds A-Z."""
+    raw, at = text_bytes(texts)
     word = ~_SEPARATOR[raw]
     edge = np.zeros(len(raw) + 1, dtype=bool)
     edge[at] = True
