@@ -14,11 +14,18 @@ WINDOW_LINES = 3
 _LAST = (1 << 63) - 1
 
 
+def _once(value: Column, then) -> Column:
+    """``then(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def _windows(lines: Column, window: int) -> Column:
     """First and last line number of each window, with two hashes of its lines."""
-    solid = F.filter(F.transform(lines, lambda x, i: F.struct(F.btrim(x, F.lit(" \t\r\v\f")).alias("line"), i.alias("at"))),
-                     lambda x: x["line"] != "")
+    return _once(F.filter(F.transform(lines, lambda x, i: F.struct(F.btrim(x, F.lit(" \t\r\v\f")).alias("line"), i.alias("at"))),
+                          lambda x: x["line"] != ""), lambda solid: _runs(solid, window))
+
 
+def _runs(solid: Column, window: int) -> Column:
     def at(i):
         inside = [F.get(solid, i + k) for k in range(window)]
         texts = [x["line"] for x in inside]
@@ -51,20 +58,23 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES, id_column
                .groupBy("_id", "_text").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("_cut")))
     kept = docs.select(*columns, F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST)).alias("_id"),
                        F.xxhash64(text_column).alias("_text")).join(covered, ["_id", "_text"], "left")
-    lines, cut = F.split(text_column, "\n", -1), F.col("_cut")
+    text, cut = F.col(text_column), F.col("_cut")
 
     # windows are in order of both ends, so what stays is the stretch before each and after the last
-    def stretch(i):
-        begin = F.when(i == 0, 0).otherwise(F.get(cut, i - 1)["end"] + 1)
-        end = F.when(i == F.size(cut), F.size(lines)).otherwise(F.get(cut, i)["begin"])
-        return F.slice(lines, begin + 1, F.greatest(end - begin, F.lit(0)))
-
-    left = F.when(cut.isNull(), lines).otherwise(F.flatten(F.transform(F.sequence(F.lit(0), F.size(cut)), stretch)))
-    kept = kept.withColumn("_left", left)
-    n = F.when(F.col(text_column).isNotNull(), F.size(lines))
-    return kept.select(*[F.when(cut.isNull(), F.col(c)).otherwise(F.array_join("_left", "\n")).alias(c)
-                         if c == text_column else F.col(c) for c in columns],
-                       n.cast("long").alias("n_lines"), (n - F.size("_left")).cast("long").alias("n_removed"))
+    def uncovered(lines):
+        def stretch(i):
+            begin = F.when(i == 0, 0).otherwise(F.get(cut, i - 1)["end"] + 1)
+            end = F.when(i == F.size(cut), F.size(lines)).otherwise(F.get(cut, i)["begin"])
+            return F.slice(lines, begin + 1, F.greatest(end - begin, F.lit(0)))
+
+        left = F.flatten(F.transform(F.sequence(F.lit(0), F.size(cut)), stretch))
+        return _once(left, lambda x: F.struct(F.array_join(x, "\n").alias("text"), F.size(x).alias("n")))
+
+    breaks = lambda t: F.char_length(t) - F.char_length(F.replace(t, F.lit("\n"), F.lit(""))) + 1
+    kept = kept.withColumn("_left", F.when(cut.isNotNull(), _once(F.split(text, "\n", -1), uncovered)))
+    n = breaks(text)
+    return kept.select(*[F.coalesce("_left.text", text).alias(c) if c == text_column else F.col(c) for c in columns],
+                       n.cast("long").alias("n_lines"), (n - F.coalesce("_left.n", n)).cast("long").alias("n_removed"))
 
 
 def line_report(spark, root: str) -> DataFrame:
