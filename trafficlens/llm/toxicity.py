@@ -48,17 +48,16 @@ class Model(NamedTuple):
     offset: float
 
 
-def features(words: W.Words) -> np.ndarray:
-    """Hashes of each word and its beginnings, one row per kind; a shorter word repeats itself."""
-    prefixes = W.Prefixes(words.data)
-    return np.stack([prefixes.hashes(words.start, np.minimum(words.start + k, words.end))
-                     for k in (*BEGINNINGS, len(words.data) + 1)])
-
-
 def _each_chunk(texts: pa.Array):
+    """Words of each chunk, the number of its first text, the features of its distinct words (one
+    row per kind; a short word repeats itself) and the distinct word at every place."""
     for begin, end in W.chunks(texts):
         words = W.split_words(texts.slice(begin, end - begin), lower=True)
-        yield begin, words, features(words)
+        prefixes = W.Prefixes(words.data)
+        whole, first, which = np.unique(prefixes.hashes(words.start, words.end), return_index=True, return_inverse=True)
+        start, stop = words.start[first], words.end[first]
+        found = np.stack([*(prefixes.hashes(start, np.minimum(start + k, stop)) for k in BEGINNINGS), whole])
+        yield begin, words, found, which
 
 
 def _find(wanted: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -83,13 +82,13 @@ def word_scores(found: np.ndarray, model: Model) -> np.ndarray:
     return np.log(belief / (1 - belief)) - np.log(model.share / (1 - model.share)) - DRIFT
 
 
-def text_scores(words: W.Words, found: np.ndarray, model: Model) -> np.ndarray:
-    """Word scores in which each word counts once per text, so mere repetition is no evidence."""
-    scores = word_scores(found, model)
-    high = np.flatnonzero(scores > -DRIFT)
+def text_scores(words: W.Words, found: np.ndarray, which: np.ndarray, model: Model) -> np.ndarray:
+    """Word scores in which a toxic word counts once per text, so mere repetition is no evidence."""
+    scores = word_scores(found, model)[which]
+    high = np.flatnonzero(scores > 0)
     text = np.searchsorted(words.first, high, side="right")
-    order = np.lexsort((high, found[-1][high], text))
-    again = (np.diff(text[order]) == 0) & (np.diff(found[-1][high][order].view(np.int64)) == 0)
+    order = np.lexsort((high, which[high], text))
+    again = (np.diff(text[order]) == 0) & (np.diff(which[high][order]) == 0)
     scores[high[order][1:][again]] = -DRIFT
     return scores
 
@@ -166,11 +165,11 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Model:
     def count_labelled(batches):
         for batch in batches:
             toxic = batch["toxic"].to_numpy() == 1
-            for begin, words, found in _each_chunk(batch["text"]):
+            for begin, words, found, which in _each_chunk(batch["text"]):
                 mine = np.repeat(toxic[begin:begin + len(words.first) - 1], np.diff(words.first))
                 text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
                 for label in (True, False):
-                    keys, n = document_counts(found[:, mine == label].T.ravel(), np.repeat(text[mine == label], len(found)))
+                    keys, n = document_counts(found[:, which[mine == label]].T.ravel(), np.repeat(text[mine == label], len(found)))
                     yield _batch(feature=keys.view(np.int64), toxic=n * label, clean=n * (not label))
 
     counts = (texts.mapInArrow(count_labelled, "feature long, toxic long, clean long").groupBy("feature")
@@ -182,8 +181,11 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Model:
     def count_corpus(batches):
         total = np.zeros(len(shared.value) + 1, dtype=np.int64)
         for batch in batches:
-            for _, _, found in _each_chunk(batch["text"]):
-                total += np.bincount(_find(_distinct_rows(found), shared.value), minlength=len(total))
+            for _, _, found, which in _each_chunk(batch["text"]):
+                # a word shorter than its beginnings counts once
+                times = np.broadcast_to(np.bincount(which, minlength=found.shape[1]), found.shape).copy()
+                times[1:][found[1:] == found[:-1]] = 0
+                total += np.bincount(_find(found, shared.value).ravel(), times.ravel(), len(total)).astype(np.int64)
         at = np.flatnonzero(total)
         yield _batch(at=at, n=total[at])
 
@@ -199,9 +201,9 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Model:
     def clean_scores(batches):
         for batch in batches:
             clean = batch["toxic"].to_numpy() == 0
-            for begin, words, found in _each_chunk(batch["text"]):
+            for begin, words, found, which in _each_chunk(batch["text"]):
                 mine = np.repeat(clean[begin:begin + len(words.first) - 1], np.diff(words.first))
-                values, n = np.unique(np.round(text_scores(words, found, model)[mine], 2), return_counts=True)
+                values, n = np.unique(np.round(text_scores(words, found, which, model)[mine], 2), return_counts=True)
                 yield _batch(score=values, n=n)
 
     clean = texts.mapInArrow(clean_scores, "score double, n long").groupBy("score").agg(F.sum("n").alias("n")).toPandas()
@@ -214,13 +216,6 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Model:
     return model
 
 
-def _distinct_rows(found: np.ndarray) -> np.ndarray:
-    """All features, each once per word."""
-    keep = np.ones(found.shape, dtype=bool)
-    keep[1:] = found[1:] != found[:-1]
-    return found[keep]
-
-
 def _batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
 
@@ -228,8 +223,8 @@ def _batch(**columns) -> pa.RecordBatch:
 def judge_texts(texts: pa.Array, model: Model) -> tuple[list, np.ndarray, np.ndarray]:
     """Toxic passages, evidence and score of each text."""
     passages = []
-    for _, words, found in _each_chunk(texts):
-        scores = text_scores(words, found, model)
+    for _, words, found, which in _each_chunk(texts):
+        scores = text_scores(words, found, which, model)
         toxic = np.concatenate(([0], np.cumsum(scores > 0)))[words.first]
         passages += [significant(scores[a:b], model.decay) if y > x else []
                      for a, b, x, y in zip(words.first[:-1], words.first[1:], toxic[:-1], toxic[1:])]
