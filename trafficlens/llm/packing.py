@@ -32,13 +32,13 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lo
 
 @lru_cache(maxsize=2)
 def encoder(folder: str):
-    """A function from a text to its token ids, as little-endian 32-bit numbers."""
+    """A function from a text to its token ids."""
     import tiktoken
 
     with open(os.path.join(folder, RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
-    return lambda text: np.array(encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
 
 class Packer:
@@ -124,7 +124,7 @@ def pack_documents(docs: DataFrame, length: int = LENGTH, tokenizer_dir: str | N
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def pack(batches):
-        encode, tail = encoder(folder), np.array([end], dtype="<u4").tobytes()
+        encode, tail = encoder(folder), np.array([end])
         packer = Packer(length, TaskContext.get().partitionId() << 33)
 
         def closed():
@@ -136,7 +136,7 @@ def pack_documents(docs: DataFrame, length: int = LENGTH, tokenizer_dir: str | N
 
         for batch in batches:
             for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
-                packer.add(doc, np.frombuffer(encode(text.as_py() or "") + tail, dtype="<u4"))
+                packer.add(doc, np.append(encode(text.as_py() or ""), tail).astype("<u4"))
             yield closed()
         packer.finish()
         yield closed()
