@@ -70,3 +70,12 @@ def test_lookup_and_attach_defaults(spark):
     assert [p.name for p in up["poi_12.9900_77.5000"].pois] == ["A", "B", "C", "D"]
     assert "road_12.9100_77.5000" not in up
     assert up["poi_12.9100_77.5000"].source == "cache"
+
+
+def test_only_strict_json_of_the_right_shape_is_valid(spark):
+    from trafficlens.sources.cache import skipped_rows
+    good = [("road_1_1", '{"highway":"a"}'), ("road_1_2", " {} "), ("poi_1_1", "[]"), ("poi_1_2", '[{"type":"x"}]')]
+    bad = [("road_1_1", '{"highway":"a"} trailing'), ("road_1_2", "{'highway':'a'}"), ("road_1_3", None),
+           ("road_1_4", "[]"), ("poi_1_1", '["{\\"type\\":\\"x\\"}"]'), ("poi_1_2", "[1]"), ("poi_1_3", "{}")]
+    assert skipped_rows(spark.createDataFrame(good, "key string, payload string")).first()[0] == 0
+    assert skipped_rows(spark.createDataFrame(bad, "key string, payload string")).first()[0] == len(bad)

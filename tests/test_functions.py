@@ -148,3 +148,9 @@ def test_display_strings_keep_nulls(spark):
     df = spark.createDataFrame([(None,), (1234.56,)], "x double")
     rows = df.select(text.one_decimal("x").alias("a"), text.grouped("x", 1).alias("b")).collect()
     assert (rows[0].a, rows[0].b) == (None, None) and (rows[1].a, rows[1].b) == ("1234.6", "1,234.6")
+
+
+def test_grid_cell_of_unusable_coordinates_is_null(spark):
+    df = spark.createDataFrame([(12.97,), (float("nan"),), (1e300,), (None,)], "c double")
+    cells = [r[0] for r in df.select(tickets.grid_cell("c")).collect()]
+    assert cells[0] is not None and cells[1:] == [None] * 3

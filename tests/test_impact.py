@@ -119,7 +119,7 @@ def test_network_kpis_by_group(spark):
     assert got == {"primary": (2, 30, 9.0, 3.0), "service": (1, 5, 1.0, 0.5)}
 
 
-def test_hourly_trends_same_either_way(spark):
+def test_hourly_trends_by_hand(spark):
     from trafficlens.plans.trends import hourly_trends
     rows = [(10, 10, "2024-01-01T08:10:00"), (10, 10, "2024-01-01 08:50:00.5+05:30"), (10, 11, "2024-01-01T09:00:00"),
             (10, 11, "bad"), (50, 50, "2024-01-02T00:00:00"), (10, 10, "2024-02-30 08:00:00")]
@@ -127,6 +127,4 @@ def test_hourly_trends_same_either_way(spark):
     labels = spark.createDataFrame([(10, 10, 0), (10, 11, 0), (50, 50, 1)], "lat_cell long, lon_cell long, cluster_id long")
     top = spark.createDataFrame([(0, 1.0, 2.0), (1, 3.0, 4.0)], "cluster_id long, center_lat double, center_lon double")
     a = sorted(tuple(r) for r in hourly_trends(parking, labels, top).collect())
-    b = sorted(tuple(r) for r in hourly_trends(parking, labels, top, broadcast_limit=0).collect())
-    assert a == b
     assert [(r[0], r[4], r[5]) for r in a] == [(0, 8, 2), (0, 9, 1), (1, 0, 1)]

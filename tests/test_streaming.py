@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.tickets import written_time
 from trafficlens.plans import feed as FD
+from trafficlens.plans import jobs
 from trafficlens.streaming import feed as S
 
 
@@ -59,3 +60,15 @@ def test_counts_do_not_depend_on_batching(spark, data_dir):
     timed = spark.read.parquet(f"{data_dir}/odd/violations.parquet").where(
         written_time("created_datetime").isNotNull()).count()
     assert total == timed
+
+
+def test_jobs_read_a_folder_of_files_and_what_is_added_to_it(spark, data_dir, tmp_path):
+    feed = spark.read.parquet(f"{data_dir}/sf0.001/violations.parquet")
+    whole = {job: job(spark, f"{data_dir}/sf0.001").count() for job in
+             (S.stream_ingest_violations, S.stream_hourly_cell_counts, S.stream_station_daily_counts)}
+    early = F.xxhash64("id") % 2 == 0
+    feed.where(early).repartition(3).write.parquet(f"{tmp_path}/violations.parquet")
+    assert 0 < S.stream_ingest_violations(spark, str(tmp_path)).count() < whole[S.stream_ingest_violations]
+    feed.where(~F.coalesce(early, F.lit(False))).repartition(2).write.mode("append").parquet(f"{tmp_path}/violations.parquet")
+    assert {job: job(spark, str(tmp_path)).count() for job in whole} == whole
+    assert jobs.dedupe_violations(spark, str(tmp_path)).count() == whole[S.stream_ingest_violations]

@@ -64,8 +64,9 @@ def box_predicate(lat: str = "latitude", lon: str = "longitude",
 
 
 def grid_cell(coord: str | Column, scale: int = config.CELL_SCALE) -> Column:
-    """Cell index: the double product coord × scale rounded half to even."""
-    return F.rint(_col(coord) * F.lit(float(scale))).cast("long")
+    """Cell index: the double product coord × scale rounded half to even; null when that is no
+    whole number of 64 bits, as for NaN."""
+    return F.rint(_col(coord) * F.lit(float(scale))).try_cast("long")
 
 
 def written_time(created: str | Column = "created_datetime") -> Column:

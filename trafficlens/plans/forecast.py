@@ -17,6 +17,9 @@ from trafficlens import config
 
 _HASH_MIN = -(1 << 63)
 
+# Partitions of the bounded training and scoring tables, whatever the cluster.
+PARTITIONS = 16
+
 
 def holdout_threshold(fraction: float = config.HOLDOUT_FRACTION) -> int:
     """Hashes below this value (the lowest ``fraction`` of the 64-bit range) are held out."""
@@ -48,18 +51,16 @@ def training_rows(hourly: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Spread rows over at least the cluster's default parallelism. Tables that come from
-    one small file, or a few hotspots exploded to many slots, would otherwise be trained or
-    scored in one task."""
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        return rows.repartition(parallelism)
-    return rows
+    """Spread rows to be scored: tables that come from one small file, or a few hotspots
+    exploded to many slots, would otherwise be scored in one task."""
+    return rows.repartition(PARTITIONS)
 
 
 def fit(rows: DataFrame, depth: int, trees: int = config.FOREST_TREES) -> PipelineModel:
-    """Fit a forest on rows spread over the cluster."""
-    return forest(depth, trees).fit(spread(rows))
+    """Fit a forest. It draws its samples per partition, so rows are dealt and sorted the same
+    way on every cluster, which makes the forest the same too."""
+    keys = ["cluster_id", "date", "hour"]
+    return forest(depth, trees).fit(rows.repartition(PARTITIONS, *keys).sortWithinPartitions(*keys))
 
 
 def holdout_metrics(scored: DataFrame, train_mean) -> DataFrame:

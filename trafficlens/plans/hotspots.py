@@ -37,4 +37,5 @@ def write_hotspots(hotspots: DataFrame, path: str) -> None:
     """Write the hotspot table as one CSV file with a header row, in TDI order."""
     (hotspots.select(*HOTSPOT_COLUMNS).repartition(1)
      .sortWithinPartitions(F.desc("tdi"), F.asc("cluster_id"))
-     .write.mode("errorifexists").option("header", True).option("escape", '"').csv(path))
+     .write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

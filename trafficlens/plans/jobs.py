@@ -25,19 +25,19 @@ from trafficlens.plans import pipeline as P
 from trafficlens.plans import reports as RP
 from trafficlens.plans import trends as TR
 from trafficlens.plans.hotspots import HOTSPOT_COLUMNS, write_hotspots
-from trafficlens.session import materialize, memo, run_root
+from trafficlens.session import inputs_state, materialize, memo, run_root
 from trafficlens.sources import files, tables
 from trafficlens.sources.cache import skipped_rows
 
 
 def output_root(spark: SparkSession, root: str) -> str:
-    """Folder for the tables and models that jobs publish for one input folder."""
+    """Folder for the tables and models that jobs publish for one state of an input folder."""
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
-    return f"{run_root(spark)}/out-{tag}"
+    return f"{run_root(spark)}/out-{tag}-{inputs_state(spark, root)}"
 
 
 def _once(spark, root, what, build):
-    return memo(spark, f"{what}@{root.rstrip('/')}", build)
+    return memo(spark, f"{what}@{root.rstrip('/')}@{inputs_state(spark, root)}", build)
 
 
 # ---- feed -----------------------------------------------------------------------------

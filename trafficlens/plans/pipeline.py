@@ -14,13 +14,13 @@ from trafficlens.operators import spatial
 from trafficlens.plans import clusters as C
 from trafficlens.plans import context as X
 from trafficlens.plans import hotspots as H
-from trafficlens.session import materialize, memo
+from trafficlens.session import inputs_state, materialize, memo
 from trafficlens.sources import tables
 from trafficlens.sources.cache import load_context_cache
 
 
-def _key(root: str, what: str) -> str:
-    return f"{what}@{root.rstrip('/')}"
+def _key(spark: SparkSession, root: str, what: str) -> str:
+    return f"{what}@{root.rstrip('/')}@{inputs_state(spark, root)}"
 
 
 def violations(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +36,7 @@ def labelled_cells(spark: SparkSession, root: str) -> DataFrame:
     def build():
         cells = materialize(C.cell_aggregates(parking(spark, root)), "cells")
         return materialize(C.label_cells(cells), "labelled-cells")
-    return memo(spark, _key(root, "labelled_cells"), build)
+    return memo(spark, _key(spark, root, "labelled_cells"), build)
 
 
 def cluster_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +45,7 @@ def cluster_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def top_hotspots(spark: SparkSession, root: str) -> DataFrame:
     """The hotspots by volume (at most ``TOP_HOTSPOTS`` rows)."""
-    return memo(spark, _key(root, "top_hotspots"),
+    return memo(spark, _key(spark, root, "top_hotspots"),
                 lambda: materialize(C.top_by_volume(cluster_summary(spark, root)), "top-hotspots"))
 
 
@@ -54,7 +54,7 @@ def cache_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cache_entries(spark: SparkSession, root: str) -> DataFrame:
-    return memo(spark, _key(root, "cache_entries"),
+    return memo(spark, _key(spark, root, "cache_entries"),
                 lambda: materialize(load_context_cache(cache_rows(spark, root)), "cache-entries"))
 
 
@@ -63,12 +63,12 @@ def centres(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roads_near(spark: SparkSession, root: str) -> DataFrame:
-    return memo(spark, _key(root, "roads_near"), lambda: materialize(
+    return memo(spark, _key(spark, root, "roads_near"), lambda: materialize(
         spatial.roads_within(centres(spark, root), tables.read_road_segments(spark, root)), "roads-near"))
 
 
 def pois_near(spark: SparkSession, root: str) -> DataFrame:
-    return memo(spark, _key(root, "pois_near"), lambda: materialize(
+    return memo(spark, _key(spark, root, "pois_near"), lambda: materialize(
         spatial.pois_within(centres(spark, root), tables.read_pois(spark, root)), "pois-near"))
 
 
@@ -89,7 +89,7 @@ def scored_hotspots(spark: SparkSession, root: str) -> DataFrame:
         ctx = materialize(context(spark, root), "context")
         scored = H.score_hotspots(top_hotspots(spark, root), ctx, X.road_factors(ctx), X.poi_multiplier(ctx))
         return materialize(scored, "scored-hotspots")
-    return memo(spark, _key(root, "scored_hotspots"), build)
+    return memo(spark, _key(spark, root, "scored_hotspots"), build)
 
 
 def hotspots(spark: SparkSession, root: str) -> DataFrame:

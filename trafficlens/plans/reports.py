@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
 from trafficlens.operators import spatial
 
@@ -83,66 +83,17 @@ def survey_pairs(surveys: DataFrame) -> DataFrame:
     return surveys.where(ok)
 
 
-def _t_pvalue(t: float, df: float) -> float:
-    """Two-sided p-value of Student's t via the regularised incomplete beta function."""
-    import math
-    if t is None or df is None or df <= 0 or math.isnan(t):
-        return float("nan")
-    x = df / (df + t * t)
-    a, b = df / 2.0, 0.5
-
-    def cf(a, b, x):
-        tiny, eps = 1e-300, 1e-15
-        qab, qap, qam = a + b, a + 1.0, a - 1.0
-        c, d = 1.0, 1.0 - qab * x / qap
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        h = d
-        for m in range(1, 500):
-            m2 = 2 * m
-            aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-            d = 1.0 + aa * d
-            d = 1.0 / (d if abs(d) > tiny else tiny)
-            c = 1.0 + aa / c
-            c = c if abs(c) > tiny else tiny
-            h *= d * c
-            aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-            d = 1.0 + aa * d
-            d = 1.0 / (d if abs(d) > tiny else tiny)
-            c = 1.0 + aa / c
-            c = c if abs(c) > tiny else tiny
-            de = d * c
-            h *= de
-            if abs(de - 1.0) < eps:
-                break
-        return h
-
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log(1.0 - x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * cf(a, b, x) / a
-    return 1.0 - front * cf(b, a, 1.0 - x) / b
-
-
-def _t_pvalues(t, dof):
-    import pandas as pd
-    return pd.Series([None if (pd.isna(tt) or pd.isna(dd)) else _t_pvalue(float(tt), float(dd))
-                      for tt, dd in zip(t, dof)], dtype="float64")
-
-
-def t_test_pvalue(t, dof):
-    """Two-sided p-value of a t statistic, as an Arrow-batched pandas UDF."""
-    return pandas_udf(_t_pvalues, DoubleType())(t, dof)
+def slope_pvalue(pairs: DataFrame) -> float:
+    """P-value of the slope of speed drop on TDI."""
+    rows = VectorAssembler(inputCols=["tdi"], outputCol="features").transform(
+        pairs.select(F.col("tdi").cast("double"), F.col("speed_drop").cast("double")))
+    return LinearRegression(labelCol="speed_drop", solver="normal").fit(rows).summary.pValues[0]
 
 
 def validate_index(surveys: DataFrame) -> DataFrame:
     """Least-squares line of speed drop on TDI, R², Pearson r and the slope's p-value.
 
-    The sums are one distributed aggregation; the p-value is computed from the one-row
-    result. With fewer than 3 pairs or a constant index the statistics are null.
+    The sums are one distributed aggregation. With fewer than 3 pairs or a constant index the statistics are null.
     """
     pairs = survey_pairs(surveys)
     agg = pairs.agg(F.count(F.lit(1)).cast("long").alias("n"),
@@ -152,12 +103,10 @@ def validate_index(surveys: DataFrame) -> DataFrame:
                     F.corr("tdi", "speed_drop").alias("pearson_r"),
                     F.var_pop("tdi").alias("var_x"))
     usable = (F.col("n") >= 3) & F.col("var_x").isNotNull() & (F.col("var_x") > 0)
-    r = F.col("pearson_r")
-    dof = (F.col("n") - 2).cast("double")
-    t = F.when(F.abs(r) < 1.0, r * F.sqrt(dof / (F.lit(1.0) - r * r)))
-    p = F.when(F.abs(r) >= 1.0, F.lit(0.0)).otherwise(t_test_pvalue(t, dof))
-    return agg.select("n", *[F.when(usable, F.col(c)).alias(c) for c in ("slope", "intercept", "r2", "pearson_r")],
-                      F.when(usable & r.isNotNull(), p).alias("p_value"))
+    line = agg.select("n", *[F.when(usable, F.col(c)).alias(c) for c in ("slope", "intercept", "r2", "pearson_r")])
+    r = line.first()["pearson_r"]
+    p = None if r is None else 0.0 if abs(r) >= 1.0 else slope_pvalue(pairs)
+    return line.withColumn("p_value", F.lit(p).cast("double"))
 
 
 TDI_BANDS = (0.0, 2000.0, 5000.0, 10000.0, 20000.0)

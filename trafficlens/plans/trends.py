@@ -21,29 +21,16 @@ def hotspot_cells(labels: DataFrame, top: DataFrame) -> DataFrame:
             .join(F.broadcast(top.select("cluster_id", "center_lat", "center_lon")), "cluster_id"))
 
 
-# Hotspot cell tables up to this many rows are broadcast to the ticket scan.
-BROADCAST_CELL_LIMIT = 2_000_000
-
-
-def hourly_trends(parking: DataFrame, labels: DataFrame, top: DataFrame,
-                  broadcast_limit: int = BROADCAST_CELL_LIMIT) -> DataFrame:
+def hourly_trends(parking: DataFrame, labels: DataFrame, top: DataFrame) -> DataFrame:
     """One row per hotspot, date and hour with tickets; no zero rows.
 
-    When the hotspots' cells fit the broadcast limit (counted first), tickets are joined to
-    them map-side and aggregated straight to hotspot and hour, so each task keeps at most
-    one partial row per hotspot-hour. Beyond the limit tickets are first aggregated per
-    cell and hour and the much smaller result is shuffle-joined to the cells.
+    Tickets are first counted per cell and hour, so the join with the hotspots' cells handles
+    the much smaller counts and a crowded cell costs one row per hour.
     """
     timed = parking.withColumn("t", T.written_time("created_datetime")).where(F.col("t").isNotNull())
-    cells = hotspot_cells(labels, top)
-    if cells.count() <= broadcast_limit:
-        joined = (timed.join(F.broadcast(cells), ["lat_cell", "lon_cell"])
-                  .select("cluster_id", "center_lat", "center_lon", F.to_date("t").alias("date"),
-                          F.hour("t").alias("hour"), F.lit(1).alias("n")))
-    else:
-        per_cell = timed.groupBy("lat_cell", "lon_cell", F.to_date("t").alias("date"),
-                                 F.hour("t").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
-        joined = per_cell.join(cells, ["lat_cell", "lon_cell"])
+    per_cell = timed.groupBy("lat_cell", "lon_cell", F.to_date("t").alias("date"),
+                             F.hour("t").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    joined = per_cell.join(hotspot_cells(labels, top), ["lat_cell", "lon_cell"])
     agg = joined.groupBy("cluster_id", "date", "hour", "center_lat", "center_lon") \
         .agg(F.sum("n").cast("long").alias("violation_count"))
     return agg.select("cluster_id", "date", F.month("date").cast("int").alias("month"),
@@ -105,23 +92,15 @@ def hourly_quantiles(hourly: DataFrame, accuracy: int = 10000) -> DataFrame:
     return agg.select("cluster_id", "rows", *[F.col("q")[i].cast("long").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def distinct_vehicles(parking: DataFrame, labels: DataFrame, top: DataFrame, lg_k: int = 14,
-                      broadcast_limit: int = BROADCAST_CELL_LIMIT) -> DataFrame:
+def distinct_vehicles(parking: DataFrame, labels: DataFrame, top: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct vehicle tokens per hotspot from mergeable HLL sketches.
 
-    With a hotspot cell table inside the broadcast limit, tickets are tagged with their
-    hotspot map-side and sketched per hotspot, one partial sketch per hotspot and task.
-    Beyond it each cell's tokens are sketched first and the cell sketches are unioned per
-    hotspot. A ticket row is never shuffled either way.
+    Each cell's tokens are sketched first and the cell sketches are unioned per hotspot, so a
+    ticket row is never shuffled.
     """
-    cells = hotspot_cells(labels, top)
-    if cells.count() <= broadcast_limit:
-        est = (parking.join(F.broadcast(cells), ["lat_cell", "lon_cell"]).groupBy("cluster_id")
-               .agg(F.hll_sketch_estimate(F.hll_sketch_agg("vehicle_token", lg_k)).alias("distinct_vehicles")))
-    else:
-        per_cell = parking.groupBy("lat_cell", "lon_cell").agg(F.hll_sketch_agg("vehicle_token", lg_k).alias("s"))
-        joined = per_cell.join(cells, ["lat_cell", "lon_cell"])
-        est = joined.groupBy("cluster_id").agg(F.hll_sketch_estimate(F.hll_union_agg("s")).alias("distinct_vehicles"))
+    per_cell = parking.groupBy("lat_cell", "lon_cell").agg(F.hll_sketch_agg("vehicle_token", lg_k).alias("s"))
+    joined = per_cell.join(hotspot_cells(labels, top), ["lat_cell", "lon_cell"])
+    est = joined.groupBy("cluster_id").agg(F.hll_sketch_estimate(F.hll_union_agg("s")).alias("distinct_vehicles"))
     return (top.select("cluster_id").join(est, "cluster_id", "left")
             .select("cluster_id", F.coalesce("distinct_vehicles", F.lit(0)).cast("long").alias("distinct_vehicles")))
 
@@ -166,26 +145,16 @@ def cluster_sensitivity(cells: DataFrame, grid=SENSITIVITY_GRID) -> DataFrame:
 def hotspot_junctions(parking: DataFrame, labels: DataFrame, top: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` named junctions with most parking tickets at each hotspot, with their share.
 
-    Tickets are tagged with their hotspot by a broadcast of the hotspot cells when that table
-    is inside the broadcast limit, else counted per cell and junction first; either way a hot
-    junction costs one partial row per task. The top ``k`` per hotspot come from a ranked
+    Tickets are counted per cell and junction before the join with the hotspots' cells, so a
+    hot junction costs one partial row per task. The top ``k`` per hotspot come from a ranked
     window that Spark plans as a per-group limit.
     """
-    cells = hotspot_cells(labels, top)
-    if cells.count() <= BROADCAST_CELL_LIMIT:
-        tagged = parking.join(F.broadcast(cells), ["lat_cell", "lon_cell"]) \
-            .withColumn("junction", strip_ws(F.col("junction_name")))
-        per_hot = (tagged.where(F.col("junction").isNotNull() & (F.col("junction") != ""))
-                   .groupBy("cluster_id", "junction").agg(F.count(F.lit(1)).alias("tickets")))
-        totals = tagged.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("total"))
-    else:
-        named = parking.withColumn("junction", strip_ws(F.col("junction_name"))) \
-            .where(F.col("junction").isNotNull() & (F.col("junction") != ""))
-        per_cell = named.groupBy("lat_cell", "lon_cell", "junction").agg(F.count(F.lit(1)).alias("n"))
-        all_cell = parking.groupBy("lat_cell", "lon_cell").agg(F.count(F.lit(1)).alias("n"))
-        per_hot = (per_cell.join(cells, ["lat_cell", "lon_cell"]).groupBy("cluster_id", "junction")
-                   .agg(F.sum("n").alias("tickets")))
-        totals = all_cell.join(cells, ["lat_cell", "lon_cell"]).groupBy("cluster_id").agg(F.sum("n").alias("total"))
+    per_cell = (parking.groupBy("lat_cell", "lon_cell", strip_ws(F.col("junction_name")).alias("junction"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    tagged = per_cell.join(hotspot_cells(labels, top), ["lat_cell", "lon_cell"])
+    per_hot = (tagged.where(F.col("junction").isNotNull() & (F.col("junction") != ""))
+               .groupBy("cluster_id", "junction").agg(F.sum("n").alias("tickets")))
+    totals = tagged.groupBy("cluster_id").agg(F.sum("n").alias("total"))
     w = Window.partitionBy("cluster_id").orderBy(F.desc("tickets"), F.asc("junction"))
     ranked = per_hot.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return (ranked.join(totals, "cluster_id")

@@ -9,6 +9,7 @@ recomputing the whole upstream plan.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import threading
 import uuid
@@ -56,6 +57,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="trafficlens-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -107,6 +110,16 @@ def remove_work(spark: SparkSession, path: str) -> None:
         pass
 
 
+def inputs_state(spark: SparkSession, root: str) -> str:
+    """A short text that changes when the tables in the folder ``root`` change: their sizes,
+    file counts and times of change."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    total = fs.getContentSummary(path)
+    state = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path))
+    return hashlib.sha1(repr((total.getLength(), total.getFileCount(), state)).encode()).hexdigest()[:10]
+
+
 def memo(spark: SparkSession, key: str, build: Callable[[], object]) -> object:
     """Build a shared intermediate once per application and key, then reuse it."""
     full = (_app_id(spark), key)

@@ -19,14 +19,19 @@ POI_ARRAY = "array<struct<type:string,name:string>>"
 ENTRY_COLUMNS = ["key", "kind", "highway", "name", "lanes", "maxspeed", "pois", "cached_at"]
 
 
+def _is_object(value: F.Column) -> F.Column:
+    return F.schema_of_variant(value).startswith("OBJECT")
+
+
 def _with_validity(rows: DataFrame) -> DataFrame:
     key, payload = F.col("key"), F.col("payload")
     kind = (F.when(key.startswith(ROAD_PREFIX), F.lit("road"))
             .when(key.startswith(POI_PREFIX), F.lit("poi")))
-    is_object = F.json_object_keys(payload).isNotNull()
-    elements = F.from_json(payload, "array<string>")
-    is_object_array = (F.json_array_length(payload).isNotNull()
-                       & F.forall(elements, lambda x: F.json_object_keys(x).isNotNull()))
+    # inside brackets, text after the value makes the whole invalid instead of being ignored
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
+    value = F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    is_object = _is_object(value)
+    is_object_array = F.forall(F.try_variant_get(value, "$", "array<variant>"), _is_object)
     valid = F.coalesce((kind == "road") & is_object, F.lit(False)) | \
         F.coalesce((kind == "poi") & is_object_array, F.lit(False))
     return rows.withColumn("kind", kind).withColumn("valid", valid)

@@ -45,7 +45,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, what: str
     """Read a CSV table with a header and a declared schema; a missing table is an error."""
     if not _exists(spark, path):
         raise MissingTableError(f"{what} table not found at {path}; run the job that writes it first")
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    return (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_hotspots(spark: SparkSession, path: str) -> DataFrame:
@@ -57,4 +58,5 @@ def read_hourly(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

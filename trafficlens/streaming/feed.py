@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from trafficlens.functions import tickets as T
 from trafficlens.functions.roads import strip_ws
 from trafficlens.plans import feed as FD
-from trafficlens.session import memo, run_root
+from trafficlens.session import inputs_state, memo, run_root
 from trafficlens.sources.tables import VIOLATIONS_SCHEMA
 
 
@@ -156,22 +156,27 @@ def _folders(spark: SparkSession, root: str, name: str) -> dict[str, str]:
     return {"table": f"{base}/table", "side": f"{base}/side", "checkpoint": f"{base}/checkpoint"}
 
 
+def _feed(root: str) -> str:
+    """The ticket table as a pattern: unlike a plain path it may be one file or a folder of files."""
+    return f"{root.rstrip('/')}/violations.parque[t]"
+
+
 def stream_ingest_violations(spark: SparkSession, root: str) -> DataFrame:
     f = _folders(spark, root, "current")
-    memo(spark, f"stream_current@{root}", lambda: run_current_records(
-        spark, root, f["table"], f["side"], f["checkpoint"], file_pattern="violations.parquet") or True)
+    memo(spark, f"stream_current@{root}@{inputs_state(spark, root)}", lambda: run_current_records(
+        spark, _feed(root), f["table"], f["side"], f["checkpoint"]) or True)
     return read_current_records(spark, f["table"])
 
 
 def stream_hourly_cell_counts(spark: SparkSession, root: str) -> DataFrame:
     f = _folders(spark, root, "cells")
-    memo(spark, f"stream_cells@{root}", lambda: run_hourly_cell_counts(
-        spark, root, f["table"], f["side"], f["checkpoint"], file_pattern="violations.parquet") or True)
+    memo(spark, f"stream_cells@{root}@{inputs_state(spark, root)}", lambda: run_hourly_cell_counts(
+        spark, _feed(root), f["table"], f["side"], f["checkpoint"]) or True)
     return read_hourly_cell_counts(spark, f["table"])
 
 
 def stream_station_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     f = _folders(spark, root, "stations")
-    memo(spark, f"stream_stations@{root}", lambda: run_station_daily_counts(
-        spark, root, f["table"], f["side"], f["checkpoint"], file_pattern="violations.parquet") or True)
+    memo(spark, f"stream_stations@{root}@{inputs_state(spark, root)}", lambda: run_station_daily_counts(
+        spark, _feed(root), f["table"], f["side"], f["checkpoint"]) or True)
     return read_station_daily_counts(spark, f["table"])
