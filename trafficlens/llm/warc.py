@@ -48,7 +48,7 @@ def write_archive(pages: DataFrame, archive: str, least_bytes: int = 0) -> None:
     # one copy of each payload, chosen before any bytes move
     first = rows.groupBy("digest").agg(F.min(F.xxhash64("page_id", "url")).alias("at"))
     (rows.withColumn("at", F.xxhash64("page_id", "url")).join(first, ["digest", "at"])
-     .groupBy("digest").agg(F.first("payload").alias("payload")).write.parquet(f"{archive}/payloads"))
+     .groupBy("digest", "at").agg(F.first("payload").alias("payload")).drop("at").write.parquet(f"{archive}/payloads"))
     heads = rows.select("page_id", "url", "digest", F.octet_length("payload").alias("bytes"), base32_sha1(F.col("payload")).alias("sha1"))
     last = heads.groupBy("digest").agg(F.max("page_id").alias("last"))
     revisit = (F.col("bytes") >= least_bytes) & (F.coalesce("page_id", F.lit(-(1 << 63))) < F.col("last"))
