@@ -24,6 +24,8 @@ S = 8
 ANCHORS = 64
 
 _ANCHOR = np.dtype([("hash", "<u4"), ("place", "<u2")])
+#: Text worked on at once; each of its bytes takes about a hundred in between.
+CHUNK_BYTES = 1 << 19
 
 
 def syncmers(data: np.ndarray, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +46,7 @@ def syncmers(data: np.ndarray, k: int = K, s: int = S) -> tuple[np.ndarray, np.n
 
 def _encode(texts: pa.Array, anchors: int) -> list[str]:
     out = []
-    for begin, end in W.chunks(texts):
+    for begin, end in W.chunks(texts, CHUNK_BYTES):
         data, first = W.text_bytes(texts.slice(begin, end - begin))
         at, h = syncmers(data)
         text = np.searchsorted(first, at, side="right") - 1
@@ -96,10 +98,19 @@ def fingerprint(text: Column, anchors: int = ANCHORS) -> Column:
 
     A text too short for an anchor, or without any, has its own hash as the only one.
     """
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(_encode(pa.array(texts, pa.string()), anchors), dtype=object)
+    return F.get(fingerprints(text, anchors=anchors), F.lit(0))
 
-    return F.pandas_udf(encode, "string")(text)
+
+def fingerprints(*texts: Column, anchors: int = ANCHORS) -> Column:
+    """Fingerprints of several texts of a row, as an array; equal texts near each other are worked
+    out once."""
+    def encode(*columns: pa.Array) -> pa.Array:
+        every = pa.concat_arrays(columns).dictionary_encode(null_encoding="encode")
+        found = pa.array(_encode(every.dictionary, anchors), pa.string())
+        at = every.indices.to_numpy().reshape(len(columns), -1).T.ravel()
+        return pa.ListArray.from_arrays(pa.array(range(0, len(at) + 1, len(columns)), pa.int32()), found.take(pa.array(at)))
+
+    return F.arrow_udf(encode, "array<string>")(*texts)
 
 
 def likeness(a: Column, b: Column, anchors: int = ANCHORS) -> Column:
