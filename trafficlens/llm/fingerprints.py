@@ -108,6 +108,8 @@ def fingerprints(*texts: Column, anchors: int = ANCHORS) -> Column:
         every = pa.concat_arrays(columns).dictionary_encode(null_encoding="encode")
         found = pa.array(_encode(every.dictionary, anchors), pa.string())
         at = every.indices.to_numpy().reshape(len(columns), -1).T.ravel()
+        del every
+        pa.default_memory_pool().release_unused()  # a worker that waits would keep it
         return pa.ListArray.from_arrays(pa.array(range(0, len(at) + 1, len(columns)), pa.int32()), found.take(pa.array(at)))
 
     return F.arrow_udf(encode, "array<string>")(*texts)
