@@ -105,9 +105,11 @@ def fingerprints(*texts: Column, anchors: int = ANCHORS) -> Column:
     """Fingerprints of several texts of a row, as an array; equal texts near each other are worked
     out once."""
     def encode(*columns: pa.Array) -> pa.Array:
-        every = pa.concat_arrays(columns).dictionary_encode(null_encoding="encode")
-        found = pa.array(_encode(every.dictionary, anchors), pa.string())
-        at = every.indices.to_numpy().reshape(len(columns), -1).T.ravel()
+        if not len(columns[0]):
+            return pa.array([], pa.list_(pa.string()))
+        every = pa.chunked_array(columns).dictionary_encode(null_encoding="encode").chunks  # one dictionary for all
+        found = pa.array(_encode(every[-1].dictionary, anchors), pa.string())
+        at = np.stack([e.indices.to_numpy() for e in every], axis=1).ravel()
         del every
         pa.default_memory_pool().release_unused()  # a worker that waits would keep it
         return pa.ListArray.from_arrays(pa.array(range(0, len(at) + 1, len(columns)), pa.int32()), found.take(pa.array(at)))
