@@ -42,6 +42,8 @@ RULES = (
     Rule("hex", 1, r"[0-9a-f]{16,}", 0, 16, r"[0-9a-f]{16}"),
 )
 SPAN = "array<struct<rule:string,begin:int,end:int>>"
+#: Paths of one content are dealt to so many tasks when findings are joined back to them.
+SALTS = 16
 LEDGER = f"blob string, rules array<string>, findings {SPAN}"
 
 
@@ -107,12 +109,17 @@ def scan_secrets(docs: DataFrame, ledger: str, rules=RULES, path_column: str = "
                    for r in rules]).alias("findings"))
     scanned.write.mode("append").parquet(ledger)
     rank = F.array(*[F.lit(r.name) for r in rules])
-    known = (read_ledger(spark, ledger).groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_set("findings"))).alias("all"))
+    # most contents hold nothing, so only those with findings are repeated for each salt
+    known = (read_ledger(spark, ledger).where(F.size("findings") > 0)
+             .groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_set("findings"))).alias("all"))
              .select("blob", F.filter("all", lambda f: F.array_contains(rank, f["rule"])).alias("some")))
     ordered = F.transform(F.array_sort(F.transform("some", lambda f: F.struct(
         f["begin"].alias("begin"), F.array_position(rank, f["rule"]).alias("rank"), f["end"].alias("end"), f["rule"].alias("rule")))),
         lambda f: F.struct(f["rule"].alias("rule"), f["begin"].alias("begin"), f["end"].alias("end")))
-    return blobs.select("path", "blob").join(known, "blob").select("path", "blob", ordered.alias("findings"))
+    salted = known.select("blob", ordered.alias("found"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    paths = blobs.select("path", "blob", F.pmod(F.xxhash64("path"), F.lit(SALTS)).cast("int").alias("salt"))
+    findings = F.coalesce("found", F.array().cast(SPAN))
+    return paths.join(salted, ["blob", "salt"], "left").select("path", "blob", findings.alias("findings"))
 
 
 def secret_report(spark, root: str) -> DataFrame:
