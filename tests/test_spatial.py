@@ -111,3 +111,17 @@ def test_nearest_matches_all_pairs_including_far_points(spark):
         assert got[cid][0] == k and abs(got[cid][1] - d) < 1e-6
     far = spark.createDataFrame([(101, 10.0, 75.0)], "depot_id long, lat double, lon double")
     assert {r.depot_id for r in spatial.nearest(cdf, far, "depot_id").collect()} == {101}
+
+
+def test_pieces_with_wrong_ends_and_mixed_tags(spark):
+    """A piece that runs round the globe makes few rows; a way's tags come from pieces with a class."""
+    cdf = spark.createDataFrame([(1, 12.97, 77.59)], "cluster_id long, center_lat double, center_lon double")
+    sdf = spark.createDataFrame(
+        [(1, 0, 12.97, 77.59, 1e7, -1e7, "primary", "wrong end", None, None),
+         (2, 0, 12.97, 77.58, 12.97, 77.59, None, "no class", None, None),
+         (2, 1, 12.97, 77.59, 12.97, 77.60, "trunk", "road", "2", None)],
+        "way_id long, seq int, lat1 double, lon1 double, lat2 double, lon2 double, "
+        "highway string, name string, lanes string, maxspeed string")
+    got = {r.way_id: (r.highway, r.name, r.lanes) for r in spatial.roads_within(cdf, sdf).collect()}
+    assert got == {1: ("primary", "wrong end", None), 2: ("trunk", "road", "2")}
+    assert spatial.roads_within(cdf.limit(0), sdf).count() == 0

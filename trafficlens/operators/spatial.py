@@ -3,7 +3,8 @@
 A bare distance predicate plans as a nested loop. Both joins instead key rows by square
 tiles of ``tile_deg`` degrees: each road piece is exploded to the tiles its box, padded by
 the radius, covers (a number that grows with the piece's length, not with the data), and
-each centre is keyed by its own tile. The equi-join on the tile key is followed by the exact
+each centre is keyed by its own tile. Boxes are cut to the area that holds centres, so a piece with
+a wrong end point stays cheap. The equi-join on the tile key is followed by the exact
 distance filter. The centre side is a top-k table of bounded size and is broadcast, so the
 map-data side is never shuffled.
 """
@@ -33,7 +34,8 @@ def roads_within(centres: DataFrame, segments: DataFrame,
 
     ``centres``: ``cluster_id, center_lat, center_lon``. One row per matching
     ``(cluster_id, way_id)`` with the smallest piece distance and the tags of the way's
-    first piece (smallest ``seq``).
+    first piece (smallest ``seq``). Of a way whose pieces differ in road class, only pieces that
+    have one count, for distance and tags alike.
     """
     pad_lat = geo.lat_pad_degrees(radius_m)
     seg = segments.where(F.col("highway").isNotNull())
@@ -42,12 +44,15 @@ def roads_within(centres: DataFrame, segments: DataFrame,
     pad_lon = geo.lon_pad_degrees(F.greatest(F.abs(F.col("lat1")), F.abs(F.col("lat2"))), radius_m)
     lon_lo = F.least("lon1", "lon2") - pad_lon
     lon_hi = F.greatest("lon1", "lon2") + pad_lon
-    pieces = (seg.select("way_id", "seq", "lat1", "lon1", "lat2", "lon2",
-                         F.explode(F.sequence(_tile(lat_lo, tile_deg), _tile(lat_hi, tile_deg))).alias("tile_lat"),
-                         lon_lo.alias("lon_lo"), lon_hi.alias("lon_hi"))
-              .select("*", F.explode(F.sequence(_tile(F.col("lon_lo"), tile_deg),
-                                                _tile(F.col("lon_hi"), tile_deg))).alias("tile_lon"))
-              .drop("lon_lo", "lon_hi"))
+    area = centres.agg(F.min("center_lat"), F.max("center_lat"), F.min("center_lon"), F.max("center_lon")).first()
+    south, north, west, east = (_tile(F.lit(c).cast("double"), tile_deg) for c in area)
+    pieces = (seg.select("way_id", "lat1", "lon1", "lat2", "lon2",
+                         F.greatest(_tile(lat_lo, tile_deg), south).alias("south"), F.least(_tile(lat_hi, tile_deg), north).alias("north"),
+                         F.greatest(_tile(lon_lo, tile_deg), west).alias("west"), F.least(_tile(lon_hi, tile_deg), east).alias("east"))
+              .where((F.col("south") <= F.col("north")) & (F.col("west") <= F.col("east")))
+              .withColumn("tile_lat", F.explode(F.sequence("south", "north")))
+              .withColumn("tile_lon", F.explode(F.sequence("west", "east")))
+              .drop("south", "north", "west", "east"))
     keyed = centres.select("cluster_id", "center_lat", "center_lon",
                            _tile(F.col("center_lat"), tile_deg).alias("tile_lat"),
                            _tile(F.col("center_lon"), tile_deg).alias("tile_lon"))
@@ -56,7 +61,7 @@ def roads_within(centres: DataFrame, segments: DataFrame,
                .withColumn("distance_m", dist)
                .where(F.col("distance_m") <= F.lit(radius_m))
                .groupBy("cluster_id", "way_id").agg(F.min("distance_m").alias("distance_m")))
-    tags = (segments.join(matches.select("way_id").distinct(), "way_id", "left_semi")
+    tags = (seg.join(matches.select("way_id").distinct(), "way_id", "left_semi")
             .groupBy("way_id")
             .agg(F.min_by(F.struct("highway", "name", "lanes", "maxspeed"), F.col("seq")).alias("t")))
     return (matches.join(tags, "way_id")

@@ -69,13 +69,14 @@ def winner_order():
 def current_records(feed: DataFrame) -> DataFrame:
     """One row per non-null id: its winning version, all columns unchanged.
 
-    A grouped ``min_by`` keeps one candidate per id and task before the shuffle, so repeated
-    and re-sent rows are combined map-side. The rule is idempotent and order-free, so
-    merging batches in any split and order gives the same table.
+    A grouped minimum keeps one candidate per id and task before the shuffle, so repeated
+    and re-sent rows are combined map-side. The sort key holds every column, so rows travel
+    once. The rule is idempotent and order-free, so merging batches in any split and order
+    gives the same table.
     """
-    keyed = feed.where(F.col("id").isNotNull())
-    win = keyed.groupBy("id").agg(F.min_by(F.struct(*FEED_COLUMNS), winner_order()).alias("w"))
-    return win.select(*[F.col(f"w.{c}").alias(c) for c in FEED_COLUMNS])
+    win = feed.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(winner_order()).alias("w"))
+    return win.select(*[(F.timestamp_micros(-F.col("w.k0")) if c == "received_at" else F.col(f"w.v_{c}")).alias(c)
+                        for c in FEED_COLUMNS])
 
 
 def merge_current(table: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -95,26 +96,29 @@ def exact_duplicates(violations: DataFrame) -> DataFrame:
 
 
 def data_quality(violations: DataFrame) -> DataFrame:
-    """One-row quality summary of the feed."""
+    """One-row quality summary of the feed.
+
+    Equal rows are counted first, then added up by id, so the feed is read once.
+    """
     t = T.written_time("created_datetime")
     lat, lon = F.col("latitude"), F.col("longitude")
     null_coord = lat.isNull() | lon.isNull()
-    base = violations.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("id").isNull()).alias("null_id"),
-        F.count_if(null_coord).alias("null_coordinate"),
-        F.count_if(~null_coord & ~T.in_box("latitude", "longitude")).alias("outside_box"),
-        F.count_if((lat == 0) & (lon == 0)).alias("zero_point"),
-        F.count_if(t.isNull()).alias("bad_time"),
-        F.count_if(t.isNotNull() & (T.lag_micros("received_at", t) > F.lit(T.DAY_MICROS))).alias("late_1d"))
-    ids = (violations.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("c"))
-           .agg(F.count_if(F.col("c") > 1).alias("repeated_ids")))
-    distinct_rows = violations.groupBy(*FEED_COLUMNS).count().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    one = F.lit(1).alias("_k")
-    df = base.select("*", one).join(ids.select("*", one), "_k").join(distinct_rows.select("*", one), "_k")
-    return df.select(*[F.col(c).cast("long").alias(c) for c in ("rows", "null_id", "repeated_ids")],
-                     (F.col("rows") - F.col("distinct_rows")).cast("long").alias("exact_repeats"),
-                     *[F.col(c).cast("long").alias(c) for c in ("null_coordinate", "outside_box", "zero_point",
-                                                               "bad_time", "late_1d")])
+    faults = {
+        "null_id": F.col("id").isNull(),
+        "null_coordinate": null_coord,
+        "outside_box": ~null_coord & ~T.in_box("latitude", "longitude"),
+        "zero_point": (lat == 0) & (lon == 0),
+        "bad_time": t.isNull(),
+        "late_1d": t.isNotNull() & (T.lag_micros("received_at", t) > F.lit(T.DAY_MICROS)),
+    }
+    versions = violations.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    ids = versions.groupBy("id").agg(
+        F.sum("copies").alias("rows"), F.sum(F.col("copies") - 1).alias("exact_repeats"),
+        *[F.sum(F.when(fault, F.col("copies")).otherwise(0)).alias(name) for name, fault in faults.items()])
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+    return ids.agg(total("rows"), total("null_id"),
+                   F.count_if(F.col("id").isNotNull() & (F.col("rows") > 1)).cast("long").alias("repeated_ids"),
+                   *[total(c) for c in ("exact_repeats", "null_coordinate", "outside_box", "zero_point", "bad_time", "late_1d")])
 
 
 def _history_month(t):

@@ -7,10 +7,9 @@ DataFrame. Jobs that publish tables also write them under ``output_root(spark, r
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens import config
@@ -25,15 +24,14 @@ from trafficlens.plans import pipeline as P
 from trafficlens.plans import reports as RP
 from trafficlens.plans import trends as TR
 from trafficlens.plans.hotspots import HOTSPOT_COLUMNS, write_hotspots
-from trafficlens.session import inputs_state, materialize, memo, run_root
+from trafficlens.session import inputs_state, materialize, memo, work_path
 from trafficlens.sources import files, tables
 from trafficlens.sources.cache import skipped_rows
 
 
 def output_root(spark: SparkSession, root: str) -> str:
-    """Folder for the tables and models that jobs publish for one state of an input folder."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
-    return f"{run_root(spark)}/out-{tag}-{inputs_state(spark, root)}"
+    """A fresh folder for the tables and models of one build, so a failed build can be repeated."""
+    return work_path(spark, f"out-{inputs_state(spark, root)}")
 
 
 def _once(spark, root, what, build):
@@ -50,13 +48,15 @@ def ingest_violations(spark: SparkSession, root: str) -> DataFrame:
     """Clean ticket table (written partitioned by month) and quarantine; returns clean rows."""
     def build():
         out = output_root(spark, root)
-        classified = materialize(FD.classify(P.violations(spark, root)), "classified")
-        clean = FD.clean_tickets(classified)
-        FD.write_clean_tickets(clean, f"{out}/tickets")
+        classified = FD.classify(P.violations(spark, root))
+        kept = F.col("reason").isNull()
+        funnel = Observation()
+        counted = classified.observe(funnel, F.count(F.lit(1)).alias("read"), F.count_if(kept).alias("kept"),
+                                     F.count_if(kept & F.col("is_parking")).alias("parking"))
+        FD.write_clean_tickets(FD.clean_tickets(counted), f"{out}/tickets")
         FD.quarantined_tickets(classified).write.mode("errorifexists").parquet(f"{out}/tickets_quarantine")
-        funnel = FD.ingest_funnel(P.violations(spark, root)).first()
-        print(f"rows read {funnel['rows_read']}, rows kept {funnel['rows_in_box']}, "
-              f"parking rows kept {funnel['parking_in_box']}")
+        print(f"rows read {funnel.get['read']}, rows kept {funnel.get['kept']}, "
+              f"parking rows kept {funnel.get['parking']}")
         return f"{out}/tickets"
     path = _once(spark, root, "ingest", build)
     return spark.read.parquet(path).select(*FD.CLEAN_COLUMNS)
@@ -216,11 +216,7 @@ def hourly_table(spark: SparkSession, root: str) -> DataFrame:
 
 def build_hourly_trends(spark: SparkSession, root: str) -> DataFrame:
     """The hourly table, also written as CSV with a header."""
-    def build():
-        path = f"{output_root(spark, root)}/hourly_csv"
-        files.write_csv_table(hourly_table(spark, root), path)
-        return path
-    return files.read_hourly(spark, _once(spark, root, "hourly_csv", build))
+    return files.read_hourly(spark, _once(spark, root, "hourly_csv", lambda: _write_hourly(spark, root)))
 
 
 def build_hotspots(spark: SparkSession, root: str) -> DataFrame:
@@ -355,8 +351,7 @@ def _models(spark: SparkSession, root: str):
     """Train the hold-out and served forests once; save the served one."""
     def build():
         out = output_root(spark, root)
-        hourly = files.read_hourly(spark, _once(spark, root, "hourly_csv",
-                                                lambda: _write_hourly(spark, root)))
+        hourly = build_hourly_trends(spark, root)
         # the two forests are independent; fitting them side by side overlaps one fit's
         # driver-side split search with the other's distributed passes
         with ThreadPoolExecutor(max_workers=2) as pool:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 _LOCK = threading.Lock()
 _RUN_ROOTS: dict[str, str] = {}
 _MEMO: dict[tuple[str, str], object] = {}
+_BUILDING: dict[tuple[str, str], threading.RLock] = {}
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
@@ -121,12 +122,14 @@ def inputs_state(spark: SparkSession, root: str) -> str:
 
 
 def memo(spark: SparkSession, key: str, build: Callable[[], object]) -> object:
-    """Build a shared intermediate once per application and key, then reuse it."""
+    """Build a shared intermediate once per application and key, then reuse it.
+
+    Callers that ask at the same time wait for one build; a build that fails can be repeated.
+    """
     full = (_app_id(spark), key)
     with _LOCK:
-        if full in _MEMO:
-            return _MEMO[full]
-    value = build()
-    with _LOCK:
-        _MEMO.setdefault(full, value)
+        building = _BUILDING.setdefault(full, threading.RLock())
+    with building:
+        if full not in _MEMO:
+            _MEMO[full] = build()
         return _MEMO[full]
