@@ -2,6 +2,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,15 @@ def test_held_out_documents_are_told_apart(spark):
     assert np.mean(right) > 0.97
 
 
+def test_passages_of_repeated_words_are_all_found(spark):
+    docs = spark.createDataFrame(corpus(random.Random(4), 1000), "doc_id long, text string, toxic int")
+    model = T.fit(docs, docs)
+    insult, clean = "blockhead nitwit blockhead nitwit", " zu" * 100 + " "
+    passages, evidence, _ = T.judge_texts(pa.array([insult + clean * 3, clean.join([insult] * 3) + clean]), model)
+    assert [[(b, e) for b, e, _ in p] for p in passages] == [[(0, 4)], [(0, 4), (104, 108), (208, 212)]]
+    assert 0 < evidence[1] <= evidence[0] * 1.01
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")

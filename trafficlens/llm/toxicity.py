@@ -5,8 +5,8 @@ ratio with Dirichlet priors, which come from the word's beginnings and grow with
 whole corpus. A document is then a sequence of
 scores, negative except at toxic words, and one linear scan finds all its maximal segments.
 Extreme-value theory says how high chance lets a segment of clean text score in a document of that
-length; what exceeds it adds up to the document's evidence, which a logistic curve turns into a
-probability.
+length; what exceeds it, with each toxic word counted once, adds up to the document's evidence, which
+a logistic curve turns into a probability.
 """
 
 from __future__ import annotations
@@ -82,15 +82,16 @@ def word_scores(found: np.ndarray, model: Model) -> np.ndarray:
     return np.log(belief / (1 - belief)) - np.log(model.share / (1 - model.share)) - DRIFT
 
 
-def text_scores(words: W.Words, found: np.ndarray, which: np.ndarray, model: Model) -> np.ndarray:
-    """Word scores in which a toxic word counts once per text, so mere repetition is no evidence."""
-    scores = word_scores(found, model)[which]
+def repeated_scores(words: W.Words, which: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """What toxic words add to ``scores`` at all but their first place in a text."""
     high = np.flatnonzero(scores > 0)
     text = np.searchsorted(words.first, high, side="right")
     order = np.lexsort((high, which[high], text))
     again = (np.diff(text[order]) == 0) & (np.diff(which[high][order]) == 0)
-    scores[high[order][1:][again]] = -DRIFT
-    return scores
+    extra = np.zeros_like(scores)
+    later = high[order][1:][again]
+    extra[later] = scores[later] + DRIFT
+    return extra
 
 
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -203,7 +204,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Model:
             clean = batch["toxic"].to_numpy() == 0
             for begin, words, found, which in _each_chunk(batch["text"]):
                 mine = np.repeat(clean[begin:begin + len(words.first) - 1], np.diff(words.first))
-                values, n = np.unique(np.round(text_scores(words, found, which, model)[mine], 2), return_counts=True)
+                values, n = np.unique(np.round(word_scores(found, model)[which][mine], 2), return_counts=True)
                 yield _batch(score=values, n=n)
 
     clean = texts.mapInArrow(clean_scores, "score double, n long").groupBy("score").agg(F.sum("n").alias("n")).toPandas()
@@ -221,14 +222,20 @@ def _batch(**columns) -> pa.RecordBatch:
 
 
 def judge_texts(texts: pa.Array, model: Model) -> tuple[list, np.ndarray, np.ndarray]:
-    """Toxic passages, evidence and score of each text."""
-    passages = []
+    """Toxic passages, evidence and score of each text.
+
+    Every passage is found, also one of words that stand earlier. To the evidence of the text a
+    toxic word adds once, so mere repetition is none.
+    """
+    passages, evidence = [], []
     for _, words, found, which in _each_chunk(texts):
-        scores = text_scores(words, found, which, model)
+        scores = word_scores(found, model)[which]
         toxic = np.concatenate(([0], np.cumsum(scores > 0)))[words.first]
-        passages += [significant(scores[a:b], model.decay) if y > x else []
-                     for a, b, x, y in zip(words.first[:-1], words.first[1:], toxic[:-1], toxic[1:])]
-    evidence = np.array([sum(e for _, _, e in p) for p in passages], dtype=float)
+        extra = model.decay * np.concatenate(([0.0], np.cumsum(repeated_scores(words, which, scores))))
+        for a, b, x, y in zip(words.first[:-1], words.first[1:], toxic[:-1], toxic[1:]):
+            passages.append(significant(scores[a:b], model.decay) if y > x else [])
+            evidence.append(sum(max(0.0, s - (extra[a + end] - extra[a + begin])) for begin, end, s in passages[-1]))
+    evidence = np.array(evidence, dtype=float)
     return passages, evidence, 1 / (1 + np.exp(-(model.slope * np.log1p(evidence) + model.offset)))
 
 
