@@ -4,7 +4,6 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from trafficlens.llm import toxicity as T
 
@@ -71,9 +70,9 @@ def test_without_labels_nothing_is_toxic(spark):
 
 def test_held_out_labels_of_the_shipped_tables(spark, data_dir):
     root = f"{data_dir}/sf0.1"
-    # documents of low quality kept their label when their words were garbled
-    labels = spark.read.parquet(f"{root}/labels.parquet").where("quality = 1").select("doc_id", "toxic")
-    got = T.toxicity_report(spark, root).where("held_out").join(labels, "doc_id").agg(
-        F.avg((F.col("toxic") == F.col("predicted")).cast("int")).alias("right"),
-        F.avg(F.when(F.col("toxic") == 1, F.col("predicted"))).alias("found"), F.count("*").alias("n")).first()
-    assert got.n > 500 and got.right > 0.98 and got.found > 0.95
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic", "quality")
+    judged = T.toxicity_report(spark, root).where("held_out").join(labels, "doc_id").select("toxic", "predicted", "quality").toPandas()
+    # documents of low quality kept their label when their words were garbled, so some hold no toxic word
+    for some, least in ((judged, 0.9), (judged[judged.quality == 1], 0.95)):
+        assert len(some) > 500 and (some.toxic == some.predicted).mean() > 0.98
+        assert some.predicted[some.toxic == 1].mean() > least
