@@ -43,6 +43,20 @@ def test_factor_one_is_exact(spark, rows):
         assert [s for _, s in got[q]] == pytest.approx([s for _, s in expected[q]], abs=1e-12)
 
 
+def test_equal_vectors_come_by_smallest_id():
+    rng = np.random.default_rng(5)
+    for _ in range(60):
+        vectors = rng.normal(size=(200, 64))
+        same = np.sort(rng.choice(200, 8, replace=False))
+        vectors[same] = vectors[same[0]]
+        ids = np.append(np.arange(200), [same[0]] * 9)  # the first row stands ten times
+        tree = neighbours.Tree(ids, np.concatenate((vectors, vectors[[same[0]] * 9])), 6)
+        for own in same[[0, 3, 7]]:
+            q, found, near = tree.named(np.array([own]), tree.search(np.array([own]), vectors[[own]], 5, 1.0))
+            score = (vectors[own] * tree.vectors[found]).sum(axis=1) / tree.norms[found]
+            assert near[np.lexsort((near, -score))][:5].tolist() == same[same != own][:5].tolist()
+
+
 def test_recall_of_the_default_factor(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")
     expected = brute_force([(r.vec_id, r.embedding) for r in table.collect()], 5, 50)

@@ -28,15 +28,18 @@ class Tree:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, copies: int):
         order = np.lexsort((ids, *vectors.T[::-1]))
         ids, vectors = ids[order], vectors[order]
-        # of equal vectors only the smallest ids can be among the nearest
         new = np.concatenate(([True], (vectors[1:] != vectors[:-1]).any(axis=1)))
-        place = np.arange(len(ids)) - np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))
-        self.ids, self.vectors = ids[place < copies], vectors[place < copies].astype(np.float64)
+        once = new | np.concatenate(([True], ids[1:] != ids[:-1]))
+        ids, vectors, new = ids[once], vectors[once], new[once]
+        # equal vectors are one; only their smallest ids can be among the nearest
+        self.ids, self.first = ids, np.flatnonzero(new)
+        self.copies = np.minimum(np.diff(self.first, append=len(ids)), copies)
+        self.least, self.vectors = ids[self.first], vectors[self.first].astype(np.float64)
         self.vectors /= np.abs(self.vectors).max(axis=1, keepdims=True)
         self.norms = np.linalg.norm(self.vectors, axis=1)
         self.unit = self.vectors / self.norms[:, None]
-        self.order, self.border = np.arange(len(self.ids)), {}
-        self._split(0, len(self.ids))
+        self.order, self.border = np.arange(len(self.first)), {}
+        self._split(0, len(self.first))
 
     def _split(self, begin: int, end: int) -> None:
         if end - begin <= LEAF_VECTORS:
@@ -53,19 +56,19 @@ class Tree:
         self._split(half, end)
 
     def search(self, own: np.ndarray, queries: np.ndarray, k: int, factor: float):
-        """The ``k`` nearest of each query but its own vector: positions (-1: none) and distances."""
+        """The ``k`` nearest vectors of each query that have another id than its own (-1: none)."""
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         best = np.full((len(queries), k), np.inf)
         which = np.full((len(queries), k), -1)
 
         def offer(q, members):
-            far = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * unit[q] @ self.unit[members].T))
-            far[own[q][:, None] == self.ids[members]] = np.inf
-            distance = np.concatenate((best[q], far), axis=1)
+            far = np.maximum(0.0, 2.0 - 2.0 * unit[q] @ self.unit[members].T)
+            far[(own[q][:, None] == self.least[members]) & (self.copies[members] == 1)] = np.inf
+            square = np.concatenate((best[q], far), axis=1)
             names = np.concatenate((which[q], np.broadcast_to(members, far.shape)), axis=1)
-            # distances that differ by rounding alone are equal
-            top = np.lexsort((np.where(names < 0, np.iinfo(np.int64).max, self.ids[names]), np.round(distance, 9)), axis=1)[:, :k]
-            best[q], which[q] = np.take_along_axis(distance, top, 1), np.take_along_axis(names, top, 1)
+            # squares that differ by rounding alone are equal; a root would enlarge small differences
+            top = np.lexsort((np.where(names < 0, np.iinfo(np.int64).max, self.least[names]), np.round(square, 12)), axis=1)[:, :k]
+            best[q], which[q] = np.take_along_axis(square, top, 1), np.take_along_axis(names, top, 1)
             which[q] = np.where(np.isinf(best[q]), -1, which[q])
 
         def visit(begin, end, q):
@@ -80,13 +83,23 @@ class Tree:
             inside = gap < 0
             visit(begin + 1, half, q[inside])
             visit(half, end, q[~inside])
-            reach = np.abs(gap) <= factor * best[q, -1] + 1e-7
+            reach = np.abs(gap) <= factor * np.sqrt(best[q, -1]) + 1e-7
             visit(half, end, q[inside & reach])
             visit(begin + 1, half, q[~inside & reach])
 
-        visit(0, len(self.ids), np.arange(len(queries)))
+        visit(0, len(self.first), np.arange(len(queries)))
         return which
 
+    def named(self, own: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, vector and id of every id that the found vectors have, but the query's own."""
+        q, found = np.nonzero(which >= 0)[0], which[which >= 0]
+        n = self.copies[found]
+        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        q, found = np.repeat(q, n), np.repeat(found, n)
+        ids = self.ids[self.first[found] + place]
+        other = ids != own[q]
+        return q[other], found[other], ids[other]
+
 
 def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """Vectors with an id that have a direction: ``id``, ``vector`` and its length ``n``."""
@@ -141,12 +154,10 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, factor: float =
                     last, tree = (n, part), Tree(np.frombuffer(ids, np.int64), np.frombuffer(flat).reshape(-1, n), k + 1)
                 own, asked = np.frombuffer(query_ids, np.int64), np.frombuffer(queries).reshape(-1, n)
                 asked = asked / np.abs(asked).max(axis=1, keepdims=True)
-                which = tree.search(own, asked, k, factor)
-                q, _ = np.nonzero(which >= 0)
-                found = which[which >= 0]
+                q, found, ids = tree.named(own, tree.search(own, asked, k, factor))
                 dot = (asked[q] * tree.vectors[found]).sum(axis=1)
                 score = dot / (np.linalg.norm(asked, axis=1)[q] * tree.norms[found])
-                yield pa.RecordBatch.from_arrays([pa.array(own[q]), pa.array(tree.ids[found]), pa.array(score)],
+                yield pa.RecordBatch.from_arrays([pa.array(own[q]), pa.array(ids), pa.array(score)],
                                                  names=["query_id", "vec_id", "score"])
 
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score double").distinct()
