@@ -54,7 +54,15 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert got == sorted([(None, 2, 5), (5, 2, 5), (5, 2, 5), (None, 2, None), (7, 1, 7)], key=str)
     kept = similar.drop_near_copies(spark.createDataFrame([(1, "a b", "s"), (2, "a b", "s"), (None, "a b", None)],
                                                           "doc_id long, text string, source string"))
-    assert sorted((tuple(r) for r in kept.collect()), key=str) == sorted([(1, "a b", "s"), (None, "a b", None)], key=str)
+    assert [tuple(r) for r in kept.collect()] == [(1, "a b", "s")]
+
+
+def test_one_document_of_each_group_is_kept(spark):
+    rows = [(5, "a b c"), (5, "a b c"), (5, "A b c"), (8, "a b c"), (None, "a b c"), (None, "e f g"), (None, "e f g"), (None, "E f g"),
+            (9, "h i"), (9, "j k"), (1, ""), (1, ""), (None, None), (None, None)]
+    kept = similar.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(((r.doc_id, r.text and r.text.lower()) for r in kept), key=str) == sorted(
+        [(5, "a b c"), (None, "e f g"), (9, "h i"), (9, "j k"), (1, ""), (1, ""), (None, None), (None, None)], key=str)
 
 
 def test_empty_table(spark):

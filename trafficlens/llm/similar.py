@@ -187,6 +187,14 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = M
     text, links with nothing and keeps its own id. A group in which no row has an id has a null
     ``component_id``. Other columns are ignored.
     """
+    own = F.col("n_shingles") == 0
+    return _grouped(docs, words, percent, id_column, text_column, shard_bytes, block_texts).select(
+        F.col("id").alias("doc_id"), "n_shingles", F.when(own, F.col("id")).otherwise(F.col("first.id")).alias("component_id"))
+
+
+def _grouped(docs: DataFrame, words: int, percent: int, id_column: str, text_column: str, shard_bytes: int,
+             block_texts: int) -> DataFrame:
+    """Per input row ``id``, ``node`` (its text), ``n_shingles`` and the ``first`` id and node of its group."""
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     n = X.shard_count(texts, "text", shard_bytes)
     texts = texts.withColumn("node", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
@@ -197,17 +205,33 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = M
     roots = connected_components(_links(sets, percent, block_texts), MAX_ROUNDS)
     groups = (firsts.join(sets.select("node", "n_shingles"), "node").join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
-    groups = groups.join(groups.groupBy("root").agg(F.min("id").alias("component_id")), "root")
-    own = F.coalesce("n_shingles", F.lit(0)) == 0
-    return (texts.select("id", "node").join(groups.select("node", "n_shingles", "component_id"), "node", "left")
-            .select(F.col("id").alias("doc_id"), F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
-                    F.when(own, F.col("id")).otherwise(F.col("component_id")).alias("component_id")))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "node")).alias("first")
+    groups = groups.join(groups.groupBy("root").agg(first), "root")
+    return (texts.select("id", "node").join(groups.select("node", "n_shingles", "first"), "node", "left")
+            .select("id", "node", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"), "first"))
 
 
-def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
-    """Keep the document with the smallest id of each group; rows without an id all stay."""
-    spare = (similar_groups(docs, **options).where("doc_id > component_id").select("doc_id").distinct())
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT,
+                     id_column: str = "doc_id", text_column: str = "text", shard_bytes: int = X.SHARD_BYTES,
+                     block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """Keep one document of each group: the one with the smallest id, or any if none has an id.
+
+    Rows that repeat its id and text go too. Documents without words all stay.
+    """
+    rows = _grouped(docs, words, percent, id_column, text_column, shard_bytes, block_texts).where("n_shingles > 0")
+    first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("node") == F.col("first.node"))
+    copies = materialize(rows.groupBy("id", "node").agg(F.min(first).alias("stays"), F.count(F.lit(1)).alias("n"))
+                         .where("not stays or n > 1")
+                         .select(F.col("id").alias("_of"), F.col("node").alias("_text"), "stays"), "near-copies")
+    keyed = docs.withColumns({"_id": F.col(id_column).cast("long"),
+                              "_node": F.when(F.col(text_column).isNotNull(), F.xxhash64(text_column))})
+    same = F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_node") == F.col("_text"))
+    single = keyed.join(copies, same, "left_anti").select(docs.columns)
+    repeated = copies.where("stays")
+    if repeated.isEmpty():
+        return single
+    one = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")
+    return single.unionByName(keyed.join(repeated, same, "left_semi").groupBy("_id", "_node").agg(one).select("row.*"))
 
 
 def near_copy_report(spark, root: str) -> DataFrame:
