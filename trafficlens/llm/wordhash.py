@@ -20,6 +20,8 @@ CHUNK_BYTES = 1 << 21
 
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[list(SEPARATORS)] = True
+#: Every ASCII character but letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -117,10 +119,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0] if len(at) else np.zeros(1, np.int64)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of each text of a string array; a null text has none. ``lower`` folds A-Z."""
+def split_words(texts: pa.Array, lower: bool = False, separator: np.ndarray = _SEPARATOR) -> Words:
+    """Words of each text of a string array; a null text has none. ``lower`` folds A-Z, and
+    ``separator`` tells for each byte whether it parts words."""
     raw, at = text_bytes(texts)
-    word = ~_SEPARATOR[raw]
+    word = ~separator[raw]
     edge = np.zeros(len(raw) + 1, dtype=bool)
     edge[at] = True
     before = np.concatenate(([False], word[:-1])) if len(raw) else word
