@@ -60,6 +60,11 @@ def one_edit(a: Letters, i: np.ndarray, b: Letters, j: np.ndarray) -> np.ndarray
     """Whether words ``i`` of ``a`` and ``j`` of ``b`` differ by one letter added, removed or replaced."""
     out = np.zeros(len(i), dtype=bool)
     la, lb = a.length[i], b.length[j]
+    # one edit leaves the first or the last letter, unless it is the only one
+    alike = a.codes[a.first[i]] == b.codes[b.first[j]]
+    alike |= a.codes[a.first[i] + la - 1] == b.codes[b.first[j] + lb - 1]
+    alike = np.flatnonzero(alike | (np.minimum(la, lb) < 2))
+    i, j, la, lb = i[alike], j[alike], la[alike], lb[alike]
     kind = la * 3 + lb - la + 1
     order = np.argsort(kind, kind="stable")
     begin = 0
@@ -71,12 +76,12 @@ def one_edit(a: Letters, i: np.ndarray, b: Letters, j: np.ndarray) -> np.ndarray
         x = a.codes[a.first[i[at]][:, None] + np.arange(n)]
         y = b.codes[b.first[j[at]][:, None] + np.arange(m)]
         if n == m:
-            out[at] = (x != y).sum(axis=1) == 1
+            out[alike[at]] = (x != y).sum(axis=1) == 1
         else:
             short = min(n, m)
             head = np.logical_and.accumulate(x[:, :short] == y[:, :short], axis=1).sum(axis=1)
             tail = np.logical_and.accumulate((x[:, n - short:] == y[:, m - short:])[:, ::-1], axis=1).sum(axis=1)
-            out[at] = head + tail >= short
+            out[alike[at]] = head + tail >= short
     return out
 
 
@@ -97,16 +102,24 @@ class Trie:
         def visit(level, word, node, surplus, deficit):
             if not len(word):
                 return
+            if len(word) > _SLICE:  # go down with one half before the other
+                half = len(word) // 2
+                yield from visit(level, word[:half], node[:half], surplus[:half], deficit[:half])
+                yield from visit(level, word[half:], node[half:], surplus[half:], deficit[half:])
+                return
             if level == len(self.keys):
                 yield from self._leaves(word, node)
                 return
-            keys = self.keys[level]
-            for change, may in ((0, True), (1, surplus > 0), (-1, deficit > 0)):
-                count = counts[word, level] + change + 1
-                key = node * self.base + count
-                at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                hit = (keys[at] == key) & (count < self.base) & (count > 0) & may
-                yield from visit(level + 1, word[hit], at[hit], surplus[hit] - (change > 0), deficit[hit] - (change < 0))
+            count, keys = counts[word, level] + 1, self.keys[level]
+            more, less = np.flatnonzero(surplus), np.flatnonzero(deficit)
+            way = np.concatenate((np.arange(len(word)), more, less))
+            change = np.repeat((0, 1, -1), (len(word), len(more), len(less)))
+            count = count[way] + change
+            key = node[way] * self.base + count
+            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            hit = (keys[at] == key) & (count < self.base) & (count > 0)
+            way, change = way[hit], change[hit]
+            yield from visit(level + 1, word[way], at[hit], surplus[way] - (change > 0), deficit[way] - (change < 0))
 
         yield from visit(0, np.arange(len(counts)), np.zeros(len(counts), np.int64), surplus, deficit)
 
@@ -121,14 +134,17 @@ class Trie:
 
 
 def _moves() -> np.ndarray:
-    """Changes of length and top counts that one edit can make, with the budgets left for the rest."""
+    """Changes of length and top counts that one edit can make, with the budgets left for the rest.
+
+    Of two opposite changes only one is listed, since near words need to meet once; no change comes first.
+    """
     found = []
     for change in product((0, 1, -1), repeat=TOP + 1):
         length, top = change[0], change[1:]
         surplus, deficit = int(length >= 0) - top.count(1), int(length <= 0) - top.count(-1)
-        if surplus >= 0 and deficit >= 0:
+        if surplus >= 0 and deficit >= 0 and change >= (0,) * len(change):
             found.append((*change, surplus, deficit))
-    return np.array(found, dtype=np.int64)
+    return np.array(sorted(found), dtype=np.int64)
 
 
 def _place(batches):
@@ -147,24 +163,25 @@ def _place(batches):
                 node = W.mix(node * np.uint64(31) + level.astype(np.uint64) + np.uint64(1))
             rest = np.concatenate((np.zeros((1, 2), np.int64), moves[:, TOP + 1:]))[move].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(node.view(np.int64)), pa.array(move > 0), pa.array(rest[:, 0]), pa.array(rest[:, 1]),
+                [pa.array(node.view(np.int64)), pa.array(np.minimum(move, 2).astype(np.int32)), pa.array(rest[:, 0]), pa.array(rest[:, 1]),
                  part["word"].take(pa.array(word)), part["n"].take(pa.array(word))],
-                names=["node", "asks", "surplus", "deficit", "word", "n"])
+                names=["node", "kind", "surplus", "deficit", "word", "n"])
 
 
 def _search(batches):
-    """Near words within each node; its own words come first, then those that are searched for."""
+    """Near words within each node. Its own words come first (kind 0), then as searched for (kind 1),
+    then words of other nodes (kind 2), whose finds count both ways round."""
     at, held, trie, own = None, [], None, None
     for batch in batches:
-        node, part, asks = (batch[c].to_numpy(zero_copy_only=False) for c in ("node", "part", "asks"))
-        new = np.flatnonzero((node[1:] != node[:-1]) | (part[1:] != part[:-1]) | (asks[1:] != asks[:-1])) + 1
+        node, part, kind = (batch[c].to_numpy() for c in ("node", "part", "kind"))
+        new = np.flatnonzero((node[1:] != node[:-1]) | (part[1:] != part[:-1]) | (kind[1:] != kind[:-1])) + 1
         for begin, end in zip([0, *new], [*new, len(batch)]):
             if begin == end:
                 continue
             if at != (node[begin], part[begin]):
                 at, held, trie = (node[begin], part[begin]), [], None
             rows = batch.slice(begin, end - begin)
-            if not asks[begin]:
+            if not kind[begin]:
                 held.append(rows)
                 continue
             if not held:
@@ -177,18 +194,21 @@ def _search(batches):
             for i, j in trie.search(asked.counts()[:, TOP:], rows["surplus"].to_numpy(), rows["deficit"].to_numpy()):
                 near = one_edit(asked, i, own, j)
                 i, j = pa.array(i[near]), pa.array(j[near])
-                yield pa.RecordBatch.from_arrays([rows["word"].take(i), own.words.take(j), counts.take(j)], names=["word", "near", "near_n"])
+                word, other = rows["word"].take(i), own.words.take(j)
+                yield pa.RecordBatch.from_arrays([word, other, counts.take(j)], names=["word", "near", "near_n"])
+                if kind[begin] == 2:
+                    yield pa.RecordBatch.from_arrays([other, word, rows["n"].take(i)], names=["word", "near", "near_n"])
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of different ``words`` (``word, n``) within one edit, both ways round, as ``word, near, near_n``."""
-    placed = words.select("word", "n").mapInArrow(_place, "node long, asks boolean, surplus int, deficit int, word string, n long")
-    large = (placed.where(~F.col("asks")).groupBy("node").count().where(F.col("count") > TRIE_WORDS)
+    placed = words.select("word", "n").mapInArrow(_place, "node long, kind int, surplus int, deficit int, word string, n long")
+    large = (placed.where("kind = 0").groupBy("node").count().where(F.col("count") > TRIE_WORDS)
              .select("node", F.ceil(F.col("count") / TRIE_WORDS).cast("int").alias("parts")))
     parts = F.coalesce("parts", F.lit(1))
     dealt = placed.join(large, "node", "left").withColumn("part", F.explode(F.when(
-        F.col("asks"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("word"), parts).cast("int")))))
-    return (dealt.drop("parts").repartition("node", "part").sortWithinPartitions("node", "part", "asks")
+        F.col("kind") > 0, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("word"), parts).cast("int")))))
+    return (dealt.drop("parts").repartition("node", "part").sortWithinPartitions("node", "part", "kind")
             .mapInArrow(_search, "word string, near string, near_n long"))
 
 
