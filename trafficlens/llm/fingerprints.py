@@ -2,8 +2,9 @@
 
 A stretch of ``K`` bytes is chosen when the smallest hash among its inner stretches of ``S`` bytes
 lies at either edge. The choice depends on these bytes alone, so text that moves or is surrounded by
-other text keeps its anchors. A fingerprint holds the anchors with the smallest hashes and their
-places; two fingerprints are alike as far as they share anchors in the same order.
+other text keeps its anchors. A fingerprint holds the anchors whose hash is below a fixed bound, and
+their places, so it grows with the text; two fingerprints are alike as far as they share anchors in
+the same order.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import base64
 from bisect import bisect_left
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +21,10 @@ from trafficlens.llm import wordhash as W
 
 K = 24
 S = 8
-ANCHORS = 64
+#: Anchors with a smaller hash are kept, a quarter of all.
+BOUND = 1 << 30
+#: A text with fewer such anchors keeps so many of the smallest.
+LEAST_ANCHORS = 32
 
 _ANCHOR = np.dtype([("hash", "<u4"), ("place", "<u2")])
 #: Text worked on at once; each of its bytes takes about a hundred in between.
@@ -44,7 +47,8 @@ def syncmers(data: np.ndarray, k: int = K, s: int = S) -> tuple[np.ndarray, np.n
     return at, prefixes.hashes(at, at + k)
 
 
-def _encode(texts: pa.Array, anchors: int) -> list[str]:
+def encode(texts: pa.Array) -> list[bytes]:
+    """The anchors of each text, as packed ``(hash, place)`` in order of both."""
     out = []
     for begin, end in W.chunks(texts, CHUNK_BYTES):
         data, first = W.text_bytes(texts.slice(begin, end - begin))
@@ -57,17 +61,19 @@ def _encode(texts: pa.Array, anchors: int) -> list[str]:
         new = np.ones(len(h), dtype=bool)
         new[1:] = (h[1:] != h[:-1]) | (text[1:] != text[:-1])
         at, text, h = at[new], text[new], h[new]
+        rank = np.arange(len(text)) - np.searchsorted(text, text)
+        kept = (h < BOUND) | (rank < LEAST_ANCHORS)
+        at, text, h = at[kept], text[kept], h[kept]
         cut = np.searchsorted(text, np.arange(end - begin + 1))
         length = np.diff(first)
         whole = W.span_hashes(data, first[:-1], first[1:]) >> np.uint64(32)
+        anchors = np.zeros(len(h), dtype=_ANCHOR)
+        anchors["hash"], anchors["place"] = h, (at - first[text]) * 65535 // length[text]
         for i, (a, b) in enumerate(zip(cut[:-1].tolist(), cut[1:].tolist())):
-            found = np.zeros(min(b - a, anchors) or int(length[i] > 0), dtype=_ANCHOR)
-            if b > a:
-                found["hash"] = h[a:b][:anchors]
-                found["place"] = (at[a:b][:anchors] - first[i]) * 65535 // length[i]
-            elif length[i]:
-                found["hash"] = whole[i]
-            out.append(base64.b64encode(found.tobytes()).decode())
+            found = anchors[a:b]
+            if a == b and length[i]:
+                found = np.array([(whole[i], 0)], dtype=_ANCHOR)
+            out.append(found.tobytes())
     return out
 
 
@@ -79,50 +85,52 @@ def _longest_rise(places: list[int]) -> int:
     return len(tails)
 
 
-def _alike(a: str, b: str, anchors: int) -> float:
+def _reach(hashes: np.ndarray) -> int:
+    """All anchors of a text up to this hash are in its fingerprint."""
+    return 1 << 32 if len(hashes) < LEAST_ANCHORS else max(BOUND - 1, int(hashes[-1]))
+
+
+def alike(a: bytes, b: bytes) -> float:
+    """Share of anchors that two fingerprints have in common and in the same order, 0 to 1.
+
+    Equal fingerprints give 1, and an empty one is like no other.
+    """
     if a == b:
         return 1.0
-    x, y = (np.frombuffer(base64.b64decode(f), dtype=_ANCHOR) for f in (a, b))
+    x, y = np.frombuffer(a, dtype=_ANCHOR), np.frombuffer(b, dtype=_ANCHOR)
     if not len(x) or not len(y):
         return 0.0
-    # the smallest hashes of both together are a fair sample of all their anchors
-    sample = np.union1d(x["hash"], y["hash"])[:anchors]
+    reach = min(_reach(x["hash"]), _reach(y["hash"]))
+    x, y = x[x["hash"] <= reach], y[y["hash"] <= reach]
     both, i, j = np.intersect1d(x["hash"], y["hash"], assume_unique=True, return_indices=True)
-    seen = both <= sample[-1]
-    order = np.lexsort((y["place"][j[seen]], x["place"][i[seen]]))
-    return _longest_rise(y["place"][j[seen]][order].tolist()) / len(sample)
+    if not len(both):
+        return 0.0
+    order = np.lexsort((y["place"][j], x["place"][i]))
+    return _longest_rise(y["place"][j][order].tolist()) / (len(x) + len(y) - len(both))
 
 
-def fingerprint(text: Column, anchors: int = ANCHORS) -> Column:
-    """Fingerprint of each text, as base64; a null text counts as empty and has an empty one.
+_COMPARED = pa.struct([("fingerprints", pa.list_(pa.string())), ("likeness", pa.list_(pa.float64()))])
 
-    A text too short for an anchor, or without any, has its own hash as the only one.
-    """
-    return F.get(fingerprints(text, anchors=anchors), F.lit(0))
 
+def compare(text: Column, *others: Column) -> Column:
+    """Fingerprints of texts that stand in one row, and how like the first the others are.
 
-def fingerprints(*texts: Column, anchors: int = ANCHORS) -> Column:
-    """Fingerprints of several texts of a row, as an array; equal texts near each other are worked
-    out once."""
-    def encode(*columns: pa.Array) -> pa.Array:
+    Returns a struct of ``fingerprints``, in base64, and ``likeness`` (0 to 1), one for each of
+    ``others``. A null text counts as empty and has an empty fingerprint; a text too short for an
+    anchor, or without any, has its own hash as the only one. Equal texts near each other are worked
+    out once.
+    """
+    def work(*columns: pa.Array) -> pa.Array:
         if not len(columns[0]):
-            return pa.array([], pa.list_(pa.string()))
+            return pa.array([], _COMPARED)
         every = pa.chunked_array(columns).dictionary_encode(null_encoding="encode").chunks  # one dictionary for all
-        found = pa.array(_encode(every[-1].dictionary, anchors), pa.string())
-        at = np.stack([e.indices.to_numpy() for e in every], axis=1).ravel()
+        found = encode(every[-1].dictionary)
+        at = np.stack([e.indices.to_numpy() for e in every], axis=1)
         del every
         pa.default_memory_pool().release_unused()  # a worker that waits would keep it
-        return pa.ListArray.from_arrays(pa.array(range(0, len(at) + 1, len(columns)), pa.int32()), found.take(pa.array(at)))
-
-    return F.arrow_udf(encode, "array<string>")(*texts)
-
-
-def likeness(a: Column, b: Column, anchors: int = ANCHORS) -> Column:
-    """Share of anchors that two fingerprints have in common and in the same order, 0 to 1.
-
-    Equal fingerprints give 1, and an empty one is like no other. Null counts as empty.
-    """
-    def compare(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series([_alike(p or "", q or "", anchors) for p, q in zip(x, y)], dtype=float)
+        near = pa.array([alike(found[i], found[j]) for i, *rest in at.tolist() for j in rest], pa.float64())
+        listed = pa.array([base64.b64encode(f).decode() for f in found], pa.string()).take(pa.array(at.ravel()))
+        rows = lambda values, n: pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * n), values)
+        return pa.StructArray.from_arrays([rows(listed, len(columns)), rows(near, len(columns) - 1)], fields=list(_COMPARED))
 
-    return F.pandas_udf(compare, "double")(a, b)
+    return F.arrow_udf(work, "fingerprints array<string>, likeness array<double>")(text, *others)
