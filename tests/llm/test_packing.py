@@ -1,5 +1,6 @@
 import os
 import random
+import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -17,7 +18,8 @@ def test_ids_equal_the_reference_tokenizer():
     rng, t = random.Random(8), tokenizer()
     encode = packing.encoder(os.environ["TOKENIZER_DIR"])
     bits = ["a", "word", "It's", "é", "漢字", "😀", " ", " ", " ", "  ", "\n", "\t", " ", "\x1c", "\x85", "\r\n", "12", "!", "...", "'", "<|endoftext|>", "'ll"]
-    texts = ["".join(rng.choices(bits, k=rng.randint(0, 30))) for _ in range(5000)] + ["", " ", "a" * 5000, " x", "x ", "a  b", "a b"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 30))) for _ in range(5000)] + ["", " ", "a" * 5000, " x", "x ", "a  b", "a b",
+                                                                                            "a" + " " * 1_000_000 + "b"]
     for text, e in zip(texts, t.encode_batch(texts, add_special_tokens=False)):
         assert np.frombuffer(encode(text), dtype="<u4").tolist() == e.ids, text
 
@@ -66,5 +68,16 @@ def test_a_level_is_chosen_by_the_sum_of_squares():
         packer.add(i, np.arange(size, dtype="<u4"))
 
 
+def test_report_gives_place_and_checksum_of_every_piece(spark, tmp_path):
+    rows = [(1, "one two three"), (2, None), (3, "word " * 5000), (4, "a" + " " * 300_000)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = packing.packing_report(spark, str(tmp_path)).collect()
+    for i, text in rows:
+        ids = np.array(tokenizer().encode(text or "", add_special_tokens=False).ids + [packing.END], dtype="<u4")
+        pieces = sorted((r for r in got if r.doc_id == i), key=lambda r: r.start)
+        assert sum(r.length for r in pieces) == pieces[0].doc_tokens == len(ids)
+        assert all(r.ids_crc32 == zlib.crc32(ids[r.start:r.start + r.length].tobytes()) for r in pieces)
+
+
 def test_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 LENGTH = 2048
 END = 1
 RANKS = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k.json"
 #: The vocabulary's published split pattern and its only special token.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
@@ -30,15 +31,33 @@ SPECIAL = {"<|endoftext|>": 50256}
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+@lru_cache(maxsize=2)
+def _any_text(folder: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, VOCABULARY))
+
+
 @lru_cache(maxsize=2)
 def encoder(folder: str):
-    """A function from a text to its token ids."""
+    """A function from a text to its token ids.
+
+    The faster library gives up on very long runs of white space; such texts go to the other one, which
+    gives the same ids.
+    """
     import tiktoken
 
     with open(os.path.join(folder, RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(_any_text(folder).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    return encode
 
 
 class Packer:
