@@ -23,7 +23,7 @@ def test_equals_python_matching(spark, tmp_path):
     bits = ["password", "TOKEN", "api_key", "ApiKey", '"', "'", " = ", ":", "=", " ", "é", "😀", "\n", "abcdef0123456789", "0f" * 5,
             "AKIA", "ABCDEFGHIJ0123", "AKIAABCDEFGH", "x-y_z/+", "Zz9." * 4, "word"]
     texts = ["".join(rng.choices(bits, k=rng.randint(0, 40))) for _ in range(400)]
-    texts += [None, "", "secret: token: abcdefghijklmn", "password=" + "a" * 12, "a" * 50000, "token=abcdefabcdefabcdef" * 20, texts[0]]
+    texts += [None, "", "secret: token: abcdefghijklmn", "password=" + "a" * 12, "a" * 50000, "token=abcdefabcdefabcdef" * 20, "0123456789abcdef " * 100_000, texts[0]]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)] + [(None, texts[0], None), (0, texts[0], "")],
                                  "doc_id long, text string, blob string").repartition(4)
     got = S.scan_secrets(docs, str(tmp_path / "ledger")).collect()

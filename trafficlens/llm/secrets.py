@@ -47,6 +47,14 @@ SALTS = 16
 LEDGER = f"blob string, rules array<string>, findings {SPAN}"
 
 
+def running_sums(numbers: Column) -> Column:
+    """Sums of all entries up to each one. Each round doubles how far a sum reaches back."""
+    def reach(total, k):
+        return F.transform(total, lambda x, i: x + F.when(i >= k, F.get(total, i - k)).otherwise(0))
+
+    return F.aggregate(F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda k: k < F.size(numbers)), numbers, reach)
+
+
 def spans(text: Column, rule: Rule) -> Column:
     """Findings of one rule, in code points with an exclusive end.
 
@@ -54,18 +62,19 @@ def spans(text: Column, rule: Rule) -> Column:
     """
     whole = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     part = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
-    gaps = F.split(text, rule.pattern, -1)
+    zipped = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), whole.alias("whole"), part.alias("part"))
+    lengths = F.transform(F.filter(zipped, lambda m: m["whole"].isNotNull()), lambda m: F.struct(
+        *[F.char_length(m[c]).alias(c) for c in ("gap", "whole", "part")]))
 
-    def add(state, m):
-        begin = state["at"] + F.char_length(m["gaps"])
-        end = begin + F.char_length(m["whole"])
-        hit = F.array(F.struct(F.lit(rule.name).alias("rule"), begin.alias("begin"), end.alias("end")))
-        found = F.when(F.char_length(m["part"]) >= rule.least, F.concat(state["found"], hit)).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+    def place(m):
+        ends = running_sums(F.transform(m, lambda x: x["gap"] + x["whole"]))
+        placed = F.transform(F.arrays_zip(m.alias("m"), ends.alias("end")), lambda x: F.struct(
+            F.lit(rule.name).alias("rule"), (x["end"] - x["m"]["whole"]).alias("begin"), x["end"].alias("end"), x["m"]["part"].alias("part")))
+        return F.transform(F.filter(placed, lambda x: x["part"] >= rule.least), lambda x: F.struct(x["rule"], x["begin"], x["end"]))
 
-    matches = F.filter(F.arrays_zip(gaps.alias("gaps"), whole.alias("whole"), part.alias("part")), lambda m: m["whole"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
-    return F.when(text.rlike(rule.hint), F.aggregate(matches, start, add)["found"]).otherwise(F.array().cast(SPAN))
+    # the lengths are used several times but worked out once
+    found = F.get(F.transform(F.array(lengths), place), F.lit(0))
+    return F.when(text.rlike(rule.hint), found).otherwise(F.array().cast(SPAN)).cast(SPAN)
 
 
 def read_ledger(spark, ledger: str) -> DataFrame:
@@ -110,9 +119,11 @@ def scan_secrets(docs: DataFrame, ledger: str, rules=RULES, path_column: str = "
     scanned.write.mode("append").parquet(ledger)
     rank = F.array(*[F.lit(r.name) for r in rules])
     # most contents hold nothing, so only those with findings are repeated for each salt
+    # a pair of content and rule may stand in the ledger twice, with the same findings
     known = (read_ledger(spark, ledger).where(F.size("findings") > 0)
-             .groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_set("findings"))).alias("all"))
-             .select("blob", F.filter("all", lambda f: F.array_contains(rank, f["rule"])).alias("some")))
+             .select("blob", "findings", F.explode(F.array_intersect("rules", rank)).alias("rule"))
+             .groupBy("blob", "rule").agg(F.first(F.filter("findings", lambda f: f["rule"] == F.col("rule"))).alias("found"))
+             .groupBy("blob").agg(F.flatten(F.collect_list("found")).alias("some")))
     ordered = F.transform(F.array_sort(F.transform("some", lambda f: F.struct(
         f["begin"].alias("begin"), F.array_position(rank, f["rule"]).alias("rank"), f["end"].alias("end"), f["rule"].alias("rule")))),
         lambda f: F.struct(f["rule"].alias("rule"), f["begin"].alias("begin"), f["end"].alias("end")))
