@@ -1,4 +1,5 @@
 import corpus_pipeline as pipeline
+from trafficlens.llm import lines, mixing, similar
 
 
 def test_stages_run_in_order_and_keep_the_documents_columns(spark, data_dir):
@@ -25,3 +26,15 @@ def test_clean_documents_pass_the_filters_and_copies_do_not(spark, tmp_path):
     for _, stage in pipeline.STAGES[:3]:
         docs = stage(spark, docs, str(tmp_path))
     assert sorted(r.doc_id for r in docs.collect()) == [*range(40), 99]
+
+
+def test_extra_columns_pass_all_stages_unchanged(spark):
+    names = ["_id", "_text", "_copies", "_node", "_of", "row", "_cut", "salt"]
+    text = lambda i: "\n".join(f"line {i} {k} of some text with words" for k in range(8))
+    docs = spark.createDataFrame([(i, text(i), "en", "s", *[f"{c}{i}" for c in names]) for i in [*range(20), 3]] + [(30, text(5) + "\nmore", "en", "s", *names)],
+                                 "doc_id long, text string, lang string, source string, " + ", ".join(f"{c} string" for c in names))
+    for stage in (lines.remove_repeated_lines, mixing.repeat_documents, similar.drop_near_copies):
+        got = stage(docs).collect()
+        assert len(got) > 10
+        for r in got:
+            assert [r[c] for c in names] == (names if r.doc_id == 30 else [f"{c}{r.doc_id}" for c in names])

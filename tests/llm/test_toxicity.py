@@ -27,6 +27,11 @@ def test_segments_equal_their_recursive_definition():
         assert [g[2] for g in got] == pytest.approx([e[2] for e in expected])
 
 
+def test_long_texts_take_linear_time():
+    # each of a million words begins lower than all before it
+    assert len(T.segments(np.tile([1.0, -1.5], 500_000))) == 500_000
+
+
 def corpus(rng, n):
     words = ["".join(rng.choices("aeinrst", k=rng.randint(2, 7))) for _ in range(400)]
     rows = []

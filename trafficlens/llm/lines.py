@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
+#: Places of one passage are dealt to so many tasks, since a passage may stand in most documents.
+SALTS = 8
 _LAST = (1 << 63) - 1
 
 
@@ -53,12 +55,14 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES, id_column
         "_id", "_text", F.col("w.begin").alias("begin"), F.col("w.end").alias("end"), F.col("w.x").alias("x"), F.col("w.y").alias("y"))
     place = F.struct("_id", "_text", "begin")
     repeated = (found.groupBy("x", "y").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where("first < last").select("x", "y", "first"))
-    covered = (found.join(repeated, ["x", "y"]).where(place > F.col("first"))
+                .where("first < last").select("x", "y", "first", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    salted = found.withColumn("salt", F.pmod(F.xxhash64("_id", "_text"), F.lit(SALTS)).cast("int"))
+    covered = (salted.join(repeated, ["x", "y", "salt"]).where(place > F.col("first"))
                .groupBy("_id", "_text").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("_cut")))
-    kept = docs.select(*columns, F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST)).alias("_id"),
+    # input columns stay in one struct, so their names can't clash with those added here
+    kept = docs.select(F.struct(*columns).alias("row"), F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST)).alias("_id"),
                        F.xxhash64(text_column).alias("_text")).join(covered, ["_id", "_text"], "left")
-    text, cut = F.col(text_column), F.col("_cut")
+    text, cut = F.col("row")[text_column], F.col("_cut")
 
     # windows are in order of both ends, so what stays is the stretch before each and after the last
     def uncovered(lines):
@@ -73,7 +77,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES, id_column
     breaks = lambda t: F.char_length(t) - F.char_length(F.replace(t, F.lit("\n"), F.lit(""))) + 1
     kept = kept.withColumn("_left", F.when(cut.isNotNull(), _once(F.split(text, "\n", -1), uncovered)))
     n = breaks(text)
-    return kept.select(*[F.coalesce("_left.text", text).alias(c) if c == text_column else F.col(c) for c in columns],
+    return kept.select(*[F.coalesce("_left.text", text).alias(c) if c == text_column else F.col("row")[c].alias(c) for c in columns],
                        n.cast("long").alias("n_lines"), (n - F.coalesce("_left.n", n)).cast("long").alias("n_removed"))
 
 

@@ -99,10 +99,10 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     copies = (mix_sources(docs, **options).where("copies > 0")
               .groupBy(F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("text_hash").alias("_text"))
               .agg(F.max("copies").alias("_copies")))
-    keyed = docs.withColumns({"_id": F.coalesce(F.col(options.get("id_column", "doc_id")).cast("long"), F.lit(0)),
-                              "_text": F.xxhash64(options.get("text_column", "text"))})
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col(options.get("id_column", "doc_id")).cast("long"), F.lit(0)).alias("_id"),
+                        F.xxhash64(options.get("text_column", "text")).alias("_text"))
     return (keyed.join(copies, ["_id", "_text"]).withColumn("_again", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(docs.columns))
+            .select("row.*"))
 
 
 def mix_report(spark, root: str) -> DataFrame:

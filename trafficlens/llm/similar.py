@@ -223,15 +223,15 @@ def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     copies = materialize(rows.groupBy("id", "node").agg(F.min(first).alias("stays"), F.count(F.lit(1)).alias("n"))
                          .where("not stays or n > 1")
                          .select(F.col("id").alias("_of"), F.col("node").alias("_text"), "stays"), "near-copies")
-    keyed = docs.withColumns({"_id": F.col(id_column).cast("long"),
-                              "_node": F.when(F.col(text_column).isNotNull(), F.xxhash64(text_column))})
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(*docs.columns).alias("_hash"), F.col(id_column).cast("long").alias("_id"),
+                        F.when(F.col(text_column).isNotNull(), F.xxhash64(text_column)).alias("_node"))
     same = F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_node") == F.col("_text"))
-    single = keyed.join(copies, same, "left_anti").select(docs.columns)
+    single = keyed.join(copies, same, "left_anti").select("row.*")
     repeated = copies.where("stays")
     if repeated.isEmpty():
         return single
-    one = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")
-    return single.unionByName(keyed.join(repeated, same, "left_semi").groupBy("_id", "_node").agg(one).select("row.*"))
+    one = keyed.join(repeated, same, "left_semi").groupBy("_id", "_node").agg(F.min_by("row", "_hash").alias("row"))
+    return single.unionByName(one.select("row.*"))
 
 
 def near_copy_report(spark, root: str) -> DataFrame:

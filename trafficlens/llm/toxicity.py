@@ -97,25 +97,25 @@ def repeated_scores(words: W.Words, which: np.ndarray, scores: np.ndarray) -> np
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments ``(begin, end, score)``, in linear time.
 
-    Candidates are kept with the running total before and after them. A new one joins those back to
-    the latest that began lower, if its end is higher than that one's.
+    Candidates are kept with the running total before and after them, and with the latest earlier one
+    that began lower. A new one joins those back to the latest that began lower, if its end is higher
+    than that one's. Links skip what a search has passed before, so no candidate is passed twice.
     """
-    total = np.concatenate(([0.0], np.cumsum(scores)))
-    found: list[tuple[int, int, float, float]] = []
+    total = np.concatenate(([0.0], np.cumsum(scores))).tolist()
+    found: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
-        begin, end, left, right = i, i + 1, total[i], total[i + 1]
+        begin, left, right = i, total[i], total[i + 1]
+        j = len(found) - 1
         while True:
-            j = len(found) - 1
-            skipped = []
             while j >= 0 and found[j][2] >= left:
-                skipped.append(j)
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= right:
                 break
-            begin, left = found[j][0], found[j][2]
+            begin, _, left, _, below = found[j]
             del found[j:]
-        found.append((begin, end, left, right))
-    return [(b, e, float(r - l)) for b, e, l, r in found]
+            j = below
+        found.append((begin, i + 1, left, right, j))
+    return [(b, e, r - l) for b, e, l, r, _ in found]
 
 
 def significant(scores: np.ndarray, decay: float) -> list[tuple[int, int, float]]:
