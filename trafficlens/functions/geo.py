@@ -99,3 +99,18 @@ def lon_pad_degrees(abs_lat: Column, radius_m: float,
 def earth_lat_pad_degrees(radius_m: float, earth_radius_m: float = config.EARTH_RADIUS_M) -> float:
     """Latitude span of a great-circle radius, with a safety margin."""
     return math.degrees(radius_m / earth_radius_m) * 1.001
+
+
+def z_order(lat: str | Column, lon: str | Column) -> Column:
+    """A long that orders places along a curve on which near ones mostly stay near.
+
+    The bits of both coordinates alternate, 16 of each.
+    """
+    def spread(x, degrees):
+        inside = F.coalesce(F.nanvl(_col(x), F.lit(0.0)), F.lit(0.0)) / degrees + 0.5
+        bits = F.least(F.greatest(F.floor(inside * 65536), F.lit(0)), F.lit(65535)).cast("long")
+        for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        return bits
+
+    return F.shiftleft(spread(lat, 180.0), 1).bitwiseOR(spread(lon, 360.0))

@@ -120,11 +120,12 @@ def nearest(centres: DataFrame, points: DataFrame, point_key: str, tile_deg: flo
     """For each centre, the point with the smallest haversine distance, ties to the smaller key.
 
     An exact search over tiles of doubling size. At each level an unsettled centre probes the
-    3 × 3 tiles around its own and is joined, broadcast (the centres are a bounded top-k
-    table), with the points on the tile key. A centre is settled once its best candidate is
-    nearer than any point outside the probed block can be; the rest move to tiles twice as
-    large. At the last level a tile spans the globe, so every centre is settled.
+    3 × 3 tiles around its own and is joined with the points on the tile key. A centre is settled
+    once its best candidate is nearer than any point outside the probed block can be; the rest move
+    to tiles twice as large. At the last level a tile spans the globe, so every centre is settled.
+    Points with a NaN position are never nearest.
     """
+    points = points.where(~F.isnan("lat") & ~F.isnan("lon"))
     levels = int(math.ceil(math.log2(360.0 / tile_deg))) + 1
     todo = centres.select("cluster_id", "center_lat", "center_lon")
     dist = geo.haversine_m("center_lat", "center_lon", "lat", "lon")
@@ -138,7 +139,7 @@ def nearest(centres: DataFrame, points: DataFrame, point_key: str, tile_deg: flo
                          (_tile(F.col("center_lon"), size) + F.col("s.dx")).alias("tile_lon")))
         keyed = points.select(point_key, "lat", "lon", _tile(F.col("lat"), size).alias("tile_lat"),
                               _tile(F.col("lon"), size).alias("tile_lon"))
-        best = (keyed.join(F.broadcast(probe), ["tile_lat", "tile_lon"]).withColumn("distance_m", dist)
+        best = (keyed.join(probe, ["tile_lat", "tile_lon"]).withColumn("distance_m", dist)
                 .groupBy("cluster_id", "center_lat")
                 .agg(F.min_by(F.struct(point_key, "distance_m"), F.struct("distance_m", point_key)).alias("n")))
         last = level == levels - 1

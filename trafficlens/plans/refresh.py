@@ -1,18 +1,130 @@
-"""Incremental refresh: keep hotspot identities stable when new months of tickets arrive.
+"""Incremental refresh: hotspots and hourly table follow each new batch of tickets.
 
-Clustering is global, so a refresh re-clusters all cells; the new clusters are then matched
-to the previous run's clusters by the core cells they share. A new cluster keeps the old id
-when each is the other's best match (most shared core cells, ties to the smaller id);
-splits, merges and new clusters get fresh ids above every id used before, numbered in the
-order of the clusters' own ids. Matching is two aggregations and a join over core cells.
+The state lies in one folder: clusters of cells, totals per cell, and counts per cell, date and hour.
+A batch is added to the tiles and dates that it touches; all other files stay as they are. The new
+clusters are matched to the previous ones by the core cells they share. A new cluster keeps the old id
+when each is the other's best match (most shared core cells, ties to the smaller id); splits, mergers
+and new clusters get fresh ids above those of the previous run, numbered in the order of the clusters'
+own ids.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from trafficlens.functions.tickets import local_instant
+from trafficlens.operators.growing import TILE_CELLS, add_cells, labelled_cells
 from trafficlens.operators.indexing import with_global_index
+from trafficlens.plans import clusters as C
+from trafficlens.plans import trends as TR
+from trafficlens.session import inputs_state, materialize, memo, work_path
+from trafficlens.sources import runs, tables
+
+HOURS = "lat_cell long, lon_cell long, date date, hour int, n long"
+TOTALS = ("lat_cell long, lon_cell long, count long, lat_sum decimal(28,10), lon_sum decimal(28,10), id_count long, "
+          "two_wheeler_count long, helmet_count long, one_way_count long, plate_count long")
+
+
+def _add(batch_rows: DataFrame, folder: str, part, keys: list[str], schema: str, batch: str) -> None:
+    """Add counts to the parts of a table that they fall in."""
+    spark = batch_rows.sparkSession
+    if runs.holds(spark, folder, batch):
+        return
+    keyed = materialize(batch_rows.withColumn("part", part.cast("string")), "refresh-batch")
+    if runs.complete_runs(spark, folder):
+        parts = [r.part for r in keyed.select("part").distinct().collect()]  # tiles of the map or days
+        before = runs.read(spark, folder, schema, parts).withColumn("part", part.cast("string"))
+        keyed = before.unionByName(keyed)
+    sums = [F.sum(c).alias(c) for c in keyed.columns if c not in (*keys, "part")]
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    runs.replace(keyed.groupBy("part", *keys).agg(*sums).select("part", *typed), folder, part="part", batch=batch)
+
+
+def add_tickets(tickets: DataFrame, folder: str, batch: str) -> None:
+    """Add a batch of tickets, with a name of its own, to the state in ``folder``.
+
+    A batch counts once: one that was added before is skipped, and one that failed half-way can be
+    added again.
+    """
+    parking = C.parking_tickets(tickets)
+    totals = materialize(C.cell_aggregates(parking), "refresh-totals")
+    add_cells(totals, f"{folder}/clusters", batch)
+    tile = F.concat_ws("_", *[F.floor(F.col(c) / TILE_CELLS) for c in ("lat_cell", "lon_cell")])
+    _add(totals, f"{folder}/totals", tile, ["lat_cell", "lon_cell"], TOTALS, batch)
+    _add(TR.hourly_cells(parking), f"{folder}/hours", F.col("date"), ["lat_cell", "lon_cell", "date", "hour"], HOURS, batch)
+
+
+def refreshed_cells(spark, folder: str) -> DataFrame:
+    """Labelled cells with their totals, as a full clustering gives them."""
+    return runs.read(spark, f"{folder}/totals", TOTALS).join(labelled_cells(spark, f"{folder}/clusters"), ["lat_cell", "lon_cell"])
+
+
+def refreshed_hourly(spark, folder: str, labels: DataFrame, top: DataFrame) -> DataFrame:
+    """The hourly table of the hotspots ``top``."""
+    return TR.hourly_of_cells(runs.read(spark, f"{folder}/hours", HOURS), labels, top)
+
+
+def last_month_refresh(spark, root: str) -> dict[str, DataFrame]:
+    """The feed's last month of receipt added to all that came before it.
+
+    Returns the labelled ``cells``, those of the run ``before``, the hotspots ``top`` and the ``hourly`` table.
+    """
+    def build():
+        feed, folder = tables.read_violations(spark, root), work_path(spark, "refresh")
+        month = F.date_trunc("month", "received_at")
+        last = feed.agg(F.max(month)).first()[0]
+        add_tickets(feed.where(month < F.lit(last)), folder, "before")
+        before = materialize(refreshed_cells(spark, folder), "refresh-cells")
+        add_tickets(feed.where(month == F.lit(last)), folder, "last-month")
+        cells = materialize(refreshed_cells(spark, folder), "refresh-cells")
+        top = materialize(C.top_by_volume(C.summarize_clusters(cells)), "refresh-top")
+        return {"before": before, "cells": cells, "top": top, "hourly": materialize(refreshed_hourly(spark, folder, cells, top), "refresh-hourly")}
+    return memo(spark, f"refresh@{root.rstrip('/')}@{inputs_state(spark, root)}", build)
+
+
+def incremental_hotspot_refresh(spark, root: str) -> DataFrame:
+    """Hotspots after the last month of tickets, under the ids they had before where they are the same.
+
+    ``hours`` and ``last_date`` tell how far the hourly table of each hotspot reaches.
+    """
+    state = last_month_refresh(spark, root)
+    hours = state["hourly"].groupBy("cluster_id").agg(F.count(F.lit(1)).alias("hours"), F.max("date").alias("last_date"))
+    top = with_stable_ids(state["top"].join(hours, "cluster_id", "left"), identity_map(state["before"], state["cells"]))
+    return top.select("cluster_id", "run_cluster_id", "kept_id", "center_lat", "center_lon", "violation_count", "volume_rank",
+                      F.coalesce("hours", F.lit(0)).alias("hours"), "last_date")
+
+
+def shared_core_cells(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Pairs of an old and a new cluster with the core cells that they share.
+
+    A cluster that shares none has one row, with the other id null. ``same_hotspot`` is true when each
+    shares most with the other, ties to the smaller id.
+    """
+    core = lambda cells, name: cells.where("is_core").select("lat_cell", "lon_cell", F.col("cluster_id").alias(name))
+    a, b = core(old, "old_cluster_id"), core(new, "new_cluster_id")
+    shared = materialize(a.join(b, ["lat_cell", "lon_cell"]).groupBy("old_cluster_id", "new_cluster_id")
+                         .agg(F.count(F.lit(1)).alias("shared_core_cells")), "shared-core-cells")
+    most = lambda by, other: shared.groupBy(by).agg(F.min_by(other, F.struct(-F.col("shared_core_cells"), F.col(other))).alias(other))
+    same = most("old_cluster_id", "new_cluster_id").join(most("new_cluster_id", "old_cluster_id"), ["old_cluster_id", "new_cluster_id"])
+    pairs = shared.join(same.withColumn("same", F.lit(True)), ["old_cluster_id", "new_cluster_id"], "left")
+    alone = [cells.select(name).distinct().join(shared, name, "left_anti") for cells, name in ((a, "old_cluster_id"), (b, "new_cluster_id"))]
+    return (pairs.unionByName(alone[0], allowMissingColumns=True).unionByName(alone[1], allowMissingColumns=True)
+            .select("old_cluster_id", "new_cluster_id", F.coalesce("shared_core_cells", F.lit(0)).alias("shared_core_cells"),
+                    F.coalesce("same", F.lit(False)).alias("same_hotspot")))
+
+
+#: Successive exports overlap: the older one ends at the second date, the newer one begins at the first.
+OVERLAP = ("2024-03-01", "2024-04-01")
+
+
+def hotspot_identity_map(spark, root: str) -> DataFrame:
+    """Clusters of two overlapping exports of the feed, each clustered by itself, and which are the same."""
+    feed = tables.read_violations(spark, root)
+    begin, end = (local_instant(F.lit(d).cast("timestamp_ntz")) for d in OVERLAP)
+    label = lambda some: C.label_cells(materialize(C.parking_tickets(some).select("lat_cell", "lon_cell").distinct(), "export-cells"))
+    return shared_core_cells(label(feed.where(F.col("received_at") < end)), label(feed.where(F.col("received_at") >= begin)))
 
 
 def identity_map(previous: DataFrame, current: DataFrame) -> DataFrame:

@@ -21,15 +21,15 @@ def hotspot_cells(labels: DataFrame, top: DataFrame) -> DataFrame:
             .join(F.broadcast(top.select("cluster_id", "center_lat", "center_lon")), "cluster_id"))
 
 
-def hourly_trends(parking: DataFrame, labels: DataFrame, top: DataFrame) -> DataFrame:
-    """One row per hotspot, date and hour with tickets; no zero rows.
-
-    Tickets are first counted per cell and hour, so the join with the hotspots' cells handles
-    the much smaller counts and a crowded cell costs one row per hour.
-    """
+def hourly_cells(parking: DataFrame) -> DataFrame:
+    """Tickets per cell, date and hour of writing; those without a readable time are left out."""
     timed = parking.withColumn("t", T.written_time("created_datetime")).where(F.col("t").isNotNull())
-    per_cell = timed.groupBy("lat_cell", "lon_cell", F.to_date("t").alias("date"),
-                             F.hour("t").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    return timed.groupBy("lat_cell", "lon_cell", F.to_date("t").alias("date"),
+                         F.hour("t").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def hourly_of_cells(per_cell: DataFrame, labels: DataFrame, top: DataFrame) -> DataFrame:
+    """Counts per cell and hour added up to hotspots."""
     joined = per_cell.join(hotspot_cells(labels, top), ["lat_cell", "lon_cell"])
     agg = joined.groupBy("cluster_id", "date", "hour", "center_lat", "center_lon") \
         .agg(F.sum("n").cast("long").alias("violation_count"))
@@ -38,6 +38,15 @@ def hourly_trends(parking: DataFrame, labels: DataFrame, top: DataFrame) -> Data
                       "violation_count", "center_lat", "center_lon")
 
 
+def hourly_trends(parking: DataFrame, labels: DataFrame, top: DataFrame) -> DataFrame:
+    """One row per hotspot, date and hour with tickets; no zero rows.
+
+    Tickets are first counted per cell and hour, so the join with the hotspots' cells handles
+    the much smaller counts and a crowded cell costs one row per hour.
+    """
+    return hourly_of_cells(hourly_cells(parking), labels, top)
+
+
 def _in_history(date_col: str = "date"):
     return F.col(date_col).between(F.lit(config.HISTORY_START).cast("date"), F.lit(config.HISTORY_END).cast("date"))
 

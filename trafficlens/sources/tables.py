@@ -83,6 +83,19 @@ SPEED_SURVEYS_SCHEMA = StructType([
     StructField("speed_drop", DoubleType()),
 ])
 
+STREET_NODES_SCHEMA = StructType([
+    StructField("node_id", LongType()),
+    StructField("lat", DoubleType()),
+    StructField("lon", DoubleType()),
+])
+
+STREET_LINKS_SCHEMA = StructType([
+    StructField("link_id", LongType()),
+    StructField("from_node", LongType()),
+    StructField("to_node", LongType()),
+    StructField("seconds", IntegerType()),
+])
+
 SCHEMAS = {
     "violations": VIOLATIONS_SCHEMA,
     "road_segments": ROAD_SEGMENTS_SCHEMA,
@@ -91,6 +104,8 @@ SCHEMAS = {
     "depots": DEPOTS_SCHEMA,
     "dispatch_requests": DISPATCH_REQUESTS_SCHEMA,
     "speed_surveys": SPEED_SURVEYS_SCHEMA,
+    "street_nodes": STREET_NODES_SCHEMA,
+    "street_links": STREET_LINKS_SCHEMA,
 }
 
 
