@@ -23,7 +23,7 @@ from trafficlens.sources import runs
 CELLS = "lat_cell long, lon_cell long, is_core boolean, touches array<long>, tile string"
 COMPONENTS = "component long, root long"
 #: Side in cells of the tiles that are read and replaced.
-TILE_CELLS = 256
+TILE_CELLS = 512
 
 
 def _tile(lat, lon):

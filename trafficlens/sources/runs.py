@@ -44,7 +44,8 @@ def replace(df: DataFrame, folder: str, part: str | None = None, batch: str | No
     spark = df.sparkSession
     name = f"run={max(_runs(spark, folder), default=0) + 1:08d}" + (f"-{batch}" if batch else "")
     value = F.lit("all") if part is None else F.coalesce(F.col(part).cast("string"), F.lit("null"))
-    df.withColumn("_part", value).write.partitionBy("_part").mode("errorifexists").parquet(f"{folder}/{name}")
+    # few files per part, while a large part is still written by several tasks
+    df.withColumn("_part", value).hint("rebalance", "_part").write.partitionBy("_part").mode("errorifexists").parquet(f"{folder}/{name}")
 
 
 def read(spark: SparkSession, folder: str, schema, parts: list[str] | None = None) -> DataFrame:
