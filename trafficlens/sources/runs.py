@@ -43,18 +43,28 @@ def replace(df: DataFrame, folder: str, part: str | None = None, batch: str | No
     """Write ``df`` as a new run: the whole table, or the values of column ``part`` that it holds."""
     spark = df.sparkSession
     name = f"run={max(_runs(spark, folder), default=0) + 1:08d}" + (f"-{batch}" if batch else "")
-    value = F.lit("all") if part is None else F.coalesce(F.col(part).cast("string"), F.lit("null"))
+    if part is None:
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        return
     # few files per part, while a large part is still written by several tasks
+    value = F.coalesce(F.col(part).cast("string"), F.lit("null"))
     df.withColumn("_part", value).hint("rebalance", "_part").write.partitionBy("_part").mode("errorifexists").parquet(f"{folder}/{name}")
 
 
-def read(spark: SparkSession, folder: str, schema, parts: list[str] | None = None) -> DataFrame:
-    """The newest rows of every part, or only of ``parts``; raises MissingTableError if there is no run."""
+def read(spark: SparkSession, folder: str, schema=None, parts: list[str] | None = None) -> DataFrame:
+    """The newest rows of every part, or only of ``parts``; raises MissingTableError if there is no run.
+
+    A table that is always replaced as a whole needs no ``schema``.
+    """
     newest: dict[str, str] = {}
     runs = complete_runs(spark, folder)
     if not runs:
         raise MissingTableError(f"no table at {folder}; run the job that writes it first")
     for name in runs:
-        newest |= {child: f"{folder}/{name}/{child}" for child in _children(spark, f"{folder}/{name}") if child.startswith("_part=")}
+        children = _children(spark, f"{folder}/{name}")
+        if any(child.startswith("part-") for child in children):
+            newest = {"": f"{folder}/{name}"}
+        newest |= {child: f"{folder}/{name}/{child}" for child in children if child.startswith("_part=")}
     paths = [path for child, path in newest.items() if parts is None or child[6:] in parts]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths) if paths else spark.createDataFrame([], schema)
