@@ -57,10 +57,10 @@ TIE_BREAK_COLUMNS = ["violation_type", "created_datetime", "location"] + [
 
 
 def winner_order():
-    """Sort key of the current record: latest receipt, then smaller offence text,
+    """Sort key of the current record: latest receipt (none at all comes last), then smaller offence text,
     written time and address, then the remaining columns in table order, each with nulls
     last, so that every pair of distinct rows is ordered."""
-    parts = [(-F.unix_micros("received_at")).alias("k0")]
+    parts = [F.col("received_at").isNull().alias("undated"), (-F.unix_micros("received_at")).alias("k0")]
     for c in TIE_BREAK_COLUMNS:
         parts += [F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(f"v_{c}")]
     return F.struct(*parts)
