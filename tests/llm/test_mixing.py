@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -42,6 +43,20 @@ def test_each_source_comes_near_its_target(spark):
         assert abs(sum(r.copies * r.size for r in mine) - target[s]) <= max(20, 0.005 * target[s])
 
 
+def test_rates_tilt_by_size_and_meet_the_targets(spark):
+    sizes = {"less": [3, 3, 40, 900, 20000], "more": [1, 8, 70, 500], "whole": [5, 6], "none": [0, 0], None: [10, 20, 4000]}
+    target = {"less": 6000.0, "more": 1100.0, "whole": 22.0, "none": 0.0, None: 12.0}
+    rows = [(s, n, sizes[s].count(n)) for s in sizes for n in set(sizes[s])]
+    targets = [(s, sum(sizes[s]), target[s]) for s in sizes]
+    got = {r.source: r.multiplier for r in mixing.source_multipliers(
+        spark.createDataFrame(rows, "source string, size long, n long"),
+        spark.createDataFrame(targets, "source string, source_size long, target double")).collect()}
+    assert got["none"] is None and got["whole"] == math.inf and got["less"] < 0 < got["more"]
+    for s in ("less", "more", None):
+        taken = sum(n * min(2, math.exp(got[s] * math.log2(n + 1))) for n in sizes[s])
+        assert taken == pytest.approx(target[s], rel=1e-5)
+
+
 def test_documents_are_repeated_as_often_as_taken(spark):
     docs = spark.createDataFrame([(i, f"t{i} " * (i % 7 + 1), "ab"[i % 2]) for i in range(60)] + [(None, "n", "a")],
                                  "doc_id long, text string, source string")
