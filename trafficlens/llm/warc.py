@@ -2,7 +2,8 @@
 
 Payload bytes are stored once, under their SHA-256 digest, which is checked when they are read.
 Record headers are stored apart, exactly as they stand in a WARC file. Joining both restores every
-original record, and :func:`export_warc` writes them as plain ``.warc`` files.
+original record byte by byte, and :func:`export_warc` writes them as plain ``.warc`` files. What is
+reported of a record is parsed from its restored bytes.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.session import work_path
+from trafficlens.session import materialize, work_path
 
 CRLF = "\r\n"
 CAPTURED = "2024-01-01T00:00:00Z"
@@ -50,8 +51,10 @@ def write_archive(pages: DataFrame, archive: str, least_bytes: int = 0) -> None:
     (rows.withColumn("at", F.xxhash64("page_id", "url")).join(first, ["digest", "at"])
      .groupBy("digest", "at").agg(F.first("payload").alias("payload")).drop("at").write.parquet(f"{archive}/payloads"))
     heads = rows.select("page_id", "url", "digest", F.octet_length("payload").alias("bytes"), base32_sha1(F.col("payload")).alias("sha1"))
-    last = heads.groupBy("digest").agg(F.max("page_id").alias("last"))
-    revisit = (F.col("bytes") >= least_bytes) & (F.coalesce("page_id", F.lit(-(1 << 63))) < F.col("last"))
+    # written first, so that the join can split a payload that very many pages share
+    last = materialize(heads.groupBy("digest").agg(F.max("page_id").alias("last"), F.count(F.lit(1)).alias("n"))
+                       .where("n > 1").select("digest", "last"), "warc-shared")
+    revisit = F.coalesce((F.col("bytes") >= least_bytes) & (F.coalesce("page_id", F.lit(-(1 << 63))) < F.col("last")), F.lit(False))
 
     def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(CRLF))
@@ -63,35 +66,53 @@ def write_archive(pages: DataFrame, archive: str, least_bytes: int = 0) -> None:
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
         F.when(revisit, F.concat(line("WARC-Refers-To", record_id(F.col("last"))), line("WARC-Profile", F.lit(PROFILE)))),
         line("Content-Type", F.lit("text/html")), line("Content-Length", F.when(revisit, 0).otherwise(F.col("bytes"))))
-    heads.join(last, "digest").select("page_id", "digest", headers.alias("headers")).write.parquet(f"{archive}/headers")
+    heads.join(last, "digest", "left").select("page_id", "digest", headers.alias("headers")).write.parquet(f"{archive}/headers")
 
 
 def read_archive(spark, archive: str) -> DataFrame:
-    """Every record with its ``headers`` and full ``payload``, revisits included.
+    """Every record as it stands in a WARC file, ``record``, with its ``page_id``.
 
-    Reading fails on a payload that does not match its digest.
+    A revisit's record has no payload of its own; ``revisited`` holds that of the response it refers
+    to, and is null for responses. Reading fails on a payload that does not match its digest.
     """
     stored = spark.read.parquet(f"{archive}/payloads")
     checked = stored.withColumn("payload", F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(
         F.raise_error(F.concat(F.lit("damaged payload "), "digest")).cast("binary")))
-    return spark.read.parquet(f"{archive}/headers").join(checked, "digest").select("page_id", "digest", "headers", "payload")
+    revisit = header_field(F.col("headers"), "WARC-Type") == "revisit"
+    end = F.lit((CRLF * 2).encode())
+    head = F.encode(F.concat("headers", F.lit(CRLF)), "UTF-8")
+    return spark.read.parquet(f"{archive}/headers").join(checked, "digest").select(
+        "page_id", F.when(revisit, F.concat(head, end)).otherwise(F.concat(head, "payload", end)).alias("record"),
+        F.when(revisit, F.col("payload")).alias("revisited"))
 
 
 def export_warc(spark, archive: str, folder: str, records_per_file: int = 10_000) -> None:
     """Write the archive's records as plain WARC files."""
-    body = F.when(header_field(F.col("headers"), "WARC-Type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    record = F.concat(F.encode(F.concat("headers", F.lit(CRLF)), "UTF-8"), body).cast("string")
-    (read_archive(spark, archive).select(record.alias("value")).write.option("lineSep", CRLF * 2)
+    # the writer ends each record with the two line breaks itself
+    body = F.col("record").substr(F.lit(1), F.octet_length("record") - 2 * len(CRLF))
+    (read_archive(spark, archive).select(body.cast("string").alias("value")).write.option("lineSep", CRLF * 2)
      .option("maxRecordsPerFile", records_per_file).text(folder))
 
 
+def parse_records(records: DataFrame) -> DataFrame:
+    """``page_id``, ``headers`` and full ``payload`` of whole records, read from their bytes.
+
+    The header block ends at the first empty line; ``Content-Length`` bytes follow it.
+    """
+    text = F.col("record").cast("string")
+    headers = F.concat(F.substring_index(text, CRLF * 2, 1), F.lit(CRLF))
+    parsed = records.select("page_id", "record", "revisited", headers.alias("headers"))
+    length = header_field(F.col("headers"), "Content-Length").cast("int")
+    own = F.col("record").substr(F.octet_length("headers") + len(CRLF) + 1, length)
+    return parsed.select("page_id", "headers", F.coalesce("revisited", own).alias("payload"))
+
+
 def describe_records(records: DataFrame) -> DataFrame:
-    """What the records say of each page, with the size of the restored payload."""
+    """What whole records say of each page, with the size and SHA-1 of the payload that was read."""
     head = F.col("headers")
     page = lambda name: F.regexp_extract(header_field(head, name), r"<urn:page:(-?\d+)>", 1)
-    return records.select(
-        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.substring_index(header_field(head, "WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
+    return parse_records(records).select(
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"),
         header_field(head, "WARC-Type").alias("record_type"),
         F.when(page("WARC-Refers-To") != "", page("WARC-Refers-To").cast("long")).alias("refers_to"))
 
