@@ -10,8 +10,9 @@ then save most of the work:
 * inside a pair of blocks a text's overlaps with all others are derived from those of the text
   before it, by the few shingles in which the two differ.
 
-Each pair of blocks reports only links that span its groups, so a large group of near copies
-costs rows in proportion to its texts.
+Each pair of blocks reports only links that span its groups. Blocks first meet themselves and the
+first blocks of their list. Of the other pairs, those whose texts all lie in one group by then are
+skipped, so a large group of near copies costs rows in proportion to its texts.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BLOCK_TEXTS = 256
 MAX_ROUNDS = 100
+BLOCK = ("list", "band", "part")
 
 _SETS = "node long, n_shingles long, shared binary, listed array<long>, rest array<int>"
 
@@ -96,8 +98,11 @@ def _shared_shingles(sharded: DataFrame, chosen: DataFrame, n: int, size: int, p
     return by_shard.cogroup(answers.groupBy("shard")).applyInArrow(index, _SETS)
 
 
-def _block_pairs(sets: DataFrame, percent: int, block_texts: int) -> DataFrame:
-    """``(task, node)``: the texts of every pair of blocks that may hold a link."""
+def _block_pairs(sets: DataFrame, percent: int, block_texts: int) -> tuple[DataFrame, DataFrame]:
+    """The texts of every block, and the blocks of every pair that may hold a link.
+
+    ``early`` pairs are those of a block with itself or with the first block of a band, a few per block.
+    """
     entries = sets.select("node", "n_shingles", F.explode(F.arrays_zip("listed", "rest")).alias("e")).select(
         "node", "n_shingles", F.col("e.listed").alias("shingle"), F.col("e.rest").alias("rest"))
     lists = (entries.groupBy("shingle")
@@ -121,11 +126,12 @@ def _block_pairs(sets: DataFrame, percent: int, block_texts: int) -> DataFrame:
                     & (F.col("b.band") - F.col("a.band") <= 1) & (F.col("a.most") * 100 >= F.col("b.least") * percent)
                     & reachable & (~same | (F.col("a.texts") > 1)))
              .select(F.xxhash64("a.list", "a.band", "a.part", "b.band", "b.part").alias("task"),
+                     (same | (F.col("a.part") == 0) | (F.col("b.part") == 0)).alias("early"),
                      F.explode(F.array_distinct(F.array(*[
                          F.struct(F.col(f"{s}.list").alias("list"), F.col(f"{s}.band").alias("band"),
                                   F.col(f"{s}.part").alias("part")) for s in "ab"]))).alias("block"))
-             .select("task", "block.*"))
-    return pairs.join(members.select("list", "band", "part", "node"), ["list", "band", "part"]).select("task", "node")
+             .select("task", "early", "block.*"))
+    return members.select(*BLOCK, "node"), pairs
 
 
 def spanning_links(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -162,7 +168,17 @@ def spanning_links(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> n
     return group
 
 
-def _links(sets: DataFrame, percent: int, block_texts: int) -> DataFrame:
+def _open_pairs(pairs: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs of blocks whose texts don't all lie in one group yet."""
+    root = F.coalesce("root", "node")
+    blocks = members.join(roots, "node", "left").groupBy(*BLOCK).agg(F.min(root).alias("low"), F.max(root).alias("high"))
+    still = (pairs.join(blocks, list(BLOCK)).groupBy("task").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+             .where("low < high").select("task"))
+    return pairs.join(still, "task", "left_semi")
+
+
+def _text_groups(sets: DataFrame, percent: int, block_texts: int) -> DataFrame:
+    """``root``, the smallest node of its group, for every ``node`` with a link."""
     def compare(table):
         nodes = table["node"].to_numpy()
         group = spanning_links(table["n_shingles"].to_numpy(),
@@ -170,9 +186,23 @@ def _links(sets: DataFrame, percent: int, block_texts: int) -> DataFrame:
         far = np.flatnonzero(group != np.arange(len(nodes)))
         return pa.table({"src": pa.array(nodes[far], pa.int64()), "dst": pa.array(nodes[group[far]], pa.int64())})
 
-    tasks = _block_pairs(sets.where("shared is not null"), percent, block_texts)
-    return (tasks.join(sets.select("node", "n_shingles", "shared"), "node")
-            .groupBy("task").applyInArrow(compare, "src long, dst long"))
+    def links(some: DataFrame) -> DataFrame:
+        tasks = some.join(members, list(BLOCK)).select("task", "node")
+        return (tasks.join(sets.select("node", "n_shingles", "shared"), "node")
+                .groupBy("task").applyInArrow(compare, "src long, dst long"))
+
+    members, pairs = _block_pairs(sets.where("shared is not null"), percent, block_texts)
+    members = materialize(members, "shingle-blocks")
+    pairs = materialize(pairs, "shingle-pairs")
+    roots = connected_components(links(pairs.where("early")), MAX_ROUNDS)
+    late = pairs.where("not early")
+    if late.isEmpty():
+        return roots
+    late = materialize(_open_pairs(late, members, roots), "shingle-pairs")
+    if late.isEmpty():
+        return roots
+    known = roots.select(F.col("node").alias("src"), F.col("root").alias("dst"))
+    return connected_components(known.unionByName(links(late)), MAX_ROUNDS)
 
 
 def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT,
@@ -202,7 +232,7 @@ def _grouped(docs: DataFrame, words: int, percent: int, id_column: str, text_col
     firsts = texts.where("text is not null").groupBy("node").agg(F.min("id").alias("id"))
     chosen = firsts.select(F.col("node").alias("node"), X.shard_of(n, "id", "node"))
     sets = materialize(_shared_shingles(sharded, chosen, n, words, percent), "shingle-sets")
-    roots = connected_components(_links(sets, percent, block_texts), MAX_ROUNDS)
+    roots = _text_groups(sets, percent, block_texts)
     groups = (firsts.join(sets.select("node", "n_shingles"), "node").join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "node")).alias("first")
