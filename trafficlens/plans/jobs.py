@@ -437,14 +437,16 @@ def patrol_schedule(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
                     "two_wheeler_pct", "poi_details", team.alias("team"), "predicted_count", "slot_total"))
 
 
-def rank_by_forecast(spark: SparkSession, root: str) -> DataFrame:
+def rank_by_forecast(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Hotspots of every slot by falling forecast; with ``name`` only the hotspot shown under it."""
     s = scored_hotspots(spark, root)
     f = forecast_table(spark, root)
     w = Window.partitionBy("month", "day_of_week", "hour").orderBy(F.desc("predicted_count"), F.desc("tdi"),
                                                                   F.asc("cluster_id"))
-    return (f.join(s.select("cluster_id", "display_name", "tdi"), "cluster_id")
-            .select("month", "day_of_week", "hour", "cluster_id", "display_name", "predicted_count",
-                    F.row_number().over(w).cast("int").alias("forecast_rank")))
+    ranked = (f.join(s.select("cluster_id", "display_name", "tdi"), "cluster_id")
+              .select("month", "day_of_week", "hour", "cluster_id", "display_name", "predicted_count",
+                      F.row_number().over(w).cast("int").alias("forecast_rank")))
+    return ranked if name is None else RP.forecast_for_name(ranked, s, name).select(ranked.columns)
 
 
 def day_profile(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
