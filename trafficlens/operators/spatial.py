@@ -27,6 +27,44 @@ def _tile(c, tile_deg: float):
     return F.floor(c / F.lit(tile_deg))
 
 
+def _piece_tiles(pieces: DataFrame, area, radius_m: float, tile_deg: float) -> DataFrame:
+    """Road pieces once per tile that their box, padded by the radius, shares with ``area``.
+
+    ``area`` is (south, north, west, east) in degrees; nulls, as for no places at all, leave no piece.
+    """
+    pad_lat = geo.lat_pad_degrees(radius_m)
+    lat_lo = F.least("lat1", "lat2") - F.lit(pad_lat)
+    lat_hi = F.greatest("lat1", "lat2") + F.lit(pad_lat)
+    pad_lon = geo.lon_pad_degrees(F.greatest(F.abs(F.col("lat1")), F.abs(F.col("lat2"))), radius_m)
+    lon_lo = F.least("lon1", "lon2") - pad_lon
+    lon_hi = F.greatest("lon1", "lon2") + pad_lon
+    south, north, west, east = (_tile(F.lit(c).cast("double"), tile_deg) for c in area)
+    return (pieces.select("way_id", "lat1", "lon1", "lat2", "lon2",
+                          F.greatest(_tile(lat_lo, tile_deg), south).alias("south"), F.least(_tile(lat_hi, tile_deg), north).alias("north"),
+                          F.greatest(_tile(lon_lo, tile_deg), west).alias("west"), F.least(_tile(lon_hi, tile_deg), east).alias("east"))
+            .where((F.col("south") <= F.col("north")) & (F.col("west") <= F.col("east")))
+            .withColumn("tile_lat", F.explode(F.sequence("south", "north")))
+            .withColumn("tile_lon", F.explode(F.sequence("west", "east")))
+            .drop("south", "north", "west", "east"))
+
+
+def nearest_way(places: DataFrame, segments: DataFrame, area, radius_m: float = config.ROAD_RADIUS_M,
+                tie_m: float = 0.01, tile_deg: float = 0.002) -> DataFrame:
+    """``places`` (distinct ``lat, lon`` with other columns) and the ``way_id`` that passes nearest to each.
+
+    Of ways less than ``tie_m`` farther than the nearest the smallest counts; it is null when none passes
+    within ``radius_m``. Both sides may be large: they meet by small tiles, and a place lies in one tile
+    only, so the nearest way is found without a further shuffle. ``area`` bounds the places.
+    """
+    tile = ["tile_lat", "tile_lon"]
+    placed = places.select("*", _tile(F.col("lat"), tile_deg).alias("tile_lat"), _tile(F.col("lon"), tile_deg).alias("tile_lon"))
+    near = (placed.join(_piece_tiles(segments, area, radius_m, tile_deg), tile, "left")
+            .withColumn("away", geo.segment_distance_m("lat", "lon", "lat1", "lon1", "lat2", "lon2")))
+    least = F.min(F.when(F.col("away") <= radius_m, F.col("away"))).over(Window.partitionBy(*tile, "lat", "lon"))
+    return (near.withColumn("least", least).groupBy(*tile, *places.columns)
+            .agg(F.min(F.when(F.col("away") < F.col("least") + tie_m, F.col("way_id"))).alias("way_id")).drop(*tile))
+
+
 def roads_within(centres: DataFrame, segments: DataFrame,
                  radius_m: float = config.ROAD_RADIUS_M,
                  tile_deg: float = DEFAULT_TILE_DEG) -> DataFrame:
@@ -37,22 +75,9 @@ def roads_within(centres: DataFrame, segments: DataFrame,
     first piece (smallest ``seq``). Of a way whose pieces differ in road class, only pieces that
     have one count, for distance and tags alike.
     """
-    pad_lat = geo.lat_pad_degrees(radius_m)
     seg = segments.where(F.col("highway").isNotNull())
-    lat_lo = F.least("lat1", "lat2") - F.lit(pad_lat)
-    lat_hi = F.greatest("lat1", "lat2") + F.lit(pad_lat)
-    pad_lon = geo.lon_pad_degrees(F.greatest(F.abs(F.col("lat1")), F.abs(F.col("lat2"))), radius_m)
-    lon_lo = F.least("lon1", "lon2") - pad_lon
-    lon_hi = F.greatest("lon1", "lon2") + pad_lon
     area = centres.agg(F.min("center_lat"), F.max("center_lat"), F.min("center_lon"), F.max("center_lon")).first()
-    south, north, west, east = (_tile(F.lit(c).cast("double"), tile_deg) for c in area)
-    pieces = (seg.select("way_id", "lat1", "lon1", "lat2", "lon2",
-                         F.greatest(_tile(lat_lo, tile_deg), south).alias("south"), F.least(_tile(lat_hi, tile_deg), north).alias("north"),
-                         F.greatest(_tile(lon_lo, tile_deg), west).alias("west"), F.least(_tile(lon_hi, tile_deg), east).alias("east"))
-              .where((F.col("south") <= F.col("north")) & (F.col("west") <= F.col("east")))
-              .withColumn("tile_lat", F.explode(F.sequence("south", "north")))
-              .withColumn("tile_lon", F.explode(F.sequence("west", "east")))
-              .drop("south", "north", "west", "east"))
+    pieces = _piece_tiles(seg, area, radius_m, tile_deg)
     keyed = centres.select("cluster_id", "center_lat", "center_lon",
                            _tile(F.col("center_lat"), tile_deg).alias("tile_lat"),
                            _tile(F.col("center_lon"), tile_deg).alias("tile_lon"))
@@ -88,11 +113,9 @@ def sensitive_amenity(amenity, keywords=config.SENSITIVE_AMENITIES):
     return F.coalesce(hit, F.lit(False))
 
 
-def pois_within(centres: DataFrame, pois: DataFrame,
-                radius_m: float = config.POI_RADIUS_M,
-                tile_deg: float = DEFAULT_TILE_DEG,
-                keywords=config.SENSITIVE_AMENITIES) -> DataFrame:
-    """Sensitive POIs within ``radius_m`` (haversine) of each centre, ranked by kind, id."""
+def places_near(centres: DataFrame, places: DataFrame, radius_m: float, tile_deg: float = DEFAULT_TILE_DEG) -> DataFrame:
+    """``places`` (``lat, lon`` and others) with each centre within ``radius_m`` (haversine), as
+    ``cluster_id`` and ``distance_m``. Centres, a table of bounded size, are broadcast."""
     pad_lat = geo.earth_lat_pad_degrees(radius_m)
     pad_lon = F.lit(pad_lat) / F.cos(F.radians(F.least(F.lit(89.0), F.abs(F.col("center_lat")) + F.lit(pad_lat))))
     keyed = (centres.select("cluster_id", "center_lat", "center_lon", pad_lon.alias("pad_lon"))
@@ -101,14 +124,19 @@ def pois_within(centres: DataFrame, pois: DataFrame,
              .select("*", F.explode(F.sequence(_tile(F.col("center_lon") - F.col("pad_lon"), tile_deg),
                                                _tile(F.col("center_lon") + F.col("pad_lon"), tile_deg))).alias("tile_lon"))
              .drop("pad_lon"))
-    cand = (pois.where(sensitive_amenity("amenity", keywords))
-            .select("poi_id", "kind", "lat", "lon", "amenity", "name",
-                    _tile(F.col("lat"), tile_deg).alias("tile_lat"),
-                    _tile(F.col("lon"), tile_deg).alias("tile_lon")))
-    dist = geo.haversine_m("center_lat", "center_lon", "lat", "lon")
-    hits = (cand.join(F.broadcast(keyed), ["tile_lat", "tile_lon"])
-            .withColumn("distance_m", dist)
+    placed = places.withColumns({"tile_lat": _tile(F.col("lat"), tile_deg), "tile_lon": _tile(F.col("lon"), tile_deg)})
+    return (placed.join(F.broadcast(keyed), ["tile_lat", "tile_lon"])
+            .withColumn("distance_m", geo.haversine_m("center_lat", "center_lon", "lat", "lon"))
             .where(F.col("distance_m") <= F.lit(radius_m)))
+
+
+def pois_within(centres: DataFrame, pois: DataFrame,
+                radius_m: float = config.POI_RADIUS_M,
+                tile_deg: float = DEFAULT_TILE_DEG,
+                keywords=config.SENSITIVE_AMENITIES) -> DataFrame:
+    """Sensitive POIs within ``radius_m`` (haversine) of each centre, ranked by kind, id."""
+    cand = pois.where(sensitive_amenity("amenity", keywords)).select("poi_id", "kind", "lat", "lon", "amenity", "name")
+    hits = places_near(centres, cand, radius_m, tile_deg)
     w = Window.partitionBy("cluster_id").orderBy("kind", "poi_id")
     return hits.select(
         "cluster_id", "kind", "poi_id", F.col("amenity").alias("type"),

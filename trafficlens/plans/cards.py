@@ -61,10 +61,10 @@ def build_cards(valid: DataFrame, depots: DataFrame, scored: DataFrame, forecast
                         "cars_cleared", "lane_metres", "patrol", "route")
 
 
-def dispatch_cards(spark: SparkSession, root: str) -> DataFrame:
+def dispatch_cards(spark: SparkSession, root: str, aliases: DataFrame | None = None) -> DataFrame:
     from trafficlens.plans import jobs
     from trafficlens.sources import tables
-    scored = jobs.scored_hotspots(spark, root)
+    scored = jobs.scored_hotspots(spark, root, aliases)
     req, dep = tables.read_dispatch_requests(spark, root), tables.read_depots(spark, root)
     forecasts = slot_forecasts(jobs.calendar_forecasts(spark, root), scored)
     return build_cards(D.valid_requests(req, dep), dep, scored, forecasts, I.towing_workload(scored))

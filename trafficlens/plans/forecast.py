@@ -7,6 +7,8 @@ over the hourly table; slots to score are exploded from literal calendars.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -93,6 +95,37 @@ def train_and_evaluate(hourly: DataFrame, holdout_depth: int = config.HOLDOUT_DE
     return model, out.select("train_rows", "test_rows", "mae", "rmse", "r2", "baseline_mae"), rows
 
 
+ERRORS = ("mae", "rmse", "bias", "baseline_mae")
+
+
+def backtest(hourly: DataFrame, year: int = config.HISTORY_YEAR, months=config.SLOT_MONTHS[1:],
+             depth: int = config.HOLDOUT_DEPTH, trees: int = config.FOREST_TREES) -> DataFrame:
+    """Errors of a forecaster that knows only what came before the month it forecasts, one row per month.
+
+    Errors are null when there is nothing to train on or to test. The months' forests are independent
+    and are fitted side by side.
+    """
+    rows = training_rows(hourly)
+
+    def one_month(month: int) -> tuple:
+        start = F.make_date(F.lit(year), F.lit(month), F.lit(1))
+        train, test = rows.where(F.col("date") < start), rows.where(F.trunc("date", "month") == start)
+        known = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
+        tested = test.count()
+        if not known["n"] or not tested:
+            return (month, known["n"], tested, None, None, None, None)
+        err = F.col("prediction") - F.col("label")
+        errors = fit(train, depth, trees).transform(spread(test)).agg(
+            F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(err).alias("bias"),
+            F.avg(F.abs(F.col("label") - F.lit(known["mean"]))).alias("baseline_mae")).first()
+        return (month, known["n"], tested, *(errors[c] for c in ERRORS))
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        found = list(pool.map(one_month, months))
+    return hourly.sparkSession.createDataFrame(
+        found, "test_month int, train_rows long, test_rows long, " + ", ".join(f"{c} double" for c in ERRORS))
+
+
 def slots(months=config.SLOT_MONTHS, weekdays=config.SLOT_WEEKDAYS, hours=config.SLOT_HOURS):
     """Explode the planning calendar onto a table of hotspots."""
     def explode(values, name):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trafficlens import config
 from trafficlens.functions.impact import cost_inr, enforcement_unit
+from trafficlens.plans import audit, towing
 from trafficlens.plans import clusters as C
 from trafficlens.plans import context as X
 from trafficlens.plans import dispatch as D
@@ -109,6 +110,14 @@ def repeat_offenders(spark: SparkSession, root: str) -> DataFrame:
     return FD.repeat_offenders(P.violations(spark, root))
 
 
+def ticket_history(spark: SparkSession, root: str) -> DataFrame:
+    return audit.ticket_history(P.violations(spark, root))
+
+
+def suspect_plates(spark: SparkSession, root: str) -> DataFrame:
+    return audit.suspect_plates(P.violations(spark, root))
+
+
 # ---- clustering -----------------------------------------------------------------------
 
 def dbscan_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -136,6 +145,10 @@ def approx_top_cells(spark: SparkSession, root: str) -> DataFrame:
     return TR.top_cells(P.labelled_cells(spark, root))
 
 
+def missed_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return TR.missed_hotspots(P.parking(spark, root), P.labelled_cells(spark, root), P.top_hotspots(spark, root))
+
+
 def approx_distinct_vehicles_per_hotspot(spark: SparkSession, root: str) -> DataFrame:
     return TR.distinct_vehicles(P.parking(spark, root), P.labelled_cells(spark, root), P.top_hotspots(spark, root))
 
@@ -234,9 +247,15 @@ def build_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return files.read_hotspots(spark, path).select(*HOTSPOT_COLUMNS)
 
 
-def scored_hotspots(spark: SparkSession, root: str) -> DataFrame:
-    """Hotspots with context, road factors, multiplier, TDI and display name."""
-    return P.scored_hotspots(spark, root)
+def scored_hotspots(spark: SparkSession, root: str, aliases: DataFrame | None = None) -> DataFrame:
+    """Hotspots with context, road factors, multiplier, TDI and display name; ``aliases``
+    (``cluster_id, alias``) go before display names here and in every job that takes them."""
+    return RP.with_aliases(P.scored_hotspots(spark, root), aliases)
+
+
+def junction_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """An alias list from the tickets themselves: the junction that officers name most often."""
+    return TR.junction_aliases(P.parking(spark, root), P.labelled_cells(spark, root), P.top_hotspots(spark, root))
 
 
 def rank_hotspots(spark: SparkSession, root: str) -> DataFrame:
@@ -271,6 +290,14 @@ def tdi_speed_bands(spark: SparkSession, root: str) -> DataFrame:
     return RP.tdi_speed_bands(tables.read_speed_surveys(spark, root))
 
 
+def survey_hotspot_match(spark: SparkSession, root: str) -> DataFrame:
+    """Speed surveys matched to hotspots by position, with the speed drop that the index expects."""
+    matched = materialize(RP.match_surveys(tables.read_speed_surveys(spark, root), scored_hotspots(spark, root)), "matched-surveys")
+    fitted, line = RP.fit_surveys(matched)
+    print(f"matched surveys {line['n']}, R squared {line['r2']}, Pearson r {line['pearson_r']}")
+    return fitted
+
+
 # ---- impact ---------------------------------------------------------------------------
 
 def fallback_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -332,17 +359,17 @@ def request_clearance_savings(spark: SparkSession, root: str) -> DataFrame:
                                        I.towing_workload(s))
 
 
-def _legs(spark, root):
+def _legs(spark, root, aliases):
     req, dep = _requests(spark, root)
-    return D.route_legs(D.valid_requests(req, dep), dep, scored_hotspots(spark, root))
+    return D.route_legs(D.valid_requests(req, dep), dep, scored_hotspots(spark, root, aliases))
 
 
-def plan_routes(spark: SparkSession, root: str) -> DataFrame:
-    return D.plan_routes(_legs(spark, root))
+def plan_routes(spark: SparkSession, root: str, aliases: DataFrame | None = None) -> DataFrame:
+    return D.plan_routes(_legs(spark, root, aliases))
 
 
-def route_itinerary(spark: SparkSession, root: str) -> DataFrame:
-    return D.route_itinerary(_legs(spark, root))
+def route_itinerary(spark: SparkSession, root: str, aliases: DataFrame | None = None) -> DataFrame:
+    return D.route_itinerary(_legs(spark, root, aliases))
 
 
 # ---- forecaster -----------------------------------------------------------------------
@@ -407,6 +434,25 @@ def forecast_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return forecast_table(spark, root)
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the hold-out forecaster on months that it has not seen."""
+    return M.backtest(hourly_table(spark, root))
+
+
+def named_hotspot_forecast(spark: SparkSession, root: str, aliases: DataFrame | None = None) -> DataFrame:
+    """Forecasts by the name officers use: an alias, or else the display name.
+
+    Without an alias list, the junctions named on the tickets serve as one.
+    """
+    named = scored_hotspots(spark, root, junction_aliases(spark, root) if aliases is None else aliases)
+    return RP.forecasts_by_name(forecast_table(spark, root), named)
+
+
+def tow_allocation(spark: SparkSession, root: str, tows: int = 20) -> DataFrame:
+    """How many of each slot's tows go to which hotspot, to save the most delay."""
+    return towing.allocate_tows(forecast_table(spark, root), scored_hotspots(spark, root), tows)
+
+
 def _slot_delays(spark, root):
     s = scored_hotspots(spark, root)
     f = forecast_table(spark, root)
@@ -425,8 +471,8 @@ def recommend_dispatch(spark: SparkSession, root: str) -> DataFrame:
                        enforcement_unit("b.two_wheeler_pct").alias("unit"))
 
 
-def patrol_schedule(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    s = scored_hotspots(spark, root)
+def patrol_schedule(spark: SparkSession, root: str, k: int = 3, aliases: DataFrame | None = None) -> DataFrame:
+    s = scored_hotspots(spark, root, aliases)
     f = forecast_table(spark, root)
     totals = f.groupBy("month", "day_of_week", "hour").agg(F.sum("predicted_count").alias("slot_total"))
     top = RP.top_by_tdi(s, k).select(F.col("tdi_rank").alias("rank"), "cluster_id", "display_name", "tdi",

@@ -59,6 +59,45 @@ def hotspot_names(scored: DataFrame, aliases: DataFrame | None = None) -> DataFr
             .select("cluster_id", F.coalesce("alias", "display_name").alias("display_name")))
 
 
+def with_aliases(scored: DataFrame, aliases: DataFrame | None) -> DataFrame:
+    """Hotspots shown under their alias where ``aliases`` has one, in everything made from them."""
+    if aliases is None:
+        return scored
+    return scored.drop("display_name").join(hotspot_names(scored, aliases), "cluster_id").select(scored.columns)
+
+
+def forecasts_by_name(forecasts: DataFrame, named: DataFrame) -> DataFrame:
+    """Forecasts by display name; of hotspots that share one, the most disruptive answers."""
+    owners = named.groupBy(F.col("display_name").alias("name")).agg(
+        F.min_by("cluster_id", F.struct(-F.col("tdi"), "cluster_id")).alias("cluster_id"))
+    return (forecasts.join(owners, "cluster_id")
+            .select("name", "month", "day_of_week", "hour", "cluster_id", "predicted_count"))
+
+
+def match_surveys(surveys: DataFrame, scored: DataFrame, radius_m: float = 150.0) -> DataFrame:
+    """Each speed survey with the nearest hotspot within ``radius_m`` and that hotspot's index."""
+    once = surveys.dropDuplicates(["survey_id"])
+    near = (spatial.places_near(scored, once, radius_m).groupBy("survey_id")
+            .agg(F.min(F.struct("distance_m", "cluster_id")).alias("at")))
+    matched = near.select("survey_id", "at.*").join(scored.select("cluster_id", F.col("tdi").alias("hotspot_tdi")), "cluster_id")
+    return once.join(matched, "survey_id", "left").select(
+        "survey_id", "location", "cluster_id", "distance_m", "hotspot_tdi", F.col("tdi").alias("survey_tdi"), "speed_drop")
+
+
+def fit_surveys(matched: DataFrame) -> tuple[DataFrame, dict]:
+    """Matched surveys with ``fitted_drop``, the speed drop that the line through all of them expects,
+    and the line's ``n``, ``r2`` and ``pearson_r``. All are null with fewer than two different indexes."""
+    usable = matched.where(F.col("hotspot_tdi").isNotNull() & (F.abs("speed_drop") < float("inf")))
+    line = usable.agg(F.count(F.lit(1)).alias("n"), F.regr_slope("speed_drop", "hotspot_tdi").alias("slope"),
+                      F.regr_intercept("speed_drop", "hotspot_tdi").alias("intercept"), F.regr_r2("speed_drop", "hotspot_tdi").alias("r2"),
+                      F.corr("speed_drop", "hotspot_tdi").alias("pearson_r"),
+                      (F.min("hotspot_tdi") < F.max("hotspot_tdi")).alias("varies")).first().asDict()
+    if not line["varies"]:
+        line |= dict.fromkeys(("slope", "intercept", "r2", "pearson_r"))
+    fitted = F.lit(line["intercept"]).cast("double") + F.lit(line["slope"]).cast("double") * F.col("hotspot_tdi")
+    return matched.withColumn("fitted_drop", fitted), {c: line[c] for c in ("n", "r2", "pearson_r")}
+
+
 def road_class_mix(scored: DataFrame) -> DataFrame:
     """Hotspots, tickets, mean TDI and ticket share per road class."""
     total = F.sum("tickets").over(Window.partitionBy())

@@ -1,12 +1,14 @@
-"""Tow routes and police stations' reach along real streets."""
+"""Tow routes and police stations' reach along real streets, and parking tickets per street."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens import config
+from trafficlens.functions.geo import haversine_m
 from trafficlens.operators import driving
-from trafficlens.operators.spatial import nearest
+from trafficlens.operators.spatial import nearest, nearest_way
 from trafficlens.plans import jobs
 from trafficlens.plans import pipeline as P
 from trafficlens.session import materialize
@@ -74,3 +76,25 @@ def station_response_areas(spark: SparkSession, root: str) -> DataFrame:
     """The part of the city's parking tickets that each police station's tow trucks reach first."""
     tickets = P.parking(spark, root).select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     return response_areas(tickets, tables.read_depots(spark, root), tables.read_table(spark, root, "street_nodes"), tables.read_table(spark, root, "street_links"))
+
+
+def parking_load(parking: DataFrame, segments: DataFrame, box=config.CITY_BOX) -> DataFrame:
+    """Parking tickets per way and kilometre; each ticket belongs to the nearest way within 150 m.
+
+    Tickets without a way share one row that holds only their number. Tickets written at one place are
+    counted before they meet the roads, so a reference point with a large share of them is one place.
+    """
+    places = parking.groupBy(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).agg(F.count(F.lit(1)).alias("n"))
+    placed = [~F.isnan(c) for c in ("lat1", "lon1", "lat2", "lon2")]
+    pieces = segments.where(F.col("highway").isNotNull() & placed[0] & placed[1] & placed[2] & placed[3])
+    tickets = nearest_way(places, pieces, box).groupBy("way_id").agg(F.sum("n").alias("tickets"))
+    ways = pieces.groupBy("way_id").agg(F.min_by(F.struct("highway", "name"), "seq").alias("tags"),
+                                        F.sum(haversine_m("lat1", "lon1", "lat2", "lon2")).alias("length_m"))
+    per_km = F.when(F.col("length_m") > 0, F.col("tickets") / F.col("length_m") * 1000.0)
+    return (tickets.join(ways, "way_id", "left")
+            .select("way_id", "tags.highway", "tags.name", "length_m", "tickets", per_km.alias("tickets_per_km")))
+
+
+def street_parking_load(spark: SparkSession, root: str) -> DataFrame:
+    """Streets by parking tickets per kilometre, also those that never become a hotspot."""
+    return parking_load(P.parking(spark, root), tables.read_road_segments(spark, root))

@@ -171,6 +171,38 @@ def hotspot_junctions(parking: DataFrame, labels: DataFrame, top: DataFrame, k:
                     (F.col("tickets").cast("double") / F.col("total") * 100.0).alias("share_pct")))
 
 
+def missed_hotspots(parking: DataFrame, labels: DataFrame, top: DataFrame, k: int = config.TOP_HOTSPOTS) -> DataFrame:
+    """Cells that clustering leaves out as noise although they hold enough tickets for a top hotspot.
+
+    One point with many addresses suggests a reference coordinate instead of a measured position.
+    ``top`` holds the ``k`` largest clusters, whose counts are all that the rank needs.
+    """
+    counts = F.array(*[F.lit(r["violation_count"]) for r in top.select("violation_count").collect()]).cast("array<long>")
+    rank = F.size(F.filter(counts, lambda c: c > F.col("violation_count"))) + 1
+    missed = (labels.where("cluster_id = -1").select("lat_cell", "lon_cell", F.col("id_count").alias("violation_count"))
+              .withColumn("would_rank", rank.cast("long")).where(F.col("would_rank") <= k))
+    cell = ["lat_cell", "lon_cell"]
+    tickets = (parking.select(*cell, "latitude", "longitude", "location", "junction_name")
+               .join(missed.select(*cell), cell, "left_semi"))
+    # counted by name first, so that a cell with a large share of all tickets is many small sums
+    named = (tickets.where("junction_name is not null").groupBy(*cell, "junction_name").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy(*cell).agg(F.min_by("junction_name", F.struct(-F.col("n"), "junction_name")).alias("junction_name")))
+    spots = tickets.groupBy(*cell).agg(F.countDistinct(F.struct("latitude", "longitude")).alias("points"),
+                                       F.countDistinct("location").alias("addresses"))
+    return (missed.join(spots, cell).join(named, cell, "left")
+            .select(*cell, "violation_count", "would_rank", "points", "addresses", "junction_name"))
+
+
+def junction_aliases(parking: DataFrame, labels: DataFrame, top: DataFrame) -> DataFrame:
+    """``cluster_id, alias``: the junction named most often on each hotspot's tickets, if any names one."""
+    per_cell = (parking.where(strip_ws(F.col("junction_name")) != "").groupBy("lat_cell", "lon_cell", "junction_name")
+                .agg(F.count(F.lit(1)).alias("n")))
+    per_hotspot = (per_cell.join(hotspot_cells(labels, top), ["lat_cell", "lon_cell"])
+                   .groupBy("cluster_id", "junction_name").agg(F.sum("n").alias("n")))
+    return per_hotspot.groupBy("cluster_id").agg(
+        F.min_by("junction_name", F.struct(-F.col("n"), "junction_name")).alias("alias"))
+
+
 # Reference SQL (DuckDB): the 100 grid cells with most parking tickets, exact counts.
 TOP_CELLS_SQL = """
 WITH p AS (
