@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trafficlens.functions.tickets import written_time
 from trafficlens.plans import feed as FD
 from trafficlens.plans import jobs
+from trafficlens.sources import runs
 from trafficlens.streaming import feed as S
 
 
@@ -29,12 +30,12 @@ def test_current_records_survive_restart(spark, data_dir):
     first = f"{work}/first"
     for p in range(1, 4):
         spark.read.parquet(f"{src}/feed/part={p:03d}").write.parquet(f"{first}/part={p:03d}")
-    S.run_current_records(spark, first, out, side, ckpt, max_files_per_trigger=1)
+    S.run_current_records(spark, first, out, side, ckpt, max_files_per_trigger=1, part_ids=1000)
     # restart from the same checkpoint on the full feed, one file per batch, then again
     for p in range(4, 7):
         spark.read.parquet(f"{src}/feed/part={p:03d}").write.parquet(f"{first}/part={p:03d}")
-    S.run_current_records(spark, first, out, side, ckpt, max_files_per_trigger=1)
-    S.run_current_records(spark, first, out, side, ckpt, max_files_per_trigger=2)
+    S.run_current_records(spark, first, out, side, ckpt, max_files_per_trigger=1, part_ids=1000)
+    S.run_current_records(spark, first, out, side, ckpt, max_files_per_trigger=2, part_ids=1000)
     got = S.read_current_records(spark, out)
     exp = FD.current_records(v)
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
@@ -72,3 +73,17 @@ def test_jobs_read_a_folder_of_files_and_what_is_added_to_it(spark, data_dir, tm
     feed.where(~F.coalesce(early, F.lit(False))).repartition(2).write.mode("append").parquet(f"{tmp_path}/violations.parquet")
     assert {job: job(spark, str(tmp_path)).count() for job in whole} == whole
     assert jobs.dedupe_violations(spark, str(tmp_path)).count() == whole[S.stream_ingest_violations]
+
+
+def test_a_replayed_batch_counts_once_and_leaves_other_days_alone(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), "station string, date date, tickets long"
+    def add(batch, *rows):
+        counts = spark.createDataFrame(rows, "station string, date string, tickets long").withColumn("date", F.to_date("date"))
+        runs.add_counts(counts, table, F.col("date"), ["station", "date"], schema, batch)
+    add("0", ("A", "2024-01-01", 2), (None, "2024-01-02", 1))
+    first = set(runs.read(spark, table, schema).inputFiles())
+    add("1", (None, "2024-01-02", 4), ("B", "2024-01-02", 3))
+    add("1", (None, "2024-01-02", 4), ("B", "2024-01-02", 3))
+    rows = runs.read(spark, table, schema)
+    assert {(r.station, str(r.date), r.tickets) for r in rows.collect()} == {("A", "2024-01-01", 2), (None, "2024-01-02", 5), ("B", "2024-01-02", 3)}
+    assert {f for f in rows.inputFiles() if "2024-01-01" in f} == {f for f in first if "2024-01-01" in f} != set()

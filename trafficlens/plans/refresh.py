@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trafficlens.functions.tickets import local_instant
 from trafficlens.operators.growing import TILE_CELLS, add_cells, labelled_cells
@@ -27,21 +26,6 @@ TOTALS = ("lat_cell long, lon_cell long, count long, lat_sum decimal(28,10), lon
           "two_wheeler_count long, helmet_count long, one_way_count long, plate_count long")
 
 
-def _add(batch_rows: DataFrame, folder: str, part, keys: list[str], schema: str, batch: str) -> None:
-    """Add counts to the parts of a table that they fall in."""
-    spark = batch_rows.sparkSession
-    if runs.holds(spark, folder, batch):
-        return
-    keyed = materialize(batch_rows.withColumn("part", part.cast("string")), "refresh-batch")
-    if runs.complete_runs(spark, folder):
-        parts = [r.part for r in keyed.select("part").distinct().collect()]  # tiles of the map or days
-        before = runs.read(spark, folder, schema, parts).withColumn("part", part.cast("string"))
-        keyed = before.unionByName(keyed)
-    sums = [F.sum(c).alias(c) for c in keyed.columns if c not in (*keys, "part")]
-    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
-    runs.replace(keyed.groupBy("part", *keys).agg(*sums).select("part", *typed), folder, part="part", batch=batch)
-
-
 def add_tickets(tickets: DataFrame, folder: str, batch: str) -> None:
     """Add a batch of tickets, with a name of its own, to the state in ``folder``.
 
@@ -52,8 +36,8 @@ def add_tickets(tickets: DataFrame, folder: str, batch: str) -> None:
     totals = materialize(C.cell_aggregates(parking), "refresh-totals")
     add_cells(totals, f"{folder}/clusters", batch)
     tile = F.concat_ws("_", *[F.floor(F.col(c) / TILE_CELLS) for c in ("lat_cell", "lon_cell")])
-    _add(totals, f"{folder}/totals", tile, ["lat_cell", "lon_cell"], TOTALS, batch)
-    _add(TR.hourly_cells(parking), f"{folder}/hours", F.col("date"), ["lat_cell", "lon_cell", "date", "hour"], HOURS, batch)
+    runs.add_counts(totals, f"{folder}/totals", tile, ["lat_cell", "lon_cell"], TOTALS, batch)
+    runs.add_counts(TR.hourly_cells(parking), f"{folder}/hours", F.col("date"), ["lat_cell", "lon_cell", "date", "hour"], HOURS, batch)
 
 
 def refreshed_cells(spark, folder: str) -> DataFrame:

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from trafficlens.session import materialize
 from trafficlens.sources.files import MissingTableError
 
 _RUN = re.compile(r"run=(\d+)(?:-(.*))?$")
@@ -68,3 +70,24 @@ def read(spark: SparkSession, folder: str, schema=None, parts: list[str] | None
     paths = [path for child, path in newest.items() if parts is None or child[6:] in parts]
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def touched(rows: DataFrame, folder: str, schema, part: str = "part") -> DataFrame | None:
+    """What the table holds in the parts that ``rows`` fall in; None before its first run."""
+    spark = rows.sparkSession
+    if not complete_runs(spark, folder):
+        return None
+    return read(spark, folder, schema, [r[0] for r in rows.select(part).distinct().collect()])
+
+
+def add_counts(rows: DataFrame, folder: str, part: Column, keys: list[str], schema: str, batch: str) -> None:
+    """Add counts to those of a table, in the parts that they fall in. A batch counts once."""
+    if holds(rows.sparkSession, folder, batch):
+        return
+    keyed = materialize(rows.withColumn("part", part.cast("string")), "counts")
+    before = touched(keyed, folder, schema)
+    if before is not None:
+        keyed = before.withColumn("part", part.cast("string")).unionByName(keyed)
+    sums = [F.sum(c).alias(c) for c in keyed.columns if c not in (*keys, "part")]
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    replace(keyed.groupBy("part", *keys).agg(*sums).select("part", *typed), folder, part="part", batch=batch)

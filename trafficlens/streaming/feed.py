@@ -1,30 +1,30 @@
 """Streaming jobs over the ticket feed.
 
 Each job reads the feed with ``readStream`` and a declared schema and applies every
-micro-batch with ``foreachBatch``. A batch's output goes to a folder named by its batch id
-and is written with overwrite, so a batch replayed after a crash replaces its own earlier
-attempt: together with the checkpointed offsets this gives exactly-once results across
-stops and restarts.
-
-The outputs are commutative merges (latest record per id, or sums of counts), so the
-result table is read as the merge of all batch folders; ``compact`` rewrites the folders as
-one table when they pile up. Lateness is a per-row rule (receipt more than N hours after
-the written time), not a watermark, so batching and arrival order cannot change which
-rows count.
+micro-batch with ``foreachBatch``. The result is a table of :mod:`trafficlens.sources.runs`: a batch
+is merged into the parts that it touches (dates, or ranges of ticket numbers), so reading takes one
+file set per part however many batches there were. A batch replayed after a crash counts once: counts
+remember their batches, and merging current records twice changes nothing. Side tables get a folder
+per batch, which a replay overwrites. Together with the checkpointed offsets this gives exactly-once
+results across stops and restarts. A table and its checkpoint belong together: start a new table with
+a new checkpoint.
+
+Lateness is a per-row rule (receipt more than N hours after the written time), not a watermark, so
+batching and arrival order cannot change which rows count.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions import tickets as T
 from trafficlens.functions.roads import strip_ws
 from trafficlens.plans import feed as FD
-from trafficlens.session import inputs_state, memo, run_root
+from trafficlens.session import inputs_state, materialize, memo, run_root
+from trafficlens.sources import runs
 from trafficlens.sources.tables import VIOLATIONS_SCHEMA
 
 
@@ -50,30 +50,34 @@ def _batch_path(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={batch_id}"
 
 
-def _read_batches(spark: SparkSession, base: str, schema) -> DataFrame:
-    """All applied batches; before the first batch the table is empty."""
-    try:
-        return spark.read.schema(schema).parquet(base)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+def _read_table(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The result table; before the first batch it is empty."""
+    return runs.read(spark, table, schema) if runs.complete_runs(spark, table) else spark.createDataFrame([], schema)
 
 
 # ---- current records -------------------------------------------------------------------
 
+#: Ticket numbers in one part of the table. They grow with time, so a batch touches few parts.
+PART_IDS = 10_000_000
+
 def run_current_records(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> None:
+                        max_files_per_trigger: int | None = None, file_pattern: str | None = None,
+                        part_ids: int = PART_IDS) -> None:
     """Keep the current-record table of the feed up to date from a stream."""
+    part = F.floor(F.col("id") / part_ids).cast("string")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        FD.current_records(batch).write.mode("overwrite").parquet(_batch_path(table, batch_id))
+        current = materialize(FD.current_records(batch).withColumn("part", part), "stream-current")
+        before = runs.touched(current, table, VIOLATIONS_SCHEMA)
+        merged = current.drop("part") if before is None else FD.current_records(before.unionByName(current.drop("part")))
+        runs.replace(merged.withColumn("part", part), table, part="part")
         FD.null_id_rows(batch).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
     _run(feed_stream(spark, source, max_files_per_trigger, file_pattern), apply, checkpoint)
 
 
 def read_current_records(spark: SparkSession, table: str) -> DataFrame:
-    """The current-record table: the merge of all applied batches."""
-    return FD.current_records(_read_batches(spark, table, VIOLATIONS_SCHEMA).select(*FD.FEED_COLUMNS))
+    """The current-record table after all applied batches."""
+    return _read_table(spark, table, VIOLATIONS_SCHEMA)
 
 
 # ---- hourly cell counts ----------------------------------------------------------------
@@ -88,7 +92,7 @@ def _hour_start(t):
 def run_hourly_cell_counts(spark: SparkSession, source: str, table: str, late_table: str, checkpoint: str,
                            max_late_hours: int = 48, max_files_per_trigger: int | None = None,
                            file_pattern: str | None = None) -> None:
-    """Per-batch partial counts of parking tickets per cell and written hour; late rows
+    """Counts of parking tickets per cell and written hour; late rows
     (received more than ``max_late_hours`` after the written time) go to a side table."""
     limit = max_late_hours * T.HOUR_MICROS
 
@@ -98,18 +102,16 @@ def run_hourly_cell_counts(spark: SparkSession, source: str, table: str, late_ta
                 .withColumn("t", t).where(F.col("t").isNotNull())
                 .withColumn("late", T.lag_micros("received_at", "t") > F.lit(limit)))
         rows.where("late").select(*FD.FEED_COLUMNS).write.mode("overwrite").parquet(_batch_path(late_table, batch_id))
-        (rows.where(~F.col("late"))
-         .groupBy(T.grid_cell("latitude").alias("lat_cell"), T.grid_cell("longitude").alias("lon_cell"),
-                  _hour_start(F.col("t")).alias("hour_start"))
-         .agg(F.count(F.lit(1)).alias("count"))
-         .write.mode("overwrite").parquet(_batch_path(table, batch_id)))
+        counts = (rows.where(~F.col("late"))
+                  .groupBy(T.grid_cell("latitude").alias("lat_cell"), T.grid_cell("longitude").alias("lon_cell"),
+                           _hour_start(F.col("t")).alias("hour_start"))
+                  .agg(F.count(F.lit(1)).alias("count")))
+        runs.add_counts(counts, table, F.to_date("hour_start"), ["lat_cell", "lon_cell", "hour_start"], CELL_COUNT_SCHEMA, str(batch_id))
     _run(feed_stream(spark, source, max_files_per_trigger, file_pattern), apply, checkpoint)
 
 
 def read_hourly_cell_counts(spark: SparkSession, table: str) -> DataFrame:
-    parts = _read_batches(spark, table, CELL_COUNT_SCHEMA)
-    return (parts.groupBy("lat_cell", "lon_cell", "hour_start")
-            .agg(F.sum("count").cast("long").alias("count")))
+    return _read_table(spark, table, CELL_COUNT_SCHEMA)
 
 
 # ---- station daily counts --------------------------------------------------------------
@@ -120,7 +122,7 @@ STATION_COUNT_SCHEMA = "station string, date date, tickets bigint, parking_ticke
 def run_station_daily_counts(spark: SparkSession, source: str, table: str, late_table: str, checkpoint: str,
                              max_late_days: int = 7, max_files_per_trigger: int | None = None,
                              file_pattern: str | None = None) -> None:
-    """Per-batch partial counts of all tickets per station and written date; rows received
+    """Counts of all tickets per station and written date; rows received
     more than ``max_late_days`` after the written time go to a side table."""
     limit = max_late_days * T.DAY_MICROS
 
@@ -128,24 +130,15 @@ def run_station_daily_counts(spark: SparkSession, source: str, table: str, late_
         rows = (batch.withColumn("t", T.written_time("created_datetime")).where(F.col("t").isNotNull())
                 .withColumn("late", T.lag_micros("received_at", "t") > F.lit(limit)))
         rows.where("late").select(*FD.FEED_COLUMNS).write.mode("overwrite").parquet(_batch_path(late_table, batch_id))
-        (rows.where(~F.col("late"))
-         .groupBy(F.upper(strip_ws(F.col("police_station"))).alias("station"), F.to_date("t").alias("date"))
-         .agg(F.count(F.lit(1)).alias("tickets"), F.count_if(T.is_parking("violation_type")).alias("parking_tickets"))
-         .write.mode("overwrite").parquet(_batch_path(table, batch_id)))
+        counts = (rows.where(~F.col("late"))
+                  .groupBy(F.upper(strip_ws(F.col("police_station"))).alias("station"), F.to_date("t").alias("date"))
+                  .agg(F.count(F.lit(1)).alias("tickets"), F.count_if(T.is_parking("violation_type")).alias("parking_tickets")))
+        runs.add_counts(counts, table, F.col("date"), ["station", "date"], STATION_COUNT_SCHEMA, str(batch_id))
     _run(feed_stream(spark, source, max_files_per_trigger, file_pattern), apply, checkpoint)
 
 
 def read_station_daily_counts(spark: SparkSession, table: str) -> DataFrame:
-    parts = _read_batches(spark, table, STATION_COUNT_SCHEMA)
-    return (parts.groupBy("station", "date")
-            .agg(F.sum("tickets").cast("long").alias("tickets"),
-                 F.sum("parking_tickets").cast("long").alias("parking_tickets")))
-
-
-def compact(df: DataFrame, path: str) -> DataFrame:
-    """Write a merged streaming table once as a plain table and read it back."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return _read_table(spark, table, STATION_COUNT_SCHEMA)
 
 
 # ---- jobs over a folder of input tables --------------------------------------------------
