@@ -2,7 +2,7 @@
 
 Each job reads the feed with ``readStream`` and a declared schema and applies every
 micro-batch with ``foreachBatch``. The result is a table of :mod:`trafficlens.sources.runs`: a batch
-is merged into the parts that it touches (dates, or ranges of ticket numbers), so reading takes one
+is merged into the parts that it touches (months, or ranges of ticket numbers), so reading takes one
 file set per part however many batches there were. A batch replayed after a crash counts once: counts
 remember their batches, and merging current records twice changes nothing. Side tables get a folder
 per batch, which a replay overwrites. Together with the checkpointed offsets this gives exactly-once
@@ -106,7 +106,7 @@ def run_hourly_cell_counts(spark: SparkSession, source: str, table: str, late_ta
                   .groupBy(T.grid_cell("latitude").alias("lat_cell"), T.grid_cell("longitude").alias("lon_cell"),
                            _hour_start(F.col("t")).alias("hour_start"))
                   .agg(F.count(F.lit(1)).alias("count")))
-        runs.add_counts(counts, table, F.to_date("hour_start"), ["lat_cell", "lon_cell", "hour_start"], CELL_COUNT_SCHEMA, str(batch_id))
+        runs.add_counts(counts, table, F.date_format("hour_start", "yyyy-MM"), ["lat_cell", "lon_cell", "hour_start"], CELL_COUNT_SCHEMA, str(batch_id))
     _run(feed_stream(spark, source, max_files_per_trigger, file_pattern), apply, checkpoint)
 
 
@@ -133,7 +133,7 @@ def run_station_daily_counts(spark: SparkSession, source: str, table: str, late_
         counts = (rows.where(~F.col("late"))
                   .groupBy(F.upper(strip_ws(F.col("police_station"))).alias("station"), F.to_date("t").alias("date"))
                   .agg(F.count(F.lit(1)).alias("tickets"), F.count_if(T.is_parking("violation_type")).alias("parking_tickets")))
-        runs.add_counts(counts, table, F.col("date"), ["station", "date"], STATION_COUNT_SCHEMA, str(batch_id))
+        runs.add_counts(counts, table, F.date_format("date", "yyyy-MM"), ["station", "date"], STATION_COUNT_SCHEMA, str(batch_id))
     _run(feed_stream(spark, source, max_files_per_trigger, file_pattern), apply, checkpoint)
 
 
