@@ -68,3 +68,9 @@ def test_recall_of_the_default_factor(spark, data_dir):
 
 def test_empty_table(spark):
     assert answers(spark, []) == {}
+
+
+def test_queries_are_not_copied_for_every_shard(spark, rows):
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    plan = neighbours.nearest_neighbours(table, lambda i: i % 10 == 0, shard_vectors=50)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan and "explode" not in plan

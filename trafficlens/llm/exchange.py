@@ -30,6 +30,16 @@ def shard_of(n: int, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(n)).cast("int").alias("shard")
 
 
+def meet_all(shards: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every shard with every block of the same ``n``; both must be read from files.
+
+    Tasks read the two sides where they lie. A block copied once per shard would grow with the square
+    of the table, and Spark, which judges it by its size before copying, would send the copies through
+    the driver.
+    """
+    return shards.join(blocks.hint("shuffle_replicate_nl"), "n")
+
+
 def no_packs() -> pa.Table:
     return pa.table({"bucket": pa.array([], pa.int32()), "shard": pa.array([], pa.int32()),
                      "keys": pa.array([], pa.binary()), "totals": pa.array([], pa.binary())})

@@ -15,6 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trafficlens.llm.exchange import meet_all
+from trafficlens.session import materialize
+
 
 SHARD_VECTORS = 4096
 BLOCK_QUERIES = 1024
@@ -140,9 +143,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, factor: float =
         return some.withColumn("part", part).groupBy("n", "part").applyInArrow(pack, f"n int, part int, {packed}")
 
     asked = rows.where(is_query(F.col("id")))
-    blocks = parts(asked, max(1, math.ceil(asked.count() / block_queries))).select(
-        "n", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("part"))
-    pairs = parts(rows, shards).join(blocks, ["n", "part"])
+    blocks = materialize(parts(asked, max(1, math.ceil(asked.count() / block_queries))), "query-blocks").select(
+        "n", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    pairs = meet_all(materialize(parts(rows, shards), "vector-shards"), blocks)
 
     def search(batches):
         last, tree = None, None
