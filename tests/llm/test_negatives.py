@@ -51,3 +51,9 @@ def test_whole_table(spark, data_dir):
 
 def test_empty_table(spark):
     assert N.hard_negatives(spark.createDataFrame([], "vec_id long, label int, embedding array<float>"), lambda i: i % 2 == 0).count() == 0
+
+
+def test_anchors_are_not_copied_for_every_tile(spark):
+    table = spark.createDataFrame([(i, i % 3, [float(i), 1.0]) for i in range(50)], "vec_id long, label int, embedding array<double>")
+    plan = N.hard_negatives(table, lambda i: i % 5 == 0, tile_rows=10)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "explode" not in plan

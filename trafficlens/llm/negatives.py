@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trafficlens.llm.exchange import meet_all
 from trafficlens.session import materialize
 
 SCALE = 256
@@ -100,14 +101,13 @@ def _tiles(rows: DataFrame, size: int, total: int) -> DataFrame:
             .groupBy("n", "part").applyInArrow(pack, "n int, part int, ids binary, labels binary, vectors binary, bars binary"))
 
 
-def _meet(members: DataFrame, anchors: DataFrame, parts: int, k: int, bars: int, floor: tuple[int, int]) -> DataFrame:
+def _meet(members: DataFrame, anchors: DataFrame, k: int, bars: int, floor: tuple[int, int]) -> DataFrame:
     """The ``k`` best rows of each tile for each anchor and each of its ``bars`` scores.
 
     Without bars the rows share the anchor's label; with them they have another one and score no
     more than the bar and no less than ``floor`` of it.
     """
-    asked = anchors.select("n", *[F.col(c).alias(f"anchor_{c}") for c in ("ids", "labels", "vectors", "bars")],
-                           F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    asked = materialize(anchors, "negatives-anchors").select("n", *[F.col(c).alias(f"anchor_{c}") for c in ("ids", "labels", "vectors", "bars")])
     few, many = floor
 
     def search(batches):
@@ -132,7 +132,7 @@ def _meet(members: DataFrame, anchors: DataFrame, parts: int, k: int, bars: int,
                             [pa.array(own[mine[a]]), pa.array(np.full(len(a), bar + 1, np.int32)), pa.array(ids[theirs[c]]), pa.array(scores[a, c])],
                             names=["anchor_id", "bar", "id", "score"])
 
-    found = members.drop("bars").join(asked, ["n", "part"]).mapInArrow(search, "anchor_id long, bar int, id long, score long")
+    found = meet_all(members.drop("bars"), asked).mapInArrow(search, "anchor_id long, bar int, id long, score long")
     order = Window.partitionBy("anchor_id", "bar").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
@@ -154,14 +154,14 @@ def hard_negatives(vectors: DataFrame, is_anchor, positives: int = POSITIVES, ne
     """
     rows = materialize(whole_vectors(vectors, scale, id_column, vector_column, label_column), "negatives-vectors")
     total, anchors = rows.count(), rows.where(is_anchor(F.col("id")))
-    asked, parts = anchors.count(), max(1, math.ceil(total / tile_rows))
+    asked = anchors.count()
     empty = F.array().cast("array<long>")
     members = materialize(_tiles(rows.withColumn("bars", empty), tile_rows, total), "negatives-tiles")
-    near = materialize(_meet(members, _tiles(anchors.withColumn("bars", empty), tile_anchors, asked), parts, positives, 0, floor).select(
+    near = materialize(_meet(members, _tiles(anchors.withColumn("bars", empty), tile_anchors, asked), positives, 0, floor).select(
         "anchor_id", F.col("rank").alias("bar"), F.col("id").alias("positive_id"), F.col("score").alias("positive_score")), "negatives-positives")
     bars = near.groupBy("anchor_id").agg(F.map_from_entries(F.collect_list(F.struct("bar", "positive_score"))).alias("by"))
     fenced = anchors.join(bars, anchors.id == bars.anchor_id).withColumn("bars", F.array(*[
         F.coalesce(F.try_element_at("by", F.lit(b + 1)), F.lit(_NONE)) for b in range(positives)]))
-    found = _meet(members, _tiles(fenced, tile_anchors, asked), parts, negatives, positives, floor)
+    found = _meet(members, _tiles(fenced, tile_anchors, asked), negatives, positives, floor)
     return found.join(near, ["anchor_id", "bar"]).select("anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"),
                                                          "positive_score", F.col("score").alias("negative_score"))
