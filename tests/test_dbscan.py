@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from trafficlens.operators.dbscan import RoundLimitError, dbscan_cells, dbscan_settings
+from trafficlens.operators.dbscan import TILE_CELLS, RoundLimitError, dbscan_cells, dbscan_settings, near_blocks
 
 
 def brute_force(cells, eps, min_cells):
@@ -108,3 +108,17 @@ def test_several_settings_in_one_job(spark):
     for i, (eps, m) in enumerate(grid):
         got = {(r.lat_cell, r.lon_cell): r.cluster_id for r in rows if r.setting == i}
         assert got == brute_force(cells, eps, m)[0]
+
+
+def test_clusters_across_tile_borders(spark):
+    rnd = random.Random(5)
+    cells = {(y * TILE_CELLS + rnd.randint(-20, 20), x * TILE_CELLS + rnd.randint(-20, 20)) for y in (-1, 0, 2) for x in (0, 1) for _ in range(90)}
+    got, core = run(spark, cells)
+    assert (got, core) == brute_force(cells, 5, 3)
+
+
+def test_crowded_cells_list_no_pairs_of_neighbours(spark):
+    cells = spark.createDataFrame([(y, x) for y in range(60) for x in range(60)], "lat_cell long, lon_cell long")
+    near = near_blocks(cells, [(5, 3)]).selectExpr("is_core", "size(blocks) as n").collect()
+    assert sum(r.is_core is not None for r in near) == 3600
+    assert sum(r.n for r in near) < 3 * 3600  # each cell has up to 81 neighbours
