@@ -50,3 +50,13 @@ def test_saved_model_gives_same_predictions(spark):
     lo, hi = h.agg(F.min("violation_count"), F.max("violation_count")).first()
     p = a.agg(F.min("predicted_count"), F.max("predicted_count")).first()
     assert lo <= p[0] and p[1] <= hi
+
+
+def test_forest_needs_little_memory_and_stays_the_same(spark, monkeypatch):
+    assert 2 * 4 * M.STATISTICS_MB <= 1024  # two forests fitted side by side on an executor of four cores
+    rows = M.training_rows(hourly(spark))
+    trees = []
+    for mb in (1, 2048):
+        monkeypatch.setattr(M, "STATISTICS_MB", mb)
+        trees.append(M.fit(rows, depth=8, trees=5).stages[-1].toDebugString.split("\n", 1)[1])
+    assert trees[0] == trees[1]
