@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.plans import audit
-from trafficlens.plans.feed import FEED_COLUMNS, current_records
+from trafficlens.plans.feed import FEED_COLUMNS, current_records, repeat_offenders
 from trafficlens.sources.tables import VIOLATIONS_SCHEMA
 
 
@@ -70,3 +70,19 @@ def test_plates_equal_a_plain_walk_over_each_vehicle(spark, data_dir):
     seconds = (b.time.to_numpy() - a.time.to_numpy()) / np.timedelta64(1, "s")
     bad = (a.vehicle_token.to_numpy() == b.vehicle_token.to_numpy()) & (away > 1000) & (away * 3.6 > 100 * seconds)
     assert got == set(zip(a.id.to_numpy()[bad].tolist(), b.id.to_numpy()[bad].tolist())) and len(got) > 100
+
+
+def test_only_the_worst_offenders_are_worked_out_in_full(spark, capsys):
+    """Made-up vehicles: ``a`` and ``c`` have two tickets each, ``b`` one and ``d`` one without a number."""
+    rows = [("a", 1, "PARKING", " north", 1), ("a", 1, "HELMET", "North", 9), ("a", 2, "HELMET", None, 3), ("b", 3, "PARKING", "x", 1),
+            ("c", 4, "no parking", "x", 5), ("c", 5, "PARKING", "y", 4), ("c", None, "PARKING", "z", 2), ("d", None, "PARKING", "x", 1), (None, 6, "PARKING", "x", 1)]
+    feed = spark.createDataFrame(rows, "vehicle_token string, id long, violation_type string, police_station string, s long").selectExpr(
+        "*", "timestamp_seconds(s) as received_at")
+    full = lambda k: [(r.vehicle_token, r["rank"], r.tickets, r.parking_tickets, r.stations, r.first_seen.second, r.last_seen.second)
+                      for r in repeat_offenders(feed, k).orderBy("rank").collect()]
+    assert full(2) == [("a", 1, 2, 1, 1, 1, 9), ("c", 2, 2, 2, 3, 2, 5)]
+    assert full(9)[2:] == [("b", 3, 1, 1, 1, 1, 1), ("d", 4, 0, 0, 1, 1, 1)]
+    repeat_offenders(feed, 2).explain()
+    plan = capsys.readouterr().out
+    # rows are multiplied for several distinct counts only above the choice of vehicles
+    assert 0 <= plan.index("Expand") < plan.index("TakeOrderedAndProject")

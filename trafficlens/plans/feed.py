@@ -209,20 +209,19 @@ def device_daily_activity(violations: DataFrame) -> DataFrame:
 def repeat_offenders(violations: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` vehicles with most distinct tickets, with parking share and station spread.
 
-    Rows are first combined per (vehicle, id, station) with partial aggregation, then per
-    vehicle; the top-k is a distributed sort-and-limit.
+    Tickets alone decide who is among them, so all vehicles are ranked on their ids only (a
+    distributed sort-and-limit), and the other figures are worked out for the ``k`` vehicles.
     """
-    df = violations.where(F.col("vehicle_token").isNotNull()).select(
-        "vehicle_token", "id", F.upper(strip_ws(F.col("police_station"))).alias("station"),
+    seen = violations.where(F.col("vehicle_token").isNotNull())
+    most = (seen.groupBy("vehicle_token").agg(F.count_distinct("id").alias("tickets"))
+            .orderBy(F.desc("tickets"), F.asc("vehicle_token")).limit(k))
+    df = seen.join(F.broadcast(most), "vehicle_token").select(
+        "vehicle_token", "tickets", "id", F.upper(strip_ws(F.col("police_station"))).alias("station"),
         T.is_parking("violation_type").alias("p"), "received_at")
-    lvl1 = df.groupBy("vehicle_token", "id", "station").agg(
-        F.max("p").alias("p"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
-    per = lvl1.groupBy("vehicle_token").agg(
-        F.count_distinct("id").alias("tickets"),
+    top = df.groupBy("vehicle_token", "tickets").agg(
         F.count_distinct(F.when(F.col("p"), F.col("id"))).alias("parking_tickets"),
         F.count_distinct("station").alias("stations"),
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-    top = per.orderBy(F.desc("tickets"), F.asc("vehicle_token")).limit(k)
+        F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
     w = Window.orderBy(F.desc("tickets"), F.asc("vehicle_token"))
     return top.select("vehicle_token", F.row_number().over(w).cast("int").alias("rank"),
                       F.col("tickets").cast("long"), F.col("parking_tickets").cast("long"),
