@@ -125,3 +125,17 @@ def test_pieces_with_wrong_ends_and_mixed_tags(spark):
     got = {r.way_id: (r.highway, r.name, r.lanes) for r in spatial.roads_within(cdf, sdf).collect()}
     assert got == {1: ("primary", "wrong end", None), 2: ("trunk", "road", "2")}
     assert spatial.roads_within(cdf.limit(0), sdf).count() == 0
+
+
+def test_nearest_by_tile_names_only_points_that_are_surely_nearest(spark):
+    rnd = random.Random(5)
+    places = [(k, 12.9 + rnd.random() * 0.05, 77.5 + rnd.random() * 0.05) for k in range(200)] + [(200, 13.5, 77.5), (201, None, 77.5)]
+    points = [(k, 12.9 + rnd.random() * 0.05, 77.5 + rnd.random() * 0.05) for k in range(100)]
+    points += [(k + 100, la, lo) for k, la, lo in points[:50]] + [(900, float("nan"), 77.5)]
+    pdf = spark.createDataFrame(points, "node_id long, lat double, lon double")
+    got = spatial.nearest_by_tile(spark.createDataFrame(places, "place long, lat double, lon double"), pdf, "node_id", 0.007).collect()
+    assert len(got) == len(places)
+    settled = [r for r in got if r.node_id is not None]
+    assert 150 < len(settled) <= 200
+    for r in settled:
+        assert r.node_id == min((haversine(r.lat, r.lon, la, lo), k) for k, la, lo in points[:-1])[1]

@@ -101,3 +101,9 @@ def test_a_round_limit_is_an_error(spark):
     start = spark.createDataFrame([(0, 0, 0)], "search long, node long, origin long")
     with pytest.raises(RoundLimitError):
         driving.quickest(open_, driving.street_parts(n, open_, 2), start, max_rounds=2)
+
+
+def test_tiles_shrink_where_junctions_lie_dense(spark):
+    nodes = spark.range(3200).selectExpr("id as node_id", "12.9001 + id div 80 * 0.0001 as lat", "77.5001 + id % 80 * 0.0001 as lon")
+    assert streets.node_tile(nodes) < 0.3 * streets.NODE_TILE_DEG
+    assert streets.node_tile(nodes.limit(1)) == streets.node_tile(nodes.limit(0)) == streets.NODE_TILE_DEG

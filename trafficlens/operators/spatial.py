@@ -144,6 +144,13 @@ def pois_within(centres: DataFrame, pois: DataFrame,
         F.row_number().over(w).cast("int").alias("poi_rank"))
 
 
+def _sure_reach_m(lat, tile_deg: float):
+    """Metres within which no point outside the 3 × 3 tiles around a place can lie: such a point is at
+    least one tile away in latitude or longitude."""
+    return F.lit(0.9 * config.EARTH_RADIUS_M * math.radians(tile_deg)) * \
+        F.cos(F.radians(F.least(F.lit(89.0), F.abs(lat) + F.lit(2 * tile_deg))))
+
+
 def nearest(centres: DataFrame, points: DataFrame, point_key: str, tile_deg: float = 0.02) -> DataFrame:
     """For each centre, the point with the smallest haversine distance, ties to the smaller key.
 
@@ -172,10 +179,7 @@ def nearest(centres: DataFrame, points: DataFrame, point_key: str, tile_deg: flo
                 .agg(F.min_by(F.struct(point_key, "distance_m"), F.struct("distance_m", point_key)).alias("n")))
         last = level == levels - 1
         if not last:
-            # a point outside the block is at least one tile away in latitude or longitude
-            reach = F.lit(0.9 * config.EARTH_RADIUS_M * math.radians(size)) * \
-                F.cos(F.radians(F.least(F.lit(89.0), F.abs(F.col("center_lat")) + F.lit(2 * size))))
-            best = best.where(F.col("n.distance_m") <= reach)
+            best = best.where(F.col("n.distance_m") <= _sure_reach_m(F.col("center_lat"), size))
         done = materialize(best.select("cluster_id", F.col(f"n.{point_key}").alias(point_key),
                                        F.col("n.distance_m").alias("distance_m")), "nearest")
         found.append(done)
@@ -188,3 +192,23 @@ def nearest(centres: DataFrame, points: DataFrame, point_key: str, tile_deg: flo
     for f in found[1:]:
         out = out.unionByName(f)
     return out
+
+
+def nearest_by_tile(places: DataFrame, points: DataFrame, point_key: str, tile_deg: float) -> DataFrame:
+    """``places`` (``lat, lon`` with other columns) with the nearest point of the 3 × 3 tiles around each.
+
+    Ties go to the smaller ``point_key``, which is null where no other point is sure to be farther;
+    :func:`nearest` finds the rest. A tile's points travel as one array, so a large table of places is
+    neither copied nor grouped. With few points per tile nearly all places are settled.
+    """
+    around = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    # of points at one position only the smallest key can be nearest
+    once = points.where(~F.isnan("lat") & ~F.isnan("lon")).groupBy("lat", "lon").agg(F.min(point_key).alias("key"))
+    tiles = (once.select(F.struct("lat", "lon", "key").alias("point"), F.explode(around).alias("s"))
+             .groupBy((_tile(F.col("point.lat"), tile_deg) + F.col("s.dy")).alias("tile_lat"),
+                      (_tile(F.col("point.lon"), tile_deg) + F.col("s.dx")).alias("tile_lon"))
+             .agg(F.collect_list("point").alias("points")))
+    placed = places.select("*", _tile(F.col("lat"), tile_deg).alias("tile_lat"), _tile(F.col("lon"), tile_deg).alias("tile_lon"))
+    away = F.transform("points", lambda p: F.struct(geo.haversine_m(F.col("lat"), F.col("lon"), p["lat"], p["lon"]).alias("m"), p["key"].alias("key")))
+    found = placed.join(tiles, ["tile_lat", "tile_lon"], "left").select(*places.columns, F.array_min(away).alias("near"))
+    return found.select(*places.columns, F.when(F.col("near.m") <= _sure_reach_m(F.col("lat"), tile_deg), F.col("near.key")).alias(point_key))

@@ -8,21 +8,38 @@ from pyspark.sql import functions as F
 from trafficlens import config
 from trafficlens.functions.geo import haversine_m
 from trafficlens.operators import driving
-from trafficlens.operators.spatial import nearest, nearest_way
+from trafficlens.operators.spatial import nearest, nearest_by_tile, nearest_way
 from trafficlens.plans import jobs
 from trafficlens.plans import pipeline as P
 from trafficlens.session import materialize
 from trafficlens.sources import tables
 
-#: First tile size in the search for the nearest junction, about 550 m.
+#: Largest first tile in the search for the nearest junction, about 550 m. Where junctions lie denser, tiles are smaller.
 NODE_TILE_DEG = 0.005
+NODES_PER_TILE = 2
+
+
+def node_tile(nodes: DataFrame) -> float:
+    """Side in degrees of tiles that hold ``NODES_PER_TILE`` of the nodes on average, so that the work per
+    place doesn't grow with the network."""
+    tile = [F.floor(F.col(c) / NODE_TILE_DEG) for c in ("lat", "lon")]
+    held = nodes.groupBy(*tile).count().agg(F.avg("count")).first()[0] or 1.0
+    return NODE_TILE_DEG * min(1.0, (NODES_PER_TILE / held) ** 0.5)
 
 
 def nearest_nodes(places: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``lat, lon, node`` for each distinct place, ties to the smaller node."""
-    place = F.struct("lat", "lon")
-    once = materialize(places.select("lat", "lon").distinct().select(place.alias("cluster_id"), F.col("lat").alias("center_lat"), F.col("lon").alias("center_lon")), "places")
-    return nearest(once, nodes, "node_id", NODE_TILE_DEG).select("cluster_id.lat", "cluster_id.lon", F.col("node_id").alias("node"))
+    """``places`` (distinct ``lat, lon`` with other columns) with the nearest ``node``, ties to the smaller one.
+
+    It is null for places without a position.
+    """
+    near = materialize(nearest_by_tile(places, nodes, "node_id", node_tile(nodes)).withColumnRenamed("node_id", "node"), "near-nodes")
+    rest = near.where("node is null").drop("node")
+    lone = rest.where("lat is not null and lon is not null").select(
+        F.struct("lat", "lon").alias("cluster_id"), F.col("lat").alias("center_lat"), F.col("lon").alias("center_lon"))
+    if lone.isEmpty():
+        return near
+    far = nearest(lone, nodes, "node_id", NODE_TILE_DEG).select("cluster_id.lat", "cluster_id.lon", F.col("node_id").alias("node"))
+    return near.where("node is not null").unionByName(rest.join(far, ["lat", "lon"], "left"))
 
 
 def drive_legs(legs: DataFrame, nodes: DataFrame, links: DataFrame, part_nodes: int = driving.PART_NODES) -> DataFrame:
@@ -32,7 +49,7 @@ def drive_legs(legs: DataFrame, nodes: DataFrame, links: DataFrame, part_nodes:
     without a way keep null for both.
     """
     ends = [legs.select(F.col(f"{side}_lat").alias("lat"), F.col(f"{side}_lon").alias("lon")) for side in ("start", "end")]
-    at = materialize(nearest_nodes(ends[0].unionByName(ends[1]), nodes), "leg-nodes")
+    at = materialize(nearest_nodes(ends[0].unionByName(ends[1]).distinct(), nodes).where("node is not null"), "leg-nodes")
     named = lambda side: at.select(F.col("lat").alias(f"{side}_lat"), F.col("lon").alias(f"{side}_lon"), F.col("node").alias(f"{side}_node"))
     legs = materialize(legs.join(named("start"), ["start_lat", "start_lon"]).join(named("end"), ["end_lat", "end_lon"]), "placed-legs")
     back = driving.open_links(links, backwards=True)
@@ -57,12 +74,12 @@ def response_areas(tickets: DataFrame, depots: DataFrame, nodes: DataFrame, link
 
     One row per station, and one with a null station for tickets that none can reach, if any.
     """
-    placed = materialize(tickets.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n")), "ticket-places")
-    at = materialize(nearest_nodes(placed.select("lat", "lon").unionByName(depots.select("lat", "lon")), nodes), "place-nodes")
+    placed = nearest_nodes(tickets.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n")), nodes)
+    at = nearest_nodes(depots.select("lat", "lon").distinct(), nodes)
     ahead = driving.open_links(links)
     starts = depots.join(at, ["lat", "lon"]).select(F.lit(0).cast("long").alias("search"), "node", F.col("depot_id").alias("origin"))
     found = driving.quickest(ahead, driving.street_parts(nodes, ahead, part_nodes), starts)
-    per_node = placed.join(at, ["lat", "lon"], "left").groupBy("node").agg(F.sum("n").alias("n"))
+    per_node = placed.groupBy("node").agg(F.sum("n").alias("n"))
     reached = per_node.join(found.select("node", F.col("origin").alias("depot_id"), "seconds"), "node", "left")
     areas = reached.groupBy("depot_id").agg(F.sum("n").alias("tickets"), (F.sum(F.col("seconds") * F.col("n")) / F.sum("n")).alias("mean_drive_s"),
                                             F.max("seconds").alias("max_drive_s"))
