@@ -52,3 +52,17 @@ def test_far_clusters_are_neither_read_nor_written(spark, tmp_path):
 
 def test_no_cells_yet(spark, tmp_path):
     assert growing.labelled_cells(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_intermediate_tables_hold_no_pairs_of_cells(spark, tmp_path, monkeypatch):
+    sizes, write = [], growing.materialize
+
+    def counted(df, name):
+        out = write(df, name)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(growing, "materialize", counted)
+    square = spark.range(900).selectExpr("id div 30 as lat_cell", "id % 30 as lon_cell")
+    growing.add_cells(square, f"{tmp_path}/clusters", "first")
+    assert 900 <= max(sizes) < 2 * 900

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens import config
-from trafficlens.operators.dbscan import cell_of, connected_components, neighbour_pairs, node_id
+from trafficlens.operators.dbscan import connected_components, near_blocks, node_id
 from trafficlens.operators.indexing import with_global_index
 from trafficlens.session import materialize
 from trafficlens.sources import runs
@@ -44,8 +44,9 @@ def add_cells(cells: DataFrame, folder: str, batch: str, eps_cells: int = config
     if runs.holds(spark, f"{folder}/cells", batch):
         return []
     arrived = materialize(cells.select("lat_cell", "lon_cell").where("lat_cell is not null and lon_cell is not null").distinct(), "arrived-cells")
-    # everything that can change or matter lies within twice eps of a new cell
-    reach = F.array(*[F.lit(d) for d in (-2 * eps_cells, 2 * eps_cells)])
+    # cells within eps of a new one may become core and link to core cells eps farther on, whose own
+    # neighbours lie another eps away
+    reach = F.array(*[F.lit(d) for d in (-3 * eps_cells, 3 * eps_cells)])
     corners = (arrived.select("lat_cell", "lon_cell", F.explode(reach).alias("dy")).select("*", F.explode(reach).alias("dx"))
                .select(_tile(F.col("lat_cell") + F.col("dy"), F.col("lon_cell") + F.col("dx")).alias("tile")).distinct())
     # at most one name per tile of the map
@@ -55,36 +56,35 @@ def add_cells(cells: DataFrame, folder: str, batch: str, eps_cells: int = config
     if new.isEmpty():
         return []
     components = _read(spark, f"{folder}/components", COMPONENTS)
-    keyed = lambda some: some.select(F.lit(0).alias("setting"), "lat_cell", "lon_cell", F.lit(eps_cells).alias("eps"))
-    node = node_id(F.lit(0), F.col("lat_cell"), F.col("lon_cell"))
-    every = materialize(old.select("lat_cell", "lon_cell", "is_core", "touches").unionByName(
-        new.select("lat_cell", "lon_cell", F.lit(False).alias("is_core"), F.array().cast("array<long>").alias("touches")))
-        .withColumn("node", node), "known-cells")
-
-    lat, lon = cell_of(F.col("b"))
-    near_new = neighbour_pairs(keyed(new), keyed(every)).select("b").distinct().select(lat.alias("lat_cell"), lon.alias("lon_cell"))
-    pairs = materialize(neighbour_pairs(keyed(near_new), keyed(every)).select("a", "b"), "near-new-cells")
-    dense = pairs.groupBy("a").count().where(F.col("count") >= min_cells).select(F.col("a").alias("node"))
-    risen = materialize(dense.join(every.where("is_core"), "node", "left_anti"), "new-core-cells")
-
-    # new core cells and the components next to them, by the smallest core cell that each has so far
-    core = every.where("is_core").select(F.col("node").alias("b"), F.col("touches")[0].alias("component")).join(components, "component")
-    ends = core.select("b", F.col("root").alias("dst")).unionByName(risen.select(F.col("node").alias("b"), F.col("node").alias("dst")))
-    links = pairs.join(risen.withColumnRenamed("node", "a"), "a").join(ends, "b").select(F.col("a").alias("src"), "dst")
+    none = F.array().cast("array<long>")
+    every = old.select("lat_cell", "lon_cell", "is_core", "touches").unionByName(
+        new.select("lat_cell", "lon_cell", F.lit(False).alias("is_core"), none.alias("touches")))
+    near = materialize(near_blocks(every, [(eps_cells, min_cells)]), "near-blocks")
+    roles = near.where("is_core is not null").select("node", F.col("is_core").alias("dense"), "blocks")
+    known = materialize(every.withColumn("node", node_id(F.lit(0), F.col("lat_cell"), F.col("lon_cell"))).join(roles, "node"), "known-cells")
+
+    # a block of core cells goes by its smallest one; it is linked to the component it belongs to so far and to blocks next to it
+    core = known.where("dense").select("node", "is_core", F.col("blocks")[0].alias("block"), F.when(F.col("is_core"), F.get("touches", F.lit(0))).alias("component"))
+    blocks = materialize(core.join(components, "component", "left").groupBy("block").agg(
+        F.min("node").alias("first"), F.min("component").alias("component"), F.min("root").alias("root")), "core-blocks")
+    sides = near.where("is_core is null").select(F.col("node").alias("block"), F.explode("blocks").alias("other"))
+    links = (sides.join(blocks.select("block", F.col("first").alias("src")), "block")
+             .join(blocks.select(F.col("block").alias("other"), F.col("first").alias("dst")), "other").select("src", "dst")
+             .unionByName(blocks.where("root is not null").select(F.col("first").alias("src"), F.col("root").alias("dst"))))
     roots = materialize(connected_components(links).select(F.col("node").alias("was"), F.col("root").alias("becomes")), "grown-roots")
-    joined = materialize(risen.join(roots, risen.node == roots.was, "left").select("node", F.coalesce("becomes", "node").alias("component")), "risen-components")
+    named = materialize(blocks.join(roots, F.col("first") == F.col("was"), "left").select(
+        "block", F.coalesce("component", "becomes", "first").alias("component"), F.coalesce("becomes", "first").alias("root")), "named-blocks")
     merged = (components.join(roots, components.root == roots.was, "left").select("component", F.coalesce("becomes", "root").alias("root"))
-              .unionByName(joined.select("component", F.col("component").alias("root"))).groupBy("component").agg(F.min("root").alias("root")))
-
-    # cells that are not core take note of core cells next to them
-    core_now = core.select("b", "component").unionByName(joined.select(F.col("node").alias("b"), "component"))
-    beside_new = pairs.join(new.select(node.alias("a")), "a").join(core_now, "b").select(F.col("a").alias("node"), "component")
-    beside_risen = pairs.join(joined, pairs.a == joined.node).select(F.col("b").alias("node"), "component")
-    beside = beside_new.unionByName(beside_risen).groupBy("node").agg(F.collect_set("component").alias("more"))
-    changed = (every.join(beside, "node", "left").join(joined, "node", "left")
-               .select("lat_cell", "lon_cell", (F.col("is_core") | F.col("component").isNotNull()).alias("is_core"),
-                       F.when(F.col("component").isNotNull(), F.array("component")).when(F.col("is_core"), F.col("touches"))
-                       .otherwise(F.array_union("touches", F.coalesce("more", F.array().cast("array<long>")))).alias("touches"),
+              .unionByName(named.select("component", "root")).groupBy("component").agg(F.min("root").alias("root")))
+
+    # a new core cell joins the component of its block; cells that are not core take note of those next to them
+    beside = (known.where(~F.col("is_core")).select("node", F.explode("blocks").alias("block")).join(named, "block")
+              .groupBy("node").agg(F.collect_set("component").alias("more")))
+    more = F.coalesce("more", none)
+    changed = (known.join(beside, "node", "left")
+               .select("lat_cell", "lon_cell", (F.col("is_core") | F.col("dense")).alias("is_core"),
+                       F.when(F.col("is_core"), F.col("touches")).when(F.col("dense"), more)
+                       .otherwise(F.array_union("touches", more)).alias("touches"),
                        _tile(F.col("lat_cell"), F.col("lon_cell")).alias("tile")))
     # mergers first: until the cells follow, they add only components without cells
     runs.replace(merged, f"{folder}/components", batch=batch)
