@@ -60,3 +60,17 @@ def test_forest_needs_little_memory_and_stays_the_same(spark, monkeypatch):
         monkeypatch.setattr(M, "STATISTICS_MB", mb)
         trees.append(M.fit(rows, depth=8, trees=5).stages[-1].toDebugString.split("\n", 1)[1])
     assert trees[0] == trees[1]
+
+
+def test_a_forest_is_saved_and_applied_in_small_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(M, "TREES_AT_ONCE", 3)
+    h = hourly(spark)
+    model = M.fit(M.training_rows(h), depth=5, trees=7)
+    M.save_forecaster(model, f"{tmp_path}/first")
+    saved = M.load_forecaster(f"{tmp_path}/first")
+    assert [len(trees) for trees in saved.batches()] == [3, 3, 1]
+    M.save_forecaster(saved, f"{tmp_path}/copy")
+    expected = M.score_rows(model, h).drop("features")
+    for path in ("first", "copy"):
+        found = M.score_rows(M.load_forecaster(f"{tmp_path}/{path}"), h).select(expected.columns)
+        assert found.count() == expected.count() and found.exceptAll(expected).count() == 0
