@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from trafficlens.operators import dbscan
 from trafficlens.operators.dbscan import TILE_CELLS, RoundLimitError, dbscan_cells, dbscan_settings, near_blocks
 
 
@@ -122,3 +123,17 @@ def test_crowded_cells_list_no_pairs_of_neighbours(spark):
     near = near_blocks(cells, [(5, 3)]).selectExpr("is_core", "size(blocks) as n").collect()
     assert sum(r.is_core is not None for r in near) == 3600
     assert sum(r.n for r in near) < 3 * 3600  # each cell has up to 81 neighbours
+
+
+def test_no_part_of_the_graph_is_sent_through_the_driver(spark, monkeypatch):
+    plans, write = [], dbscan.write_work
+
+    def planned(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(dbscan, "write_work", planned)
+    monkeypatch.setattr(dbscan, "materialize", lambda df, name: planned(df, name)[0])
+    dbscan_cells(spark.createDataFrame([(i, 0) for i in range(40)], "lat_cell long, lon_cell long"))
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("BroadcastHashJoin" in plan for plan in plans)
