@@ -48,3 +48,16 @@ def test_identity_map_keeps_mutual_best_and_numbers_the_rest(spark):
                         (20, 20, 2, True), (30, 30, -1, False)])
     got = {r.cluster_id: (r.stable_id, r.kept_id) for r in refresh.identity_map(prev, cur).collect()}
     assert got == {0: (0, True), 1: (1, True), 2: (3, False)}
+
+
+def test_clusters_are_compared_without_sending_them_through_the_driver(spark, monkeypatch):
+    plans, write = [], refresh.materialize
+
+    def planned(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(refresh, "materialize", planned)
+    some = cells(spark, [(0, 0, 0, True), (5, 5, 1, True)])
+    plans.append(refresh.shared_core_cells(some, some)._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)

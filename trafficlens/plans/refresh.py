@@ -88,12 +88,12 @@ def shared_core_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     """
     core = lambda cells, name: cells.where("is_core").select("lat_cell", "lon_cell", F.col("cluster_id").alias(name))
     a, b = core(old, "old_cluster_id"), core(new, "new_cluster_id")
-    shared = materialize(a.join(b, ["lat_cell", "lon_cell"]).groupBy("old_cluster_id", "new_cluster_id")
+    shared = materialize(a.join(b.hint("merge"), ["lat_cell", "lon_cell"]).groupBy("old_cluster_id", "new_cluster_id")
                          .agg(F.count(F.lit(1)).alias("shared_core_cells")), "shared-core-cells")
     most = lambda by, other: shared.groupBy(by).agg(F.min_by(other, F.struct(-F.col("shared_core_cells"), F.col(other))).alias(other))
-    same = most("old_cluster_id", "new_cluster_id").join(most("new_cluster_id", "old_cluster_id"), ["old_cluster_id", "new_cluster_id"])
-    pairs = shared.join(same.withColumn("same", F.lit(True)), ["old_cluster_id", "new_cluster_id"], "left")
-    alone = [cells.select(name).distinct().join(shared, name, "left_anti") for cells, name in ((a, "old_cluster_id"), (b, "new_cluster_id"))]
+    same = most("old_cluster_id", "new_cluster_id").join(most("new_cluster_id", "old_cluster_id").hint("merge"), ["old_cluster_id", "new_cluster_id"])
+    pairs = shared.join(same.withColumn("same", F.lit(True)).hint("merge"), ["old_cluster_id", "new_cluster_id"], "left")
+    alone = [cells.select(name).distinct().join(shared.hint("merge"), name, "left_anti") for cells, name in ((a, "old_cluster_id"), (b, "new_cluster_id"))]
     return (pairs.unionByName(alone[0], allowMissingColumns=True).unionByName(alone[1], allowMissingColumns=True)
             .select("old_cluster_id", "new_cluster_id", F.coalesce("shared_core_cells", F.lit(0)).alias("shared_core_cells"),
                     F.coalesce("same", F.lit(False)).alias("same_hotspot")))
@@ -118,7 +118,7 @@ def identity_map(previous: DataFrame, current: DataFrame) -> DataFrame:
     """
     p = previous.where("is_core").select("lat_cell", "lon_cell", F.col("cluster_id").alias("prev_id"))
     c = current.where("is_core").select("lat_cell", "lon_cell", "cluster_id")
-    shared = c.join(p, ["lat_cell", "lon_cell"]).groupBy("cluster_id", "prev_id").agg(F.count(F.lit(1)).alias("n"))
+    shared = c.join(p.hint("merge"), ["lat_cell", "lon_cell"]).groupBy("cluster_id", "prev_id").agg(F.count(F.lit(1)).alias("n"))
     best_prev = shared.groupBy("cluster_id").agg(
         F.min_by("prev_id", F.struct(-F.col("n"), F.col("prev_id"))).alias("prev_id"))
     best_new = shared.groupBy("prev_id").agg(
