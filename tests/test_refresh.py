@@ -2,7 +2,8 @@
 
 import pytest
 
-from trafficlens.plans import jobs, refresh
+from trafficlens.plans import jobs, refresh, trends
+from trafficlens.session import materialize
 
 
 def test_refresh_equals_a_full_build(spark, data_dir):
@@ -61,3 +62,11 @@ def test_clusters_are_compared_without_sending_them_through_the_driver(spark, mo
     some = cells(spark, [(0, 0, 0, True), (5, 5, 1, True)])
     plans.append(refresh.shared_core_cells(some, some)._jdf.queryExecution().executedPlan().toString())
     assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_cells_of_hotspots_meet_hourly_counts_without_the_driver(spark):
+    hours = spark.createDataFrame([(0, 0, None, 8, 3)], refresh.HOURS)
+    top = spark.createDataFrame([(0, 12.9, 77.5)], "cluster_id long, center_lat double, center_lon double")
+    written = [materialize(df, "made-up") for df in (hours, cells(spark, [(0, 0, 0, True)]), top)]  # of files Spark knows the size
+    plan = trends.hourly_of_cells(*written)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1 and "SortMergeJoin" in plan  # only the few hotspots are sent to all
