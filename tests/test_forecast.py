@@ -74,3 +74,8 @@ def test_a_forest_is_saved_and_applied_in_small_pieces(spark, tmp_path, monkeypa
     for path in ("first", "copy"):
         found = M.score_rows(M.load_forecaster(f"{tmp_path}/{path}"), h).select(expected.columns)
         assert found.count() == expected.count() and found.exceptAll(expected).count() == 0
+
+
+def test_split_statistics_leave_most_of_an_executor_free():
+    forest = M.forest(depth=14).getStages()[-1]
+    assert 4 * forest.getMaxMemoryInMB() <= 1800 / 8  # four cores that share a heap of 1.8 GB
